@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayfeed.session import local_path
 from dayfeed.sources.files import list_data_files, qualify, remove_own, replace_file
 
 CSV_WRITE_OPTIONS = {
@@ -43,10 +44,16 @@ class SinkError(ValueError):
     """A sink that would damage its own input, or could not be completed."""
 
 
+def _same_form(uri: str) -> str:
+    # Spark reports local files as file:///x, Hadoop qualifies them as file:/x.
+    local = local_path(uri) if uri.startswith("file:") else None
+    return "file:" + local if local is not None else uri.rstrip("/")
+
+
 def check_not_source(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Refuse ``target`` when it equals or contains a file the DataFrame reads."""
-    dest = qualify(spark, target).rstrip("/")
-    for f in df.inputFiles():
+    dest = _same_form(qualify(spark, target)).rstrip("/")
+    for f in map(_same_form, df.inputFiles()):
         if f == dest or f.startswith(dest + "/"):
             raise SinkError(f"refusing to overwrite {target}: it holds input {f} of the data being written")
 
