@@ -160,3 +160,12 @@ WHERE n.names IS NULL OR n.names <> f.columns
 STRIP_LINE_DOTS_SQL = """
 SELECT delivery_id, line_no, regexp_replace(line, '\\.$', '') AS line FROM feed_lines
 """
+
+LATEST_RUN_STATUS_SQL = """
+SELECT job_name, feed_id, action_date, run_id, upper(trim(status)) AS status, started_at, ended_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_name, feed_id, action_date ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM job_runs
+)
+WHERE rn = 1
+"""
