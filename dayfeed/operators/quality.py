@@ -87,6 +87,11 @@ def header_mismatches(spark: SparkSession, specs: list[FeedSpec], landing_root:
     )
 
 
+def _same_form(path):
+    # Spark reports local files as file:///x, Hadoop listings as file:/x.
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def _by_header(plans: list[DayPlan]) -> dict[tuple[str, tuple | None], list[DayPlan]]:
     groups: dict[tuple[str, tuple | None], list[DayPlan]] = {}
     for p in plans:
@@ -151,12 +156,20 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
         files = [f for p in group for f in p.files]
         lines = (
             spark.read.text(files)
-            .select(F.col("_metadata.file_path").alias("_file"), (F.col("value") != "").alias("filled"))
+            .select(_same_form(F.col("_metadata.file_path")).alias("_file"), (F.col("value") != "").alias("filled"))
             .groupBy("_file")
             .agg(F.greatest(F.sum(F.col("filled").cast("long")) - F.lit(1), F.lit(0)).alias("data_lines"))
         )
-        rows = raw_rows(spark, spec, files, header).groupBy("_file").agg(F.count(F.lit(1)).alias("ingested_rows"))
-        parts.append(lines.join(rows, "_file", "left").select("_file", "data_lines", F.coalesce("ingested_rows", F.lit(0)).alias("ingested_rows")))
+        rows = raw_rows(spark, spec, files, header).groupBy(_same_form(F.col("_file")).alias("_file")).agg(
+            F.count(F.lit(1)).alias("ingested_rows")
+        )
+        # Start from the file list, so a file without any line still gets its row.
+        listed = spark.createDataFrame([(f,) for f in files], "_file string").select(_same_form(F.col("_file")).alias("_file"))
+        parts.append(
+            listed.join(lines, "_file", "left")
+            .join(rows, "_file", "left")
+            .select("_file", F.coalesce("data_lines", F.lit(0)).alias("data_lines"), F.coalesce("ingested_rows", F.lit(0)).alias("ingested_rows"))
+        )
     if not parts:
         return spark.createDataFrame([], "delivery_id bigint, data_lines bigint, ingested_rows bigint")
     out = parts[0]

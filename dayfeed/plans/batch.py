@@ -39,6 +39,9 @@ OUTCOME_SCHEMA = "feed_code string, action_date string, status string, rows bigi
 #: executors busy when days are small.
 DEFAULT_WORKERS = 8
 
+#: Concurrent folder listings against the file system.
+LISTING_THREADS = 16
+
 
 def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: list[str]) -> dict[str, list[str]]:
     """Data files of each of ``dates`` that has a folder, listing the feed root once."""
@@ -48,12 +51,10 @@ def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: l
         wanted = [d for d in dates if d in present]
     else:
         wanted = dates
-    out = {}
-    for d in wanted:
-        files = list_data_files(spark, spec.input_dir(landing_root, d))
-        if files:
-            out[d] = files
-    return out
+    # Folder listings are independent metadata calls; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
+        listed = pool.map(lambda d: (d, list_data_files(spark, spec.input_dir(landing_root, d))), wanted)
+        return {d: files for d, files in listed if files}
 
 
 def plan_days(
