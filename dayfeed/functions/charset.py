@@ -87,6 +87,9 @@ def split_fixed_width(
 
 
 def encode_fixed_width(values: dict[str, Column], widths: dict[str, int], charset: str, pad: bytes = b" ") -> Column:
-    """Build a fixed-width byte record: each value encoded and right-padded to its width."""
-    parts = [F.rpad(F.encode(v, charset), widths[name], F.lit(bytearray(pad))) for name, v in values.items()]
+    """Build a fixed-width byte record: each value encoded and right-padded to its width.
+
+    A NULL value becomes a field of padding, as fixed-width records have no NULL.
+    """
+    parts = [F.rpad(F.encode(F.coalesce(v, F.lit("")), charset), widths[name], F.lit(bytearray(pad))) for name, v in values.items()]
     return F.concat(*parts)
