@@ -22,11 +22,14 @@ on every run.
 
 The write is a single stage -- scan, one projection, Parquet writer -- with no
 shuffle and no Python in the row path; rows are counted by an observed metric
-of the same pass.
+of the same pass.  The one exception is a day carried by large gzip files: a
+gzip file cannot be split, so its rows are spread over several tasks after the
+scan and typing and writing run in parallel again.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,11 +41,19 @@ from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.dated import day_files
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
+from dayfeed.sources.files import total_size
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
 WRITTEN, EMPTY, MISSING, REJECTED, FAILED = "written", "empty", "missing", "rejected", "failed"
 
+#: Compressed bytes of gzip input above which a day's rows are spread out after the scan.
+GZIP_SPREAD_BYTES = 512 * 1024 * 1024
+#: Rough size ratio of text to its gzip form, to size the spread.
+GZIP_RATIO = 5
+#: Target uncompressed bytes per task when spreading.
+SPREAD_TARGET_BYTES = 128 * 1024 * 1024
+
 #: Folder name (a business date) of the file a row came from.
 _DAY_OF_FILE = r"/([^/]+)/[^/]+$"
 
@@ -149,9 +160,27 @@ def cleansed(df: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> Da
     return df.select(*[cleanse_expr(c, rules) for c in spec.columns], *[q(k) for k in (keep or [])])
 
 
+def spread_slices(spark: SparkSession, files: list[str]) -> int:
+    """How many tasks a day's rows should be spread over after the scan; 0 for none.
+
+    Only gzip input needs it: each ``.gz`` file is read whole by one task,
+    while plain text is already split by the reader.
+    """
+    gz = [f for f in files if f.endswith(".gz")]
+    if not gz:
+        return 0
+    size = total_size(spark, gz)
+    if size <= GZIP_SPREAD_BYTES:
+        return 0
+    return max(len(gz) + 1, math.ceil(size * GZIP_RATIO / SPREAD_TARGET_BYTES))
+
+
 def typed_day(spark: SparkSession, plan: DayPlan) -> DataFrame:
     """The cleansed, typed rows of a ready feed-day, with ``action_date``."""
     raw = raw_rows(spark, plan.spec, list(plan.files), plan.header)
+    slices = spread_slices(spark, list(plan.files))
+    if slices:
+        raw = raw.repartition(slices)
     return cleansed(raw, plan.spec).withColumn("action_date", F.lit(plan.action_date))
 
 

@@ -51,6 +51,15 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Sum of the lengths of the given files, in bytes."""
+    total = 0
+    for p in paths:
+        fs, jpath = _fs(spark, p)
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders directly inside ``folder``."""
     fs, jpath = _fs(spark, folder)

@@ -147,3 +147,20 @@ def test_ingest_plan_has_no_shuffle_and_no_python(spark, tmp):
     plan = plan_day(spark, user_spec(), tmp, "20240101")
     physical = typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in physical and "Python" not in physical
+
+
+def test_large_gzip_days_are_spread_after_the_scan(spark, tmp, monkeypatch):
+    import dayfeed.plans.ingest as ingest
+
+    body = HEADER_LINE + b"".join(b"%d,n,1,2000-01-01,x\n" % i for i in range(200))
+    write_file(f"{tmp}/inbound/user/20240101/a.csv.gz", body, compressed=True)
+    plan = plan_day(spark, user_spec(), tmp, "20240101")
+    assert ingest.spread_slices(spark, list(plan.files)) == 0
+    monkeypatch.setattr(ingest, "GZIP_SPREAD_BYTES", 10)
+    assert ingest.spread_slices(spark, list(plan.files)) >= 2
+    physical = typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in physical
+    assert typed_day(spark, plan).count() == 200
+
+
+HEADER_LINE = b"id,name,age,birthday,address_code\n"
