@@ -11,8 +11,16 @@ that the fixed costs are paid once for the whole batch:
   small thread pool, so many small days share the cluster instead of running
   one after another, while a large day still spreads over all executors.
 
+Feed-days whose output folder does not exist yet (the usual case for a
+backfill) are written together: all new days of a feed that share a header
+are read by one scan and written by one job, partitioned by day into a
+private staging folder, and each day's folder is then moved to its place.
+Empty days copy one schema-only file written once per feed.  A day whose
+folder already exists is replaced by its own overwrite job instead, so this
+never deletes anything.
+
 Completion of a feed-day is recorded by its folder's ``_SUCCESS`` marker,
-which Spark's committer writes only when every file of the folder is in place.
+which is written only when every file of the folder is in place.
 A resumed batch skips the feed-days already complete and redoes all others,
 replacing any partly written folder, so it ends with the same folders as one
 uninterrupted run.
@@ -21,14 +29,38 @@ uninterrupted run.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfeed.plans.ingest import EMPTY, WRITTEN, DayOutcome, DayPlan, ingest_day, plan_day
+from dayfeed.plans.ingest import (
+    EMPTY,
+    WRITTEN,
+    DayOutcome,
+    DayPlan,
+    cleansed,
+    empty_day,
+    ingest_day,
+    plan_day,
+    raw_rows,
+    spread_slices,
+    with_action_date,
+)
+from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers
-from dayfeed.sources.files import is_complete, list_data_files, list_folders, qualify
+from dayfeed.sources.files import (
+    copy_file,
+    exists,
+    is_complete,
+    list_data_files,
+    list_folders,
+    mark_complete,
+    move_new,
+    qualify,
+    remove_own,
+)
 from dayfeed.specs import FeedSpec, business_date
 
 log = logging.getLogger(__name__)
@@ -103,6 +135,114 @@ def _folder_rows(spark: SparkSession, plans: list[DayPlan], curated_root: str) -
     return {(p.spec.feed_code, p.action_date): found.get(f, 0) for f, p in folder_of.items()}
 
 
+_DAY_PART = "_day"
+
+
+def _batchable(spark: SparkSession, plan: DayPlan, curated_root: str) -> bool:
+    spec = plan.spec
+    return (
+        plan.status in (WRITTEN, EMPTY)
+        and spec.input_path.endswith("/{action_date}")
+        and not exists(spark, plan.spec.output_dir(curated_root, plan.action_date))
+    )
+
+
+def _staging(staging_root: str, feed_code: str) -> str:
+    return f"{staging_root}/{feed_code}-{uuid.uuid4().hex}"
+
+
+def _write_days_together(
+    spark: SparkSession, group: list[DayPlan], curated_root: str, staging_root: str, max_records_per_file: int | None
+) -> list[DayOutcome]:
+    """Write new feed-days of one feed and header with one scan and one job.
+
+    Rows are written partitioned by day into a private staging folder; each
+    day's folder is then moved to its own output path and marked complete.
+    A day that produced no row is left to its own job.
+    """
+    spec, header = group[0].spec, group[0].header
+    files = [f for p in group for f in p.files]
+    staging = _staging(staging_root, spec.feed_code)
+    try:
+        raw = raw_rows(spark, spec, files, header)
+        slices = spread_slices(spark, files)
+        if slices:
+            raw = raw.repartition(slices)
+        rows = cleansed(with_action_date(raw), spec, keep=["action_date"]).withColumn(_DAY_PART, F.col("action_date"))
+        writer = rows.write.mode("errorifexists").partitionBy(_DAY_PART).option("compression", "gzip")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+        writer.parquet(staging)
+        counts = {
+            r.action_date: int(r["count"])
+            for r in spark.read.parquet(staging).groupBy("action_date").count().collect()
+        }
+        out = []
+        for plan in group:
+            target = spec.output_dir(curated_root, plan.action_date)
+            if plan.action_date not in counts:
+                out.append(ingest_day(spark, plan, curated_root, max_records_per_file=max_records_per_file))
+                continue
+            move_new(spark, f"{staging}/{_DAY_PART}={plan.action_date}", target)
+            mark_complete(spark, target)
+            out.append(DayOutcome(spec.feed_code, plan.action_date, WRITTEN, counts[plan.action_date], target))
+        return out
+    finally:
+        remove_own(spark, staging)
+
+
+def _write_empty_days(spark: SparkSession, group: list[DayPlan], curated_root: str, staging_root: str) -> list[DayOutcome]:
+    """Give new empty feed-days of one feed a copy of one schema-only Parquet file."""
+    spec = group[0].spec
+    staging = _staging(staging_root, spec.feed_code)
+    try:
+        write_parquet(empty_day(spark, spec, group[0].action_date), staging)
+        [template] = list_data_files(spark, staging)
+        name = template.rsplit("/", 1)[-1]
+        out = []
+        for plan in group:
+            target = spec.output_dir(curated_root, plan.action_date)
+            copy_file(spark, template, f"{target}/{name}")
+            mark_complete(spark, target)
+            out.append(DayOutcome(spec.feed_code, plan.action_date, EMPTY, 0, target))
+        return out
+    finally:
+        remove_own(spark, staging)
+
+
+def _write_new_days(
+    spark: SparkSession, plans: list[DayPlan], curated_root: str, max_records_per_file: int | None, max_workers: int
+) -> tuple[list[DayOutcome], list[DayPlan]]:
+    """Write new feed-days group by group; return outcomes and the plans left undone."""
+    groups: dict[tuple, list[DayPlan]] = {}
+    for p in plans:
+        key = (p.spec.feed_code, p.status, p.header)
+        groups.setdefault(key, []).append(p)
+
+    staging_root = f"{curated_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+
+    def run(group: list[DayPlan]):
+        try:
+            if group[0].status == EMPTY:
+                return _write_empty_days(spark, group, curated_root, staging_root), []
+            return _write_days_together(spark, group, curated_root, staging_root, max_records_per_file), []
+        except Exception:  # leave the group to per-day jobs, which report their own errors
+            log.exception("writing %s days together failed; writing them one by one", group[0].spec.feed_code)
+            return [], group
+
+    outcomes: list[DayOutcome] = []
+    left: list[DayPlan] = []
+    ordered = sorted(groups.values(), key=lambda g: -sum(len(p.files) for p in g))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
+            for done, undone in pool.map(run, ordered):
+                outcomes += done
+                left += undone
+    finally:
+        remove_own(spark, staging_root)
+    return outcomes, left
+
+
 def run_plans(
     spark: SparkSession,
     plans: list[DayPlan],
@@ -112,8 +252,14 @@ def run_plans(
     resume: bool = False,
     max_records_per_file: int | None = None,
     max_workers: int = DEFAULT_WORKERS,
+    together: bool = True,
 ) -> list[DayOutcome]:
-    """Carry out day plans concurrently; with ``resume`` skip completed feed-days."""
+    """Carry out day plans; with ``resume`` skip completed feed-days.
+
+    New feed-days are written together per feed (``together``); the others
+    each run their own job, concurrently.  Strict decoding always runs per day,
+    so a failing day stops at its first malformed field.
+    """
     done: list[DayPlan] = []
     todo: list[DayPlan] = []
     for p in plans:
@@ -138,6 +284,14 @@ def run_plans(
             log.exception("feed-day %s %s failed", plan.spec.feed_code, plan.action_date)
             return DayOutcome(plan.spec.feed_code, plan.action_date, "failed", 0, None, str(exc)[:2000])
 
+    if together and not strict:
+        fresh = [p for p in todo if _batchable(spark, p, curated_root)]
+        written, _ = _write_new_days(spark, fresh, curated_root, max_records_per_file, max_workers) if fresh else ([], [])
+        for o in written:
+            outcomes[(o.feed_code, o.action_date)] = o
+        handled = {(o.feed_code, o.action_date) for o in written}
+        todo = [p for p in todo if (p.spec.feed_code, p.action_date) not in handled]
+
     # Large days first, so the longest jobs start early.
     ordered = sorted(todo, key=lambda p: -len(p.files))
     with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:

@@ -1,16 +1,24 @@
 """File-system access through the session's Hadoop configuration.
 
-Listing a folder and renaming a finished file are metadata operations that
-Spark's DataFrame API does not expose, so they go through Hadoop's
-``FileSystem`` with the session's configuration.  Any scheme the cluster can
-read (``file:``, ``hdfs:``, ``s3a:`` ...) works the same way.  Nothing here
-reads file contents; that is left to Spark's readers.
+Listing a folder, moving a finished folder and renaming a finished file are
+metadata operations that Spark's DataFrame API does not expose, so they go
+through Hadoop's ``FileSystem`` with the session's configuration.  Any scheme
+the cluster can read (``file:``, ``hdfs:``, ``s3a:`` ...) works the same way.
+Paths on the local file system (``file:`` URIs, or plain paths when the
+default file system is local) take Python's own calls, which skip a round
+trip to the JVM per operation.  Nothing here reads file contents; that is
+left to Spark's readers.
 """
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import SparkSession
 
+from dayfeed.session import local_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,17 +27,38 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def _local(spark: SparkSession, path: str) -> str | None:
+    """The local path of ``path`` when it lives on the local file system, else None."""
+    if path.startswith("file:"):
+        return local_path(path)
+    if "://" in path:
+        return None
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return os.path.abspath(path) if default.startswith("file:") else None
+
+
+def _uri(local: str) -> str:
+    # The form Hadoop gives local paths, so callers see one form either way.
+    return "file:" + local
+
+
 def _is_data_name(name: str) -> bool:
     # Spark's readers skip the same names: markers, checksums, hidden files.
     return not (name.startswith("_") or name.startswith("."))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    local = _local(spark, path)
+    if local is not None:
+        return os.path.exists(local)
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    local = _local(spark, path)
+    if local is not None:
+        return os.path.isfile(local)
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
@@ -40,6 +69,11 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     Only the folder itself is listed, never a prefix of it, so a look-alike
     folder such as ``202401151`` is never mistaken for ``20240115``.
     """
+    local = _local(spark, folder)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        return sorted(_uri(e.path) for e in os.scandir(local) if e.is_file() and _is_data_name(e.name))
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
         return []
@@ -55,13 +89,22 @@ def total_size(spark: SparkSession, paths: list[str]) -> int:
     """Sum of the lengths of the given files, in bytes."""
     total = 0
     for p in paths:
-        fs, jpath = _fs(spark, p)
-        total += int(fs.getFileStatus(jpath).getLen())
+        local = _local(spark, p)
+        if local is not None:
+            total += os.path.getsize(local)
+        else:
+            fs, jpath = _fs(spark, p)
+            total += int(fs.getFileStatus(jpath).getLen())
     return total
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders directly inside ``folder``."""
+    local = _local(spark, folder)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        return sorted(e.name for e in os.scandir(local) if e.is_dir() and _is_data_name(e.name))
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
@@ -71,12 +114,12 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write into ``folder`` committed (its ``_SUCCESS`` exists)."""
+    """True when a write into ``folder`` finished (its ``_SUCCESS`` exists)."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path`` as Spark's readers report it."""
+    """The fully qualified URI of ``path`` as Hadoop reports it."""
     fs, jpath = _fs(spark, path)
     return fs.makeQualified(jpath).toString()
 
@@ -98,6 +141,49 @@ def _rename_options(spark: SparkSession, option):
     return arr
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` (file or folder) to ``target``, which must not exist yet."""
+    src_local, dst_local = _local(spark, source), _local(spark, target)
+    if src_local is not None and dst_local is not None:
+        if os.path.exists(dst_local):
+            raise FileExistsError(target)
+        os.makedirs(os.path.dirname(dst_local), exist_ok=True)
+        os.rename(src_local, dst_local)
+        return
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to ``target``, creating its folder."""
+    src_local, dst_local = _local(spark, source), _local(spark, target)
+    if src_local is not None and dst_local is not None:
+        os.makedirs(os.path.dirname(dst_local), exist_ok=True)
+        shutil.copyfile(src_local, dst_local)
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs, src = _fs(spark, source)
+    dfs, dst = _fs(spark, target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dfs, dst, False, True, conf)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write an empty ``_SUCCESS`` marker into ``folder``, as Spark's committer does."""
+    marker = folder.rstrip("/") + "/_SUCCESS"
+    local = _local(spark, marker)
+    if local is not None:
+        open(local, "wb").close()
+        return
+    fs, jpath = _fs(spark, marker)
+    fs.create(jpath, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself in the current run."""
     fs, jpath = _fs(spark, path)

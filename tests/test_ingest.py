@@ -140,6 +140,8 @@ def test_daily_run_isolates_failures_and_backfill_resume(spark, tmp):
     assert [(o.status, o.rows) for o in again] == [(o.status, o.rows) for o in first]
     assert os.path.exists(f"{tmp}/out/curated/user/20240101/_SUCCESS")
     assert spark.read.parquet(f"{tmp}/out/curated/user/20240101").count() == 2
+    assert sorted(os.listdir(f"{tmp}/out")) == ["curated"]
+    assert spark.read.parquet(f"{tmp}/out/curated/extra/20240101").columns == list(USER_COLUMNS) + ["action_date"]
 
 
 def test_ingest_plan_has_no_shuffle_and_no_python(spark, tmp):
