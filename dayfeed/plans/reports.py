@@ -61,11 +61,11 @@ def fixed_width_bad_bytes(spark: SparkSession, tables_dir: str, feeds: tuple[str
     for code in feeds:
         spec = specs[code]
         part = quality.malformed_fields(
-            spark, _records_of(spark, tables_dir, spec.feed_id).dropDuplicates(["delivery_id", "line_no"]),
-            spec.layout, spec.charset, "record", keep=["delivery_id", "line_no"],
+            spark, _records_of(spark, tables_dir, spec.feed_id), spec.layout, spec.charset, "record", keep=["delivery_id", "line_no"]
         )
         out = part if out is None else out.unionByName(part)
-    return out
+    # Copies of a record give identical rows; only the (small) findings are de-duplicated.
+    return out.dropDuplicates()
 
 
 def transcode_records(spark: SparkSession, tables_dir: str, feeds: tuple[str, ...] = FIXED_FEEDS) -> DataFrame:
