@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dayfeed.functions.charset import field_slices, is_malformed
 from dayfeed.functions.cleanse import q
+from dayfeed.operators.runs import valid_business_date
 from dayfeed.plans.ingest import DayPlan, raw_rows, text_and_typed, with_action_date
 from dayfeed.session import legacy_charsets
 from dayfeed.sources.delimited import file_headers
@@ -209,3 +210,34 @@ def malformed_fields(spark: SparkSession, records: DataFrame, layout: Layout, ch
             ).alias("f"),
         )
     return decoded.where(is_malformed(F.col("f.text"))).select(*[q(k) for k in keep], F.col("f.field_name").alias("field_name"))
+
+
+def header_drift(spark: SparkSession, specs: list[FeedSpec], landing_root: str) -> DataFrame:
+    """Per delimited feed, every distinct header seen, with its first and last business date.
+
+    ``files`` counts the files carrying the header and ``configured`` tells
+    whether it equals the feed's configured columns.  Look-alike folders are
+    counted as files but give no business date.
+    """
+    expected = spark.createDataFrame(
+        [(s.feed_code, list(s.columns)) for s in specs if not s.is_fixed], "feed_code string, columns array<string>"
+    )
+    headers = delivery_headers(spark, specs, landing_root)
+    day = F.when(valid_business_date(F.col("folder")), F.col("folder"))
+    return (
+        headers.groupBy("feed_code", "header")
+        .agg(
+            F.min(day).alias("first_action_date"),
+            F.max(day).alias("last_action_date"),
+            F.count(F.lit(1)).alias("files"),
+        )
+        .join(expected, "feed_code")
+        .select(
+            "feed_code",
+            "header",
+            "first_action_date",
+            "last_action_date",
+            "files",
+            F.coalesce(F.col("header") == F.col("columns"), F.lit(False)).alias("configured"),
+        )
+    )

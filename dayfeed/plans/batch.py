@@ -297,7 +297,11 @@ def run_plans(
     with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
         for outcome in pool.map(run, ordered):
             outcomes[(outcome.feed_code, outcome.action_date)] = outcome
-    return [outcomes[(p.spec.feed_code, p.action_date)] for p in plans]
+    result = [outcomes[(p.spec.feed_code, p.action_date)] for p in plans]
+    for o in result:
+        if o.error:
+            log.warning("feed %s, business date %s: %s (%s)", o.feed_code, o.action_date, o.status, o.error)
+    return result
 
 
 def run_feed_days(
