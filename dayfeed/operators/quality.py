@@ -6,6 +6,8 @@ to the driver is at most one small row per file or per problem found.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,12 @@ def _same_form(path):
     return F.regexp_replace(path, "^file:/+", "file:/")
 
 
+def _build_all(build, items) -> list[DataFrame]:
+    """Build one DataFrame per item concurrently; building a scan lists its files."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [df for df in pool.map(build, list(items)) if df is not None]
+
+
 def _by_header(plans: list[DayPlan]) -> dict[tuple[str, tuple | None], list[DayPlan]]:
     groups: dict[tuple[str, tuple | None], list[DayPlan]] = {}
     for p in plans:
@@ -109,30 +117,26 @@ def parse_failures(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
     counting is a partial (map-side) aggregation, so a hot day costs no more
     than its share of rows.
     """
-    parts = []
-    for (code, header), group in _by_header(plans).items():
+    def failures_of(item):
+        (code, header), group = item
         spec = group[0].spec
         typed = list(spec.decimal_columns) + list(spec.date_columns)
         if not typed:
-            continue
+            return None
         files = [f for p in group for f in p.files]
         pairs = with_action_date(text_and_typed(spec, raw_rows(spark, spec, files, header)))
-        stacked = pairs.select(
-            "action_date",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), (q(c + "__text").isNotNull() & (q(c + "__text") != "") & q(c).isNull()).alias("failed"))
-                        for c in typed
-                    ]
-                )
-            ).alias("x"),
-        ).where("x.failed")
-        parts.append(
+        flags = [
+            F.struct(F.lit(c).alias("column_name"), (q(c + "__text").isNotNull() & (q(c + "__text") != "") & q(c).isNull()).alias("failed"))
+            for c in typed
+        ]
+        stacked = pairs.select("action_date", F.explode(F.array(*flags)).alias("x")).where("x.failed")
+        return (
             stacked.groupBy("action_date", F.col("x.column_name").alias("column_name"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .select(F.lit(code).alias("feed_code"), "action_date", "column_name", "failures")
         )
+
+    parts = _build_all(failures_of, _by_header(plans).items())
     if not parts:
         return spark.createDataFrame([], "feed_code string, action_date string, column_name string, failures bigint")
     out = parts[0]
@@ -149,11 +153,11 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
     produces from the file.  They are equal unless parsing merged or split
     lines.
     """
-    parts = []
-    for (code, header), group in _by_header(plans).items():
+    def counts_of(item):
+        (code, header), group = item
         spec = group[0].spec
         if spec.is_fixed:
-            continue
+            return None
         files = [f for p in group for f in p.files]
         lines = (
             spark.read.text(files)
@@ -166,11 +170,13 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
         )
         # Start from the file list, so a file without any line still gets its row.
         listed = spark.createDataFrame([(f,) for f in files], "_file string").select(_same_form(F.col("_file")).alias("_file"))
-        parts.append(
+        return (
             listed.join(lines, "_file", "left")
             .join(rows, "_file", "left")
             .select("_file", F.coalesce("data_lines", F.lit(0)).alias("data_lines"), F.coalesce("ingested_rows", F.lit(0)).alias("ingested_rows"))
         )
+
+    parts = _build_all(counts_of, _by_header(plans).items())
     if not parts:
         return spark.createDataFrame([], "delivery_id bigint, data_lines bigint, ingested_rows bigint")
     out = parts[0]
