@@ -1,0 +1 @@
+"""Continuous ingestion of landing files with Structured Streaming; see ``feeds``."""
