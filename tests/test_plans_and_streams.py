@@ -96,3 +96,16 @@ def test_row_counts_stream(spark, tmp):
     streams.start_row_counts(spark, [s], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
     got = {(r.action_date, r.rows) for r in streams.current_row_counts(spark, f"{tmp}/snap").collect()}
     assert got == {("20240101", 2), ("20240102", 0)}
+
+
+def test_drop_ingest_matches_columns_by_header_and_restarts(spark, tmp):
+    s = spec()
+    out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
+    write_file(f"{tmp}/w/inbound/user/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
+    write_file(f"{tmp}/w/inbound/user/20240101/b.csv", b"name,id,age,birthday,address_code\nb,2,2,2000-01-01,y\n")
+    write_file(f"{tmp}/w/inbound/user/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
+    got = streams.read_row_stream_output(spark, out, s.empty_schema + ", action_date string")
+    assert sorted((r.id, r.name, r.action_date) for r in got.collect()) == [("1", "a", "20240101"), ("2", "b", "20240101")]
