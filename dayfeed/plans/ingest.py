@@ -47,7 +47,7 @@ from dayfeed.specs import FeedSpec
 
 WRITTEN, EMPTY, MISSING, REJECTED, FAILED = "written", "empty", "missing", "rejected", "failed"
 
-#: Compressed bytes of gzip input above which a day's rows are spread out after the scan.
+#: Compressed size of one gzip file above which rows are spread out after the scan.
 GZIP_SPREAD_BYTES = 512 * 1024 * 1024
 #: Rough size ratio of text to its gzip form, to size the spread.
 GZIP_RATIO = 5
@@ -161,18 +161,16 @@ def cleansed(df: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> Da
 
 
 def spread_slices(spark: SparkSession, files: list[str]) -> int:
-    """How many tasks a day's rows should be spread over after the scan; 0 for none.
+    """How many tasks the rows should be spread over after the scan; 0 for none.
 
-    Only gzip input needs it: each ``.gz`` file is read whole by one task,
-    while plain text is already split by the reader.
+    Only a large gzip file needs it: it is read whole by one task, while plain
+    text is split by the reader and many small files are read in parallel
+    anyway.  The spread is sized from all gzip input of the read.
     """
-    gz = [f for f in files if f.endswith(".gz")]
-    if not gz:
+    sizes = [total_size(spark, [f]) for f in files if f.endswith(".gz")]
+    if not sizes or max(sizes) <= GZIP_SPREAD_BYTES:
         return 0
-    size = total_size(spark, gz)
-    if size <= GZIP_SPREAD_BYTES:
-        return 0
-    return max(len(gz) + 1, math.ceil(size * GZIP_RATIO / SPREAD_TARGET_BYTES))
+    return max(len(sizes) + 1, math.ceil(sum(sizes) * GZIP_RATIO / SPREAD_TARGET_BYTES))
 
 
 def typed_day(spark: SparkSession, plan: DayPlan) -> DataFrame:
