@@ -16,6 +16,7 @@ from dayfeed.functions.cleanse import strip_trailing_dot as strip_dot
 from dayfeed.operators import quality, runs
 from dayfeed.plans.feeds import load_feed_specs, read_table
 from dayfeed.session import legacy_charsets
+from dayfeed.specs import BUSINESS_ZONE
 
 FIRST_DAY, LAST_DAY = "20240101", "20240331"
 FIXED_FEEDS = ("member_legacy", "product")
@@ -43,6 +44,16 @@ def latest_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.latest_runs(read_table(spark, tables_dir, "job_runs"))
 
 
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that arrived one or more business days after their date."""
+    return runs.late_deliveries(
+        read_table(spark, tables_dir, "feed_specs"),
+        read_table(spark, tables_dir, "deliveries"),
+        BUSINESS_ZONE,
+        spark.conf.get("spark.sql.session.timeZone"),
+    )
+
+
 def validate_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every problem of every fixed-width layout; a feed listed here must not be ingested."""
     return quality.layout_problems(read_table(spark, tables_dir, "feed_specs"), read_table(spark, tables_dir, "layout_fields"))
@@ -169,3 +180,11 @@ FROM (
 )
 WHERE rn = 1
 """
+
+LATE_DELIVERIES_SQL = """
+SELECT d.delivery_id, f.feed_code, d.action_date, d.delivered_at,
+       datediff('day', strptime(d.action_date, '%Y%m%d')::DATE, (d.delivered_at AT TIME ZONE 'Asia/Tokyo')::DATE) AS days_late
+FROM deliveries d JOIN feed_specs f USING (feed_id)
+WHERE regexp_full_match(d.action_date, '[0-9]{8}') AND try_strptime(d.action_date, '%Y%m%d') IS NOT NULL
+  AND datediff('day', strptime(d.action_date, '%Y%m%d')::DATE, (d.delivered_at AT TIME ZONE 'Asia/Tokyo')::DATE) > 0
+"""

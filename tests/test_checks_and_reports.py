@@ -101,3 +101,16 @@ def test_quantiles_are_within_rank_error(spark):
     [row] = sketches.approx_quantiles({"user": df}, {"user": ["age"]}).collect()
     ranks = sorted(values)
     assert abs(ranks.index(row.p50) - 500) <= 10 and abs(ranks.index(row.p95) - 950) <= 10
+
+
+def test_late_deliveries_use_the_business_zone(spark):
+    feeds = spark.createDataFrame([(1, "a")], "feed_id bigint, feed_code string")
+    # 2024-01-01 16:00 UTC is already 2024-01-02 in Tokyo.
+    deliveries = spark.createDataFrame(
+        [(1, 1, "20240101", dt.datetime(2024, 1, 1, 14, 0, tzinfo=dt.timezone.utc)),
+         (2, 1, "20240101", dt.datetime(2024, 1, 1, 16, 0, tzinfo=dt.timezone.utc)),
+         (3, 1, "202401011", dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))],
+        "delivery_id bigint, feed_id bigint, action_date string, delivered_at timestamp",
+    )
+    got = [(r.delivery_id, r.days_late) for r in runs.late_deliveries(feeds, deliveries, "Asia/Tokyo", spark.conf.get("spark.sql.session.timeZone")).collect()]
+    assert got == [(2, 1)]
