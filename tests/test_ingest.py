@@ -3,6 +3,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from conftest import write_file
 from dayfeed.plans.batch import backfill, daily_run, run_feed_days
@@ -166,3 +168,14 @@ def test_large_gzip_days_are_spread_after_the_scan(spark, tmp, monkeypatch):
 
 
 HEADER_LINE = b"id,name,age,birthday,address_code\n"
+
+
+
+NAMES = st.lists(st.text(alphabet='ab,"\t 名', min_size=0, max_size=6), min_size=1, max_size=5)
+
+
+@settings(max_examples=200, deadline=None)
+@given(NAMES, st.lists(st.integers(0, 3), min_size=5, max_size=5), st.sampled_from([",", "\t"]))
+def test_split_header_reads_back_quoted_names(names, pads, delimiter):
+    line = delimiter.join('"' + n.replace('"', '""') + '"' + " " * p for n, p in zip(names, pads))
+    assert split_header(line, delimiter) == names
