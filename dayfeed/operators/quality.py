@@ -247,3 +247,38 @@ def header_drift(spark: SparkSession, specs: list[FeedSpec], landing_root: str)
             F.coalesce(F.col("header") == F.col("columns"), F.lit(False)).alias("configured"),
         )
     )
+
+
+def feed_day_lineage(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
+    """Per input file of every ingestible feed-day: its size and the rows it gives.
+
+    Sizes come from Spark's binary-file listing without reading any content;
+    rows from the ingestion reader grouped by source file, so a curated
+    feed-day can be traced back to exactly the files and bytes behind it.
+    """
+
+    def lineage_of(item):
+        (code, header), group = item
+        spec = group[0].spec
+        files = [f for p in group for f in p.files]
+        sizes = spark.read.format("binaryFile").load(files).select(
+            _same_form(F.col("path")).alias("_file"), F.col("length").alias("file_bytes")
+        )
+        rows = raw_rows(spark, spec, files, header).groupBy(_same_form(F.col("_file")).alias("_file")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        return sizes.join(rows, "_file", "left").select(
+            F.lit(code).alias("feed_code"),
+            F.regexp_extract("_file", r"/([^/]+)/[^/]+$", 1).alias("action_date"),
+            F.regexp_extract("_file", r"([^/]+)$", 1).alias("file_name"),
+            F.col("file_bytes").cast("bigint").alias("file_bytes"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        )
+
+    parts = _build_all(lineage_of, _by_header(plans).items())
+    if not parts:
+        return spark.createDataFrame([], "feed_code string, action_date string, file_name string, file_bytes bigint, rows bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
