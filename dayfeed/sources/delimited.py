@@ -134,19 +134,15 @@ def split_header(line: str, delimiter: str) -> list[str]:
             return names
 
 
-def _open_binary(path: str):
+def _open_raw(path: str):
     local = local_path(path)
     if local is not None:
-        raw = open(local, "rb")
-    else:
-        import pyarrow.fs as pafs
+        return open(local, "rb")
+    import pyarrow.fs as pafs
 
-        uri = path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1)
-        fs, inner = pafs.FileSystem.from_uri(uri)
-        raw = fs.open_input_stream(inner)
-    if path.endswith(".gz"):
-        return gzip.GzipFile(fileobj=raw)
-    return raw
+    uri = path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1)
+    fs, inner = pafs.FileSystem.from_uri(uri)
+    return fs.open_input_stream(inner)
 
 
 def first_line(path: str) -> str | None:
@@ -155,13 +151,14 @@ def first_line(path: str) -> str | None:
     Only the bytes up to the end of that line are read (decompressed on the
     fly for ``.gz``), never the rest of the file.
     """
-    with _open_binary(path) as stream:
-        reader = io.BufferedReader(stream) if not hasattr(stream, "readline") else stream
+    with _open_raw(path) as raw:
+        stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+        reader = stream if hasattr(stream, "readline") else io.BufferedReader(stream)
         while True:
-            raw = reader.readline()
-            if not raw:
+            line = reader.readline()
+            if not line:
                 return None
-            text = raw.decode("utf-8", errors="replace").rstrip("\n").rstrip("\r")
+            text = line.decode("utf-8", errors="replace").rstrip("\n").rstrip("\r")
             if text.startswith(BOM):
                 text = text[1:]
             if text != "":
