@@ -109,3 +109,10 @@ def test_drop_ingest_matches_columns_by_header_and_restarts(spark, tmp):
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     got = streams.read_row_stream_output(spark, out, s.empty_schema + ", action_date string")
     assert sorted((r.id, r.name, r.action_date) for r in got.collect()) == [("1", "a", "20240101"), ("2", "b", "20240101")]
+
+
+def test_hot_key_aggregations_combine_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("d1", "hot")] * 50 + [("d2", "k")], "action_date string, member_id string")
+    for df in (duplicate_keys(rows, "member_id"), approx_distinct(rows, "member_id")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in plan and "Python" not in plan
