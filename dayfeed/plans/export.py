@@ -7,6 +7,7 @@ no compression.  Reading a folder back gives every value as text.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from dayfeed.plans.ingest import WRITTEN, DayOutcome
 from dayfeed.sinks import DEFAULT_MAX_RECORDS, read_csv_dir, write_csv_dir
+from dayfeed.sources.files import exists, list_folders, mark_complete, move_new, remove_own
 from dayfeed.sources.tables import read_parquet
 
+_DAY_PART = "_day"
+
 
 def export_check_csv(
     spark: SparkSession,
@@ -34,19 +38,42 @@ def export_check_csv(
 def export_days_for_check(spark: SparkSession, outcomes: list[DayOutcome], check_root: str, max_workers: int = 8) -> DataFrame:
     """Export every written feed-day folder to ``check_root/<feed_code>/<action_date>``.
 
-    Returns all exports read back as text, with ``action_date`` from the
-    folder.  Days are exported concurrently; each export is one stage.
+    Days of a feed whose export folder does not exist yet are exported by one
+    job: their Parquet folders are read together and written partitioned by
+    day into a private staging folder, whose day folders are then moved into
+    place.  A day whose export exists is replaced by its own overwrite job.
+    Returns all exports read back as text, with ``action_date`` from the folder.
     """
     days = [o for o in outcomes if o.status == WRITTEN and o.path]
+    target = {(o.feed_code, o.action_date): f"{check_root.rstrip('/')}/{o.feed_code}/{o.action_date}" for o in days}
+    fresh: dict[str, list[DayOutcome]] = {}
+    single: list[DayOutcome] = []
+    for o in days:
+        (single if exists(spark, target[(o.feed_code, o.action_date)]) else fresh.setdefault(o.feed_code, [])).append(o)
+
+    def export_one(o: DayOutcome) -> None:
+        write_csv_dir(read_parquet(spark, o.path).drop("action_date"), target[(o.feed_code, o.action_date)])
 
-    def export(o: DayOutcome) -> str:
-        target = f"{check_root.rstrip('/')}/{o.feed_code}/{o.action_date}"
-        write_csv_dir(read_parquet(spark, o.path).drop("action_date"), target)
-        return target
+    def export_feed(group: list[DayOutcome]) -> None:
+        staging = f"{check_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+        try:
+            rows = read_parquet(spark, [o.path for o in group])
+            write_csv_dir(rows.withColumnRenamed("action_date", _DAY_PART), staging, partition_by=_DAY_PART)
+            present = set(list_folders(spark, staging))
+            for o in group:
+                folder = f"{_DAY_PART}={o.action_date}"
+                if folder in present:
+                    move_new(spark, f"{staging}/{folder}", target[(o.feed_code, o.action_date)])
+                    mark_complete(spark, target[(o.feed_code, o.action_date)])
+                else:
+                    export_one(o)
+        finally:
+            remove_own(spark, staging)
 
     with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
-        targets = list(pool.map(export, days))
-    if not targets:
+        list(pool.map(export_feed, fresh.values()))
+        list(pool.map(export_one, single))
+    if not days:
         return spark.createDataFrame([], "action_date string")
-    back = read_csv_dir(spark, targets)
+    back = read_csv_dir(spark, sorted(target.values()))
     return back.withColumn("action_date", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))

@@ -81,16 +81,23 @@ def write_csv_dir(
     compression: str | None = None,
     max_records_per_file: int = DEFAULT_MAX_RECORDS,
     mode: str = "overwrite",
+    partition_by: str | None = None,
 ) -> None:
-    """Replace ``path`` with quoted CSV files of at most ``max_records_per_file`` rows."""
+    """Replace ``path`` with quoted CSV files of at most ``max_records_per_file`` rows.
+
+    With ``partition_by`` the rows go to one sub-folder per value of that
+    column (``<column>=<value>``), the column itself left out of the files.
+    """
     check_not_source(df.sparkSession, df, path)
-    (
+    writer = (
         df.write.mode(mode)
         .options(**CSV_WRITE_OPTIONS)
         .option("compression", compression or "none")
         .option("maxRecordsPerFile", int(max_records_per_file))
-        .csv(path)
     )
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:

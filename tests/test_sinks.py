@@ -67,3 +67,20 @@ def test_check_export_first_row(spark, tmp):
     text = open(f"{tmp}/x/{f}", encoding="utf-8").read()
     assert '"0","张0","33.10","1990-01-01","0"' in text
     assert back.collect()[0] == ("0", "张0", "33.10", "1990-01-01", "0")
+
+
+def test_day_exports_are_moved_in_then_replaced(spark, tmp):
+    from dayfeed.plans.export import export_days_for_check
+    from dayfeed.plans.ingest import DayOutcome
+
+    outcomes = []
+    for day, n in (("20240101", 3), ("20240102", 0), ("20240103", 2)):
+        path = f"{tmp}/cur/{day}"
+        spark.createDataFrame([(f"{day}-{i}", day) for i in range(n)], "k string, action_date string").coalesce(1).write.parquet(path)
+        outcomes.append(DayOutcome("f", day, "written", n, path))
+    first = sorted(tuple(r) for r in export_days_for_check(spark, outcomes, f"{tmp}/chk").collect())
+    assert first == [("20240101-0", "20240101"), ("20240101-1", "20240101"), ("20240101-2", "20240101"), ("20240103-0", "20240103"), ("20240103-1", "20240103")]
+    assert sorted(os.listdir(f"{tmp}/chk")) == ["f"] and sorted(os.listdir(f"{tmp}/chk/f")) == ["20240101", "20240102", "20240103"]
+    assert open(f"{tmp}/chk/f/20240102/" + parts(f"{tmp}/chk/f/20240102")[0]).read() == '"k"\n'
+    again = sorted(tuple(r) for r in export_days_for_check(spark, outcomes, f"{tmp}/chk").collect())
+    assert again == first
