@@ -128,7 +128,9 @@ def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header:
     if header is None:
         # Only empty files: no header, no rows.
         return spark.createDataFrame([], text_schema(list(spec.columns) + ["_file"]))
-    df = read_delimited(spark, files, spec.delimiter, schema=text_schema(header), header=True, with_file=True)
+    df = read_delimited(
+        spark, files, spec.delimiter, schema=text_schema(header), header=True, multi_line=spec.multi_line, with_file=True
+    )
     return df.select(*[q(c) for c in spec.columns], "_file")
 
 

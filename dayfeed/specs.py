@@ -166,6 +166,9 @@ class FeedSpec:
     feed_id: int | None = None
     layout: Layout | None = None
     keep_dot: tuple[str, ...] = ()
+    #: Quoted values may span lines (delimited feeds).  Off by default: a
+    #: multi-line file cannot be split, so one file is read by one task.
+    multi_line: bool = False
 
     def __post_init__(self):
         if self.format not in FORMATS:

@@ -179,3 +179,12 @@ NAMES = st.lists(st.text(alphabet='ab,"\t 名', min_size=0, max_size=6), min_siz
 def test_split_header_reads_back_quoted_names(names, pads, delimiter):
     line = delimiter.join('"' + n.replace('"', '""') + '"' + " " * p for n, p in zip(names, pads))
     assert split_header(line, delimiter) == names
+
+
+def test_multi_line_values_on_request(spark, tmp):
+    body = b'id,name,age,birthday,address_code\n1,"two\nlines",1,2000-01-01,x\n'
+    write_file(f"{tmp}/inbound/user/20240101/a.csv", body)
+    plain = plan_day(spark, user_spec(), tmp, "20240101")
+    assert typed_day(spark, plain).count() == 2
+    multi = plan_day(spark, FeedSpec(**{**user_spec().__dict__, "multi_line": True}), tmp, "20240101")
+    assert [r.name for r in typed_day(spark, multi).collect()] == ["two\nlines"]
