@@ -54,6 +54,9 @@ GZIP_RATIO = 5
 #: Target uncompressed bytes per task when spreading.
 SPREAD_TARGET_BYTES = 128 * 1024 * 1024
 
+#: Column holding a fixed-width record's raw bytes, when kept.
+RECORD = "record"
+
 #: Folder name (a business date) of the file a row came from.
 _DAY_OF_FILE = r"/([^/]+)/[^/]+$"
 
@@ -135,11 +138,15 @@ def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header:
 
 
 def raw_fixed(spark: SparkSession, spec: FeedSpec, files: list[str], lenient: bool = True) -> DataFrame:
-    """Fixed-width records cut by the layout and decoded, as text; adds ``_file``."""
+    """Fixed-width records cut by the layout and decoded, as text; adds ``_file``.
+
+    With ``spec.keep_record`` the raw bytes are kept as ``record``.
+    """
     records = read_fixed_records(spark, files, spec.charset, with_file=True)
+    raw = [F.col("value").alias(RECORD)] if spec.keep_record else []
     with legacy_charsets(spark, lenient=lenient):
         return records.select(
-            *[F.decode(s, spec.charset).alias(n) for n, s in field_slices(spec.layout, "value").items()], "_file"
+            *[F.decode(s, spec.charset).alias(n) for n, s in field_slices(spec.layout, "value").items()], *raw, "_file"
         )
 
 
@@ -156,10 +163,15 @@ def with_action_date(df: DataFrame) -> DataFrame:
 
 
 def cleansed(df: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
-    """Cleanse and type a feed's text columns in configured order, plus ``keep`` columns."""
+    """Cleanse and type a feed's text columns in configured order, plus ``keep`` columns.
+
+    A kept raw ``record`` column (see ``FeedSpec.keep_record``) follows the
+    typed columns.
+    """
     rules = spec.rules
     rules.check(list(spec.columns))
-    return df.select(*[cleanse_expr(c, rules) for c in spec.columns], *[q(k) for k in (keep or [])])
+    extra = [RECORD] if spec.is_fixed and spec.keep_record else []
+    return df.select(*[cleanse_expr(c, rules) for c in spec.columns], *[q(k) for k in extra + list(keep or [])])
 
 
 def spread_slices(spark: SparkSession, files: list[str]) -> int:
@@ -191,6 +203,8 @@ def empty_day(spark: SparkSession, spec: FeedSpec, action_date: str) -> DataFram
     that leaves one schema-only file.
     """
     empty = spark.createDataFrame(spark.sparkContext.emptyRDD(), spec.empty_schema)
+    if spec.is_fixed and spec.keep_record:
+        empty = empty.withColumn(RECORD, F.lit(None).cast("binary"))
     return empty.withColumn("action_date", F.lit(action_date))
 
 

@@ -169,6 +169,8 @@ class FeedSpec:
     #: Quoted values may span lines (delimited feeds).  Off by default: a
     #: multi-line file cannot be split, so one file is read by one task.
     multi_line: bool = False
+    #: Keep each fixed-width record's raw bytes in a ``record`` column.
+    keep_record: bool = False
 
     def __post_init__(self):
         if self.format not in FORMATS:

@@ -104,3 +104,15 @@ def test_encode_then_split_round_trip(spark, values):
     layout = Layout(tuple(LayoutField(k, w, i + 1) for i, (k, w) in enumerate(widths.items())))
     row = split_fixed_width(spark, rec, layout, "shift-jis").first()
     assert [row[k].rstrip(" ") for k in widths] == [v.rstrip(" ") for v in values]
+
+
+def test_raw_record_on_request(spark, tmp):
+    data = b"\n".join(r.encode("shift_jis") for r in RECORDS)
+    write_file(f"{tmp}/inbound/user_fixed/20240101/u.dat", data)
+    spec = FeedSpec(**{**user_spec().__dict__, "keep_record": True})
+    out = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240101")
+    got = spark.read.parquet(out.path)
+    assert got.columns == ["id", "name", "age", "birthday", "address_code", "record", "action_date"]
+    assert sorted(bytes(r.record) for r in got.collect()) == sorted(r.encode("shift_jis") for r in RECORDS)
+    plain = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/plain", "20240101")
+    assert "record" not in spark.read.parquet(plain.path).columns
