@@ -45,6 +45,13 @@ def _fill(template: str, params: dict) -> str:
         raise SpecError(f"path template {template!r} needs parameter {exc}") from exc
 
 
+def _fill_sql(sql: str, params: dict) -> str:
+    # Only named placeholders are filled, so braces elsewhere in SQL stay as they are.
+    for key, value in params.items():
+        sql = sql.replace("{" + key + "}", str(value))
+    return sql
+
+
 def load_source(spark: SparkSession, source: Source, params: dict) -> DataFrame:
     """Read one source; an absent optional input is an empty table of its schema."""
     path = _fill(source.path, params)
@@ -106,7 +113,7 @@ def run_job(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
             if source.view:
                 df.createOrReplaceTempView(source.name)
             inputs[source.name] = df
-        result = spark.sql(job.sql.format(**params)) if job.sql is not None else job.transform(inputs)
+        result = spark.sql(_fill_sql(job.sql, params)) if job.sql is not None else job.transform(inputs)
         outputs = result if isinstance(result, dict) else {s.name: result for s in job.sinks}
         for sink in job.sinks:
             write_sink(outputs[sink.name], sink, params)

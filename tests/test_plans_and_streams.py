@@ -116,3 +116,15 @@ def test_hot_key_aggregations_combine_before_the_shuffle(spark):
     for df in (duplicate_keys(rows, "member_id"), approx_distinct(rows, "member_id")):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan and "Python" not in plan
+
+
+def test_job_sql_keeps_other_braces(spark, tmp):
+    write_file(f"{tmp}/in/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    job = Job(
+        sources=(Source("users", tmp + "/in/{action_date}", "csv"),),
+        sinks=(Sink("out", tmp + "/out/{action_date}", "parquet"),),
+        sql="SELECT named_struct('d', '{action_date}') AS s, map('k', '{x}') AS m FROM users",
+        params={"action_date": "20240101"},
+    )
+    row = run_job(spark, job)["out"].first()
+    assert row.s.d == "20240101" and row.m == {"k": "{x}"}
