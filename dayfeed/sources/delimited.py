@@ -30,12 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dayfeed.session import local_path
+from dayfeed.specs import FORMAT_DELIMITERS
 
 BOM = "\ufeff"
 QUOTE = '"'
 
-#: Delimiter implied by each delimited format.
-FORMAT_DELIMITERS = {"csv": ",", "txt": ",", "tsv": "\t"}
 
 
 def csv_options(delimiter: str = ",", header: bool = True, multi_line: bool = False) -> dict[str, str]:

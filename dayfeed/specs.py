@@ -21,6 +21,9 @@ DELIMITED_FORMATS = ("csv", "tsv", "txt")
 FIXED_FORMAT = "fixed"
 FORMATS = DELIMITED_FORMATS + (FIXED_FORMAT,)
 
+#: Delimiter implied by each delimited format (``.txt`` feeds are comma-separated).
+FORMAT_DELIMITERS = {"csv": ",", "txt": ",", "tsv": "\t"}
+
 #: Business dates are calendar dates of the feed owner's zone; "today" is
 #: taken there when no date is given.
 BUSINESS_ZONE = "Asia/Tokyo"
@@ -236,7 +239,7 @@ def feed_specs_from_tables(specs: DataFrame, layout_fields: DataFrame | None = N
             feed_code=r.feed_code,
             format=r.format,
             columns=tuple(r.columns),
-            delimiter=r.delimiter,
+            delimiter=None if fixed else (r.delimiter or FORMAT_DELIMITERS.get(r.format)),
             charset=r.charset,
             has_header=bool(r.has_header),
             decimal_columns=tuple(r.decimal_columns or ()),
