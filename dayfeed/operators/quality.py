@@ -65,14 +65,19 @@ def delivery_headers(spark: SparkSession, specs: list[FeedSpec], landing_root: s
     """
     rows = []
     delimiter_of = {}
+    folders = []
     for spec in specs:
         if spec.is_fixed or not spec.has_header:
             continue
         parent = spec.input_dir(landing_root, "{action_date}")[: -len("/{action_date}")]
-        for folder in list_folders(spark, parent):
-            for f in list_data_files(spark, f"{parent}/{folder}"):
-                rows.append((spec.feed_code, folder, f.rsplit("/", 1)[-1], f))
-                delimiter_of[f] = spec.delimiter
+        folders += [(spec, folder, f"{parent}/{folder}") for folder in list_folders(spark, parent)]
+    # Folder listings are independent metadata calls; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        listed = list(pool.map(lambda item: (item, list_data_files(spark, item[2])), folders))
+    for (spec, folder, _), files in listed:
+        for f in files:
+            rows.append((spec.feed_code, folder, f.rsplit("/", 1)[-1], f))
+            delimiter_of[f] = spec.delimiter
     headers = file_headers(spark, [r[3] for r in rows], delimiter_of)
     data = [(code, folder, name, list(headers[f]) if headers.get(f) is not None else None) for code, folder, name, f in rows]
     return spark.createDataFrame(data, "feed_code string, folder string, file_name string, header array<string>")
