@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dayfeed.functions.cleanse import cleanse_table, cleansed_text, parse_date, parse_decimal, strip_trailing_dot, trim_columns
@@ -101,3 +103,27 @@ def test_cleanse_plan_is_one_projection_without_python(spark):
     df = spark.createDataFrame([("1",)], "a string")
     plan = cleanse_table(df, CleanseRules(decimal_columns=("a",)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+NUMBER_TEXT = st.text(alphabet="0123456789+-.eE ,\t１", min_size=0, max_size=12)
+
+
+def _reference_decimal(text):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal as D, InvalidOperation
+
+    t = text.strip("".join(chr(c) for c in range(33)))
+    if not re.match(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$", t):
+        return None
+    try:
+        d = D(t).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return d if abs(d) <= D("9999999999999.99") else None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=40, max_size=80))
+def test_decimal_parsing_matches_a_plain_restatement(spark, texts):
+    got = [r[0] for r in one_col(spark, texts).select(parse_decimal(F.col("v"))).collect()]
+    assert got == [_reference_decimal(t) for t in texts]
