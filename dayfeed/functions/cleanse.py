@@ -38,12 +38,17 @@ def strip_trailing_dot(c: Column) -> Column:
     return F.regexp_replace(c, r"\.$", "")
 
 
+#: A zero written with an exponent (``0E38``).  Its value is zero, but a
+#: large exponent puts it outside the range a decimal cast accepts.
+_ZERO_WITH_EXPONENT = r"^[\x00-\x20]*[+-]?([0０]+[.]?[0０]*|[.][0０]+)[eE][+-]?\p{Nd}+[\x00-\x20]*$"
+
+
 def parse_decimal(c: Column, decimal_type: str = DECIMAL_TYPE) -> Column:
     """Text to ``decimal(15,2)``: half away from zero; junk or overflow gives NULL.
 
     Signs, exponents, surrounding whitespace and full-width digits parse.
     """
-    return c.try_cast(decimal_type)
+    return F.when(c.rlike(_ZERO_WITH_EXPONENT), F.lit(0).cast(decimal_type)).otherwise(c.try_cast(decimal_type))
 
 
 def parse_date(c: Column, pattern: str) -> Column:

@@ -45,6 +45,8 @@ def test_keep_dot_only_trims(spark):
         ("", None),
         ("99999999999999.99", None),
         ("n/a", None),
+        ("0E38", Decimal("0.00")),
+        (" -0.0e99 ", Decimal("0.00")),
     ],
 )
 def test_decimal_parsing(spark, text, expected):
@@ -122,7 +124,7 @@ def _reference_decimal(text):
     return d if abs(d) <= D("9999999999999.99") else None
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.lists(NUMBER_TEXT, min_size=40, max_size=80))
 def test_decimal_parsing_matches_a_plain_restatement(spark, texts):
     got = [r[0] for r in one_col(spark, texts).select(parse_decimal(F.col("v"))).collect()]
