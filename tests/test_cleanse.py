@@ -129,3 +129,28 @@ def _reference_decimal(text):
 def test_decimal_parsing_matches_a_plain_restatement(spark, texts):
     got = [r[0] for r in one_col(spark, texts).select(parse_decimal(F.col("v"))).collect()]
     assert got == [_reference_decimal(t) for t in texts]
+
+
+DATE_TEXT = st.one_of(
+    st.text(alphabet="0123456789-/ ", min_size=6, max_size=11),
+    st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31)).map(lambda d: d.strftime("%Y-%m-%d").rjust(10, "0")),
+)
+
+
+def _reference_date(text, pattern):
+    import re
+
+    rx, fmt = {"yyyy-MM-dd": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), "yyyyMMdd": (r"[0-9]{8}", "%Y%m%d")}[pattern]
+    if not re.fullmatch(rx, text):
+        return None
+    try:
+        return dt.datetime.strptime(text, fmt).date()
+    except ValueError:
+        return None
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=40, max_size=80), st.sampled_from(["yyyy-MM-dd", "yyyyMMdd"]))
+def test_date_parsing_matches_a_plain_restatement(spark, texts, pattern):
+    got = [r[0] for r in one_col(spark, texts).select(parse_date(F.col("v"), pattern)).collect()]
+    assert got == [_reference_date(t, pattern) for t in texts]
