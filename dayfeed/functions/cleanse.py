@@ -51,9 +51,17 @@ def parse_decimal(c: Column, decimal_type: str = DECIMAL_TYPE) -> Column:
     return F.when(c.rlike(_ZERO_WITH_EXPONENT), F.lit(0).cast(decimal_type)).otherwise(c.try_cast(decimal_type))
 
 
+#: First day of year 1: a date before it (year 0000) is not a calendar date.
+_FIRST_DAY = "0001-01-01"
+
+
 def parse_date(c: Column, pattern: str) -> Column:
-    """Text to a date under one strict pattern; anything else gives NULL."""
-    return F.try_to_date(c, pattern)
+    """Text to a date under one strict pattern; anything else gives NULL.
+
+    Year ``0000`` is no calendar year, so such dates are NULL too.
+    """
+    d = F.try_to_date(c, pattern)
+    return F.when(d >= F.lit(_FIRST_DAY).cast("date"), d)
 
 
 def cleansed_text(c: Column, keep_dot: bool = False) -> Column:

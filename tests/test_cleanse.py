@@ -66,6 +66,8 @@ def test_decimal_parsing(spark, text, expected):
         ("２０２４0115", "yyyyMMdd", None),
         ("2024/01/15", "yyyy/MM/dd", dt.date(2024, 1, 15)),
         ("", "yyyyMMdd", None),
+        ("0000-01-01", "yyyy-MM-dd", None),
+        ("00010101", "yyyyMMdd", dt.date(1, 1, 1)),
     ],
 )
 def test_strict_dates(spark, text, pattern, expected):
@@ -133,6 +135,7 @@ def test_decimal_parsing_matches_a_plain_restatement(spark, texts):
 
 DATE_TEXT = st.one_of(
     st.text(alphabet="0123456789-/ ", min_size=6, max_size=11),
+    st.sampled_from(["0000-01-01", "00000229", "0000-02-29"]),
     st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31)).map(lambda d: d.strftime("%Y-%m-%d").rjust(10, "0")),
 )
 
