@@ -188,3 +188,16 @@ def test_multi_line_values_on_request(spark, tmp):
     assert typed_day(spark, plain).count() == 2
     multi = plan_day(spark, FeedSpec(**{**user_spec().__dict__, "multi_line": True}), tmp, "20240101")
     assert [r.name for r in typed_day(spark, multi).collect()] == ["two\nlines"]
+
+
+ROW = st.lists(st.text(alphabet='ab ,"\t.名', min_size=0, max_size=5), min_size=3, max_size=3)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=20), st.integers(0, 2))
+def test_quoted_rows_read_back_exactly(spark, tmp_path_factory, rows, pad):
+    folder = tmp_path_factory.mktemp("csv")
+    line = lambda values: ",".join('"' + v.replace('"', '""') + '"' + " " * pad for v in values)
+    (folder / "a.csv").write_bytes(("\r\n".join([line(["a", "b", "c"])] + [line(r) for r in rows])).encode("utf-8"))
+    got = [tuple(r) for r in read_delimited(spark, str(folder)).collect()]
+    assert got == [tuple(v if v != "" else None for v in r) for r in rows]
