@@ -157,3 +157,17 @@ def _reference_date(text, pattern):
 def test_date_parsing_matches_a_plain_restatement(spark, texts, pattern):
     got = [r[0] for r in one_col(spark, texts).select(parse_date(F.col("v"), pattern)).collect()]
     assert got == [_reference_date(t, pattern) for t in texts]
+
+
+def test_parsing_is_the_same_with_ansi_off(spark):
+    texts = ["1.005", "1,000", "NaN", "", "1e3", "2021-02-30", "2021-02-03", "x", "99999999999999.99"]
+    def run():
+        df = one_col(spark, texts)
+        return df.select(parse_decimal(F.col("v")), parse_date(F.col("v"), "yyyy-MM-dd")).collect()
+    before = run()
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
