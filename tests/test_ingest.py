@@ -201,3 +201,9 @@ def test_quoted_rows_read_back_exactly(spark, tmp_path_factory, rows, pad):
     (folder / "a.csv").write_bytes(("\r\n".join([line(["a", "b", "c"])] + [line(r) for r in rows])).encode("utf-8"))
     got = [tuple(r) for r in read_delimited(spark, str(folder)).collect()]
     assert got == [tuple(v if v != "" else None for v in r) for r in rows]
+
+
+def test_declared_schema_keeps_rows_with_unparsable_numbers(spark, tmp):
+    write_file(f"{tmp}/s/a.tsv", b"a\tn\nx\t12\ny\t12.5\nz\tabc\nv\t+7\nu\t99999999999\nt\t\n")
+    got = read_delimited(spark, f"{tmp}/s", "\t", schema="a string, n int", check_header=True).collect()
+    assert [tuple(r) for r in got] == [("x", 12), ("y", None), ("z", None), ("v", 7), ("u", None), ("t", None)]
