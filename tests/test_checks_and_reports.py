@@ -114,3 +114,17 @@ def test_late_deliveries_use_the_business_zone(spark):
     )
     got = [(r.delivery_id, r.days_late) for r in runs.late_deliveries(feeds, deliveries, "Asia/Tokyo", spark.conf.get("spark.sql.session.timeZone")).collect()]
     assert got == [(2, 1)]
+
+
+def test_latest_run_breaks_ties_by_run_id_and_normalises_status(spark):
+    t = dt.datetime(2024, 1, 2, 9)
+    # Made-up run log for the test: a tie on start time, a copied row, a padded status.
+    log = spark.createDataFrame(
+        [(1, "ingest_delimited", 11, "20240101", t, None, "failed"),
+         (2, "ingest_delimited", 11, "20240101", t, t, " succeeded "),
+         (2, "ingest_delimited", 11, "20240101", t, t, " succeeded "),
+         (3, "ingest_delimited", 11, "20240102", t, None, "RUNNING")],
+        "run_id bigint, job_name string, feed_id bigint, action_date string, started_at timestamp, ended_at timestamp, status string",
+    )
+    got = {r.action_date: (r.run_id, r.status, r.ended_at) for r in runs.latest_runs(log).collect()}
+    assert got == {"20240101": (2, "SUCCEEDED", t), "20240102": (3, "RUNNING", None)}
