@@ -16,9 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayfeed.llm.shared import sample_of_each
+
 UNKNOWN = "und"
 BUCKETS = 4096
 RUN = 1 << 20
@@ -64,9 +66,7 @@ def train(docs: DataFrame, per_language: int = 800, size: int = 16, epochs: int
     order of a hash of their id.  One in five of them calibrates: a temperature
     lowers the scores until they match how often predictions are right.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null").select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    chosen = chosen.where(F.col("place") <= per_language).select("doc_id", "lang").distinct()
+    chosen = sample_of_each(docs.where("lang is not null").select("doc_id", "lang"), "lang", per_language).distinct()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

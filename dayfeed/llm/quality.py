@@ -14,10 +14,10 @@ from operator import eq
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayfeed.llm.shared import word_runs
+from dayfeed.llm.shared import sample_of_each, word_runs
 
 #: Score of a text that lies on the threshold.
 ACCEPTED = 0.7
@@ -77,8 +77,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, pairs: int
     of a hash of their id.  ``pairs`` is the number of pairs drawn from them.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    chosen = sample_of_each(known, "quality", per_label)
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,20 @@ def running_total(rows: DataFrame, group: str, key: str, value: str, name: str,
     )
 
 
+def sample_of_each(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """At most ``count`` rows of each group, in order of a hash of ``doc_id``.
+
+    Each of 32 parts of a group is cut to ``count`` rows first, so that a group of
+    any size sends a bounded number of rows to one task.
+    """
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(32))
+    for keys in ([F.col(group), part], [F.col(group)]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return rows
+
+
 def word_runs(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a text in order, in lists of about ``size`` bytes, so that a very long text needs little memory."""
     start = 0
