@@ -29,24 +29,26 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def recurring_templates(lines: DataFrame, documents: int, constant: float) -> DataFrame:
-    """The distinct lines (``leaf``, ``line``) whose template is in enough documents, with that ``template``."""
-    distinct = saved(lines.select("leaf", "line", "text_key").distinct().groupBy("leaf", "line").agg(F.count("*").alias("texts")), "lines")
-    words = distinct.select("leaf", "line", "texts", F.posexplode(F.split("line", " +")).alias("place", "word"))
+    """The distinct lines (``leaf``, ``line``) whose ``template`` is in enough documents, and the ``first`` of these."""
+    texts = lines.groupBy("leaf", "line", "text_key").agg(F.min("doc_id").alias("first"))
+    distinct = saved(texts.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.min("first").alias("first")), "lines")
+    words = distinct.select("leaf", "line", "texts", "first", F.posexplode(F.split("line", " +")).alias("place", "word"))
     constants = words.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
     fields = F.array_sort(F.collect_list(F.struct("place", F.when(F.col("all").isNotNull(), F.col("word")).otherwise(FIELD).alias("word"))))
     templates = (
         words.join(constants, ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line", "texts")
+        .groupBy("leaf", "line", "texts", "first")
         .agg(fields.alias("fields"), F.count("all").alias("constants"))
         .where(F.col("constants") >= F.size("fields") * F.lit(constant))
-        .select("leaf", "line", "texts", F.array_join("fields.word", " ").alias("template"))
+        .select("leaf", "line", "texts", "first", F.array_join("fields.word", " ").alias("template"))
     )
     templates = saved(templates, "templates")
-    common = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
-    return templates.join(common, ["leaf", "template"], "left_semi").select("leaf", "line", "template")
+    common = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("all"), F.min("first").alias("first"))
+    common = common.where(F.col("all") >= documents)
+    return templates.drop("first").join(common, ["leaf", "template"]).select("leaf", "line", "template", "first")
 
 
-def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 3, constant: float = 0.8) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 5, constant: float = 0.8) -> DataFrame:
     """Remove lines whose template is in at least ``documents`` different texts, but for the first document with it.
 
     Returns ``doc_id``, ``text`` without those lines, ``n_lines`` and ``n_dropped``.
@@ -60,16 +62,15 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 3, co
     shared = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= documents)
     candidates = saved(lines.join(saved(shared.select("leaf"), "leaves"), "leaf"), "line-candidates")
     found = saved(recurring_templates(candidates, documents, constant), "recurring-lines")
-    places = candidates.join(found, ["leaf", "line"])
-    first = places.groupBy("leaf", "template").agg(F.min("doc_id").alias("first"))
     dropped = (
-        places.join(first, ["leaf", "template"])
+        candidates.join(found, ["leaf", "line"])
         .where(~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_set("at").alias("dropped"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    joined = docs.select("doc_id", "text").join(saved(dropped, "dropped-lines"), same, "left")
+    # Lines to drop grow with the documents: a merge join at every size.
+    joined = docs.select("doc_id", "text").join(saved(dropped, "dropped-lines").hint("merge"), same, "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     return joined.select(
         "doc_id",
