@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayfeed.llm.shared import running_total, saved, word_count
+from dayfeed.llm.shared import WORD, running_total, saved, word_count
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, max_passes: float) -> DataFrame:
@@ -44,6 +44,24 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _passes(docs: DataFrame, weights: tuple[float, ...], share: float, max_passes: float, seed: int) -> DataFrame:
+    """All documents with their source's target, its whole ``passes``, and the words the ``last_pass`` takes."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key(seed).alias("key"))
+    sized = saved(sized, "mix-sizes")
+    sources = source_targets(sized, weights, share, max_passes).withColumnRenamed("source", "name")
+    rows = saved(sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name"), "mix-rows")
+    ordered = running_total(rows, "place", "key", "size", "before", ("doc_id", "size"))
+    wanted = F.round("target").cast("long")
+    passes = F.coalesce(F.floor(wanted / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
+    rest = wanted - F.col("passes") * F.col("source_size")
+    last_pass = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
+    return ordered.withColumn("passes", passes).withColumn("last_pass", last_pass)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -62,15 +80,34 @@ def mix_sources(
     times its size.  The key hashes id and text, so reruns agree; repeated rows
     have equal keys and count one by one.  A null source is a source of its own.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "mix-sizes")
-    sources = source_targets(sized, weights, share, max_passes).withColumnRenamed("source", "name")
-    rows = saved(sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name"), "mix-rows")
-    ordered = running_total(rows, "place", "key", "size", "before", ("doc_id", "size"))
-    wanted = F.round("target").cast("long")
-    passes = F.coalesce(F.floor(wanted / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
-    rest = wanted - passes * F.col("source_size")
-    last_pass = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
-    return ordered.select(
-        "doc_id", "size", "source", "source_size", "target", (passes * F.col("size") + last_pass).cast("long").alias("taken")
+    rows = _passes(docs, weights, share, max_passes, seed)
+    taken = (F.col("passes") * F.col("size") + F.col("last_pass")).cast("long")
+    return rows.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"))
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    max_passes: float = 2,
+    seed: int = 1,
+) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as the mix of :func:`mix_sources` takes it.
+
+    A document that the last pass takes in part is there if at least half of it is
+    taken.  Documents without words are left out.  The random order makes the cut of
+    a source one key, so texts stay where they are and only the cuts move.
+    """
+    rows = _passes(docs, weights, share, max_passes, seed)
+    in_last = (F.col("size") > 0) & (F.col("last_pass") * 2 >= F.col("size"))
+    cuts = rows.groupBy("source").agg(F.max("passes").alias("_passes"), F.max(F.when(in_last, F.col("key"))).alias("_cut"))
+    cuts = saved(cuts.withColumnRenamed("source", "_source"), "mix-cuts")
+    times = F.col("_passes") + F.coalesce(_key(seed) <= F.col("_cut"), F.lit(False)).cast("long")
+    return (
+        docs.where(F.col("text").rlike(WORD))
+        .join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_times", times)
+        .where("_times > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(docs.columns)
     )
