@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayfeed.llm import language
 from dayfeed.llm.decontaminate import contaminated
-from dayfeed.llm.mixing import mix_sources
+from dayfeed.llm.mixing import mixed_documents
 from dayfeed.llm.shared import saved
 from dayfeed.llm.sharding import even_tree, place_documents
 from dayfeed.llm.simhash import near_duplicates
@@ -41,15 +41,8 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of all words.
-
-    A document appears once for each pass that takes at least half of it.
-    """
-    mix = mix_sources(docs, weights=(5, 2, 1), share=1.5, max_passes=2)
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = saved(mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(copies).alias("copies")).where("copies > 0"), "mix")
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Repeat or leave out documents so that each source has its share of all words."""
+    return mixed_documents(docs, weights=(5, 2, 1), share=1.5, max_passes=2)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
