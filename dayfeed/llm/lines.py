@@ -22,30 +22,30 @@ def _leaf(line: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line that has a word, trimmed, with its place in the text and its leaf."""
+    """Every line that has a word, trimmed, with its place in the text, its leaf and its hash."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     trimmed = split.withColumn("line", F.trim(F.regexp_replace("line", r"[\x09-\x0D]", " "))).where("line <> ''")
-    return trimmed.withColumn("leaf", _leaf(F.col("line"), depth))
+    return trimmed.withColumns({"leaf": _leaf(F.col("line"), depth), "line_key": F.xxhash64("line")})
 
 
 def recurring_templates(lines: DataFrame, documents: int, constant: float) -> DataFrame:
-    """The distinct lines (``leaf``, ``line``) whose ``template`` is in enough documents, and the ``first`` of these."""
-    texts = lines.groupBy("leaf", "line", "text_key").agg(F.min("doc_id").alias("first"))
-    distinct = saved(texts.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.min("first").alias("first")), "lines")
-    words = distinct.select("leaf", "line", "texts", "first", F.posexplode(F.split("line", " +")).alias("place", "word"))
+    """The distinct lines (``leaf``, ``line_key``) whose ``template`` is in enough documents, and the ``first`` of these."""
+    texts = lines.groupBy("leaf", "line_key", "line", "text_key").agg(F.min("doc_id").alias("first"))
+    distinct = saved(texts.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("texts"), F.min("first").alias("first")), "lines")
+    words = distinct.select("leaf", "line_key", "texts", "first", F.posexplode(F.split("line", " +")).alias("place", "word"))
     constants = words.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
     fields = F.array_sort(F.collect_list(F.struct("place", F.when(F.col("all").isNotNull(), F.col("word")).otherwise(FIELD).alias("word"))))
     templates = (
         words.join(constants, ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line", "texts", "first")
+        .groupBy("leaf", "line_key", "texts", "first")
         .agg(fields.alias("fields"), F.count("all").alias("constants"))
         .where(F.col("constants") >= F.size("fields") * F.lit(constant))
-        .select("leaf", "line", "texts", "first", F.array_join("fields.word", " ").alias("template"))
+        .select("leaf", "line_key", "texts", "first", F.array_join("fields.word", " ").alias("template"))
     )
     templates = saved(templates, "templates")
     common = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("all"), F.min("first").alias("first"))
     common = common.where(F.col("all") >= documents)
-    return templates.drop("first").join(common, ["leaf", "template"]).select("leaf", "line", "template", "first")
+    return templates.drop("first").join(common, ["leaf", "template"]).select("leaf", "line_key", "template", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 5, constant: float = 0.8) -> DataFrame:
@@ -60,16 +60,16 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 5, co
     """
     lines = _lines(docs, depth)
     shared = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= documents)
-    candidates = saved(lines.join(saved(shared.select("leaf"), "leaves"), "leaf"), "line-candidates")
+    # Shared leaves and lines to drop grow with the documents, so both meet the texts in merge joins at every size.
+    candidates = saved(lines.join(saved(shared.select("leaf"), "leaves").hint("merge"), "leaf"), "line-candidates")
     found = saved(recurring_templates(candidates, documents, constant), "recurring-lines")
     dropped = (
-        candidates.join(found, ["leaf", "line"])
+        candidates.join(found, ["leaf", "line_key"])
         .where(~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_set("at").alias("dropped"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    # Lines to drop grow with the documents: a merge join at every size.
     joined = docs.select("doc_id", "text").join(saved(dropped, "dropped-lines").hint("merge"), same, "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     return joined.select(
