@@ -177,10 +177,12 @@ def links(codes: DataFrame, distance: int) -> DataFrame:
         large = nodes.where(F.col("count") > NODE_SIZE)
         if large.isEmpty():
             return out
-        finer = {m: [m | b for b in _blocks(~m & ((1 << BITS) - 1), parts)] for m in masks}
+        # A few hundred masks at most: as many as there are ways to fix blocks until few bits are free.
+        crowded = {r["mask"] for r in large.select("mask").distinct().collect()}
+        finer = {m: [m | b for b in _blocks(~m & ((1 << BITS) - 1), parts)] for m in masks if _signed(m) in crowded}
         masks = sorted({m for below in finer.values() for m in below})
         below = F.create_map(*[x for m, ms in finer.items() for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(b)) for b in ms]))])
-        nodes = large.select(F.explode(below[F.col("mask")]).alias("mask"), "fingerprint")
+        nodes = large.select(F.explode(below[F.col("mask")]).alias("mask"), "fingerprint").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
