@@ -45,7 +45,6 @@ from dayfeed.plans.ingest import (
     ingest_day,
     plan_day,
     raw_rows,
-    spread_slices,
     with_action_date,
 )
 from dayfeed.sinks import write_parquet
@@ -165,9 +164,6 @@ def _write_days_together(
     staging = _staging(staging_root, spec.feed_code)
     try:
         raw = raw_rows(spark, spec, files, header)
-        slices = spread_slices(spark, files)
-        if slices:
-            raw = raw.repartition(slices)
         rows = cleansed(with_action_date(raw), spec, keep=["action_date"]).withColumn(_DAY_PART, F.col("action_date"))
         writer = rows.write.mode("errorifexists").partitionBy(_DAY_PART).option("compression", "gzip")
         if max_records_per_file:

@@ -22,14 +22,14 @@ on every run.
 
 The write is a single stage -- scan, one projection, Parquet writer -- with no
 shuffle and no Python in the row path; rows are counted by an observed metric
-of the same pass.  The one exception is a day carried by large gzip files: a
-gzip file cannot be split, so its rows are spread over several tasks after the
-scan and typing and writing run in parallel again.
+of the same pass.  A gzip file cannot be split: one task reads and writes it.
+
+A day that is refused gives no rows: what an earlier run wrote for it is
+replaced by an empty table.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,19 +41,12 @@ from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.dated import day_files
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
-from dayfeed.sources.files import total_size
+from dayfeed.sources.files import exists
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
 WRITTEN, EMPTY, MISSING, REJECTED, FAILED = "written", "empty", "missing", "rejected", "failed"
 
-#: Compressed size of one gzip file above which rows are spread out after the scan.
-GZIP_SPREAD_BYTES = 512 * 1024 * 1024
-#: Rough size ratio of text to its gzip form, to size the spread.
-GZIP_RATIO = 5
-#: Target uncompressed bytes per task when spreading.
-SPREAD_TARGET_BYTES = 128 * 1024 * 1024
-
 #: Column holding a fixed-width record's raw bytes, when kept.
 RECORD = "record"
 
@@ -174,25 +167,9 @@ def cleansed(df: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> Da
     return df.select(*[cleanse_expr(c, rules) for c in spec.columns], *[q(k) for k in extra + list(keep or [])])
 
 
-def spread_slices(spark: SparkSession, files: list[str]) -> int:
-    """How many tasks the rows should be spread over after the scan; 0 for none.
-
-    Only a large gzip file needs it: it is read whole by one task, while plain
-    text is split by the reader and many small files are read in parallel
-    anyway.  The spread is sized from all gzip input of the read.
-    """
-    sizes = [total_size(spark, [f]) for f in files if f.endswith(".gz")]
-    if not sizes or max(sizes) <= GZIP_SPREAD_BYTES:
-        return 0
-    return max(len(sizes) + 1, math.ceil(sum(sizes) * GZIP_RATIO / SPREAD_TARGET_BYTES))
-
-
 def typed_day(spark: SparkSession, plan: DayPlan) -> DataFrame:
     """The cleansed, typed rows of a ready feed-day, with ``action_date``."""
     raw = raw_rows(spark, plan.spec, list(plan.files), plan.header)
-    slices = spread_slices(spark, list(plan.files))
-    if slices:
-        raw = raw.repartition(slices)
     return cleansed(raw, plan.spec).withColumn("action_date", F.lit(plan.action_date))
 
 
@@ -221,6 +198,12 @@ def has_malformed_field(spark: SparkSession, spec: FeedSpec, files: list[str]) -
     return not raw.where(bad).isEmpty()
 
 
+def _withdraw(spark: SparkSession, spec: FeedSpec, action_date: str, out: str) -> None:
+    """Replace what an earlier run wrote for a day that is now refused by an empty table."""
+    if exists(spark, out):
+        write_parquet(empty_day(spark, spec, action_date), out)
+
+
 def ingest_day(
     spark: SparkSession,
     plan: DayPlan,
@@ -237,11 +220,14 @@ def ingest_day(
     spec, day = plan.spec, plan.action_date
     out = spec.output_dir(curated_root, day)
     if plan.status in (MISSING, REJECTED):
+        if plan.status == REJECTED:
+            _withdraw(spark, spec, day, out)
         return DayOutcome(spec.feed_code, day, plan.status, 0, None, plan.error)
     if plan.status == EMPTY:
         write_parquet(empty_day(spark, spec, day), out, max_records_per_file=max_records_per_file)
         return DayOutcome(spec.feed_code, day, EMPTY, 0, out)
     if strict and spec.is_fixed and has_malformed_field(spark, spec, list(plan.files)):
+        _withdraw(spark, spec, day, out)
         return DayOutcome(spec.feed_code, day, FAILED, 0, None, "malformed bytes in a field")
     obs = Observation()
     df = typed_day(spark, plan).observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -20,6 +20,7 @@ to milliseconds.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ def _same_form(uri: str) -> str:
 def check_not_source(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Refuse ``target`` when it equals or contains a file the DataFrame reads."""
     dest = _same_form(qualify(spark, target)).rstrip("/")
-    for f in map(_same_form, df.inputFiles()):
+    for f in (_same_form(unquote(x)) for x in df.inputFiles()):
         if f == dest or f.startswith(dest + "/"):
             raise SinkError(f"refusing to overwrite {target}: it holds input {f} of the data being written")
 

@@ -1,7 +1,7 @@
 """Headerless fixed-width files read as raw byte records.
 
-Spark's text reader splits lines on line-feed bytes (a CR before it is
-dropped) without validating the bytes as UTF-8, so casting each line to
+Spark's text reader is told to split lines on line-feed bytes alone (one CR
+before it is dropped, any other byte 0x0D stays) without validating the bytes as UTF-8, so casting each line to
 ``binary`` returns the record's exact bytes in any ASCII-compatible charset,
 gzip included.  Empty lines give no record.  Files stay splittable, so a large
 file is read by many tasks.
@@ -9,12 +9,18 @@ file is read by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfeed.functions.charset import check_line_safe
 
 
+def record_bytes() -> Column:
+    """The bytes of a line of text read with LF as separator, without the CR of a CR LF ending."""
+    value = F.col("value").cast("binary")
+    return F.when(F.expr("substring(cast(value AS binary), -1, 1) = X'0D'"), F.expr("substring(cast(value AS binary), 1, octet_length(value) - 1)")).otherwise(value)
+
+
 def read_fixed_records(
     spark: SparkSession, paths: str | list[str], charset: str = "shift-jis", with_file: bool = False
 ) -> DataFrame:
@@ -24,8 +30,8 @@ def read_fixed_records(
     of the file each record came from.
     """
     check_line_safe(charset)
-    df = spark.read.text(paths if isinstance(paths, list) else [paths])
-    cols = [F.col("value").cast("binary").alias("value")]
+    df = spark.read.text(paths if isinstance(paths, list) else [paths], lineSep="\n")
+    cols = [record_bytes().alias("value")]
     if with_file:
         cols.append(F.col("_metadata.file_path").alias("_file"))
     return df.select(*cols).where(F.length("value") > 0)

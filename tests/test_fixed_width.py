@@ -13,21 +13,21 @@ from dayfeed.session import legacy_charsets
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec, Layout, LayoutField, SpecError
 
-USER_LAYOUT = Layout(tuple(LayoutField(n, w, i + 1) for i, (n, w) in enumerate([("id", 4), ("name", 8), ("age", 5), ("birthday", 10), ("address_code", 1)])))
+USER_LAYOUT = Layout(tuple(LayoutField(n, w, i + 1) for i, (n, w) in enumerate([("parcel", 5), ("holder", 8), ("weight", 6), ("sent_on", 10), ("zone", 2)])))
 
 
 def user_spec(strict_layout=USER_LAYOUT, charset="shift-jis"):
     return FeedSpec(
         feed_code="user_fixed",
         format="fixed",
-        columns=("id", "name", "age", "birthday", "address_code"),
+        columns=("parcel", "holder", "weight", "sent_on", "zone"),
         delimiter=None,
         charset=charset,
         has_header=False,
-        decimal_columns=("age",),
-        date_columns=("birthday",),
+        decimal_columns=("weight",),
+        date_columns=("sent_on",),
         required=True,
-        empty_schema="id string, name string, age decimal(15,2), birthday date, address_code string",
+        empty_schema="parcel string, holder string, weight decimal(15,2), sent_on date, zone string",
         layout=strict_layout,
     )
 
@@ -35,10 +35,10 @@ def user_spec(strict_layout=USER_LAYOUT, charset="shift-jis"):
 # Made-up Shift-JIS records: double-byte names, half-width kana, a second byte
 # of 0x5C, a comma inside a field, junk number and date.
 RECORDS = [
-    "0001山田太郎41.251982-03-047",
-    "2   ｿﾆｱ       28.1995-12-313",
-    "0003表ソ    n/a  2001-02-301",
-    "0004Ito,Ken  19.52004-07-089",
+    "0001 山田太郎41.25 1982-03-047 ",
+    "2    ｿﾆｱ        28.1995-12-31 3",
+    "0003 表ソ    n/a   2001-02-301 ",
+    "0004 Ito,Ken   19.52004-07-089 ",
 ]
 EXPECTED = [
     ("0001", "山田太郎", Decimal("41.25"), dt.date(1982, 3, 4), "7", "20240101"),
@@ -54,7 +54,7 @@ def test_fixed_width_feed_day(spark, tmp):
     out = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/out", "20240101")
     assert (out.status, out.rows) == ("written", 4)
     got = spark.read.parquet(out.path)
-    assert got.columns == ["id", "name", "age", "birthday", "address_code", "action_date"]
+    assert got.columns == ["parcel", "holder", "weight", "sent_on", "zone", "action_date"]
     assert sorted(got.collect()) == EXPECTED
 
 
@@ -65,6 +65,11 @@ def test_raw_records_keep_exact_bytes(spark, tmp):
     assert got == raw[:2]
 
 
+def test_carriage_return_inside_a_record_stays(spark, tmp):
+    write_file(f"{tmp}/r/a.dat", b"ab\rcd\r\n\r\nef\r\r\ngh")
+    assert [bytes(r.value) for r in read_fixed_records(spark, f"{tmp}/r").collect()] == [b"ab\rcd", b"ef\r", b"gh"]
+
+
 def test_cut_character_becomes_replacement_and_strict_mode_fails(spark, tmp):
     layout = Layout((LayoutField("a", 3, 1), LayoutField("b", 3, 2)))
     spec = FeedSpec(**{**user_spec().__dict__, "columns": ("a", "b"), "decimal_columns": (), "date_columns": (), "layout": layout, "empty_schema": "a string, b string"})
@@ -112,7 +117,7 @@ def test_raw_record_on_request(spark, tmp):
     spec = FeedSpec(**{**user_spec().__dict__, "keep_record": True})
     out = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240101")
     got = spark.read.parquet(out.path)
-    assert got.columns == ["id", "name", "age", "birthday", "address_code", "record", "action_date"]
+    assert got.columns == ["parcel", "holder", "weight", "sent_on", "zone", "record", "action_date"]
     assert sorted(bytes(r.record) for r in got.collect()) == sorted(r.encode("shift_jis") for r in RECORDS)
     plain = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/plain", "20240101")
     assert "record" not in spark.read.parquet(plain.path).columns

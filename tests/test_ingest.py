@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -30,24 +31,18 @@ def user_spec(fmt="csv", delimiter=",", required=True):
     )
 
 
-# A made-up six-row user feed: CRLF, no final newline, every field quoted,
-# spaces after closing quotes (header too), padded values and a trailing dot.
-USER_CSV = (
-    '"id"  ,"name" ,"age","birthday","address_code"\r\n'
-    '"0"," 张0 ","33.1"," 1990-01-01.","0"\r\n'
-    '"1"," 张1 ","33.5","1990-01-01","1"\r\n'
-    '"2"," 张2"," 33","1990-01-01","2"\r\n'
-    '"3","张3","33 ","1990-01-01 ","3"\r\n'
-    '"4","张4","33","1990-01-01","4"\r\n'
-    '"5","张5","33"  ,"1990-01-01 ","5"'
-)
-EXPECTED = [
-    ("0", "张0", Decimal("33.10"), dt.date(1990, 1, 1), "0", "20231020"),
-    ("1", "张1", Decimal("33.50"), dt.date(1990, 1, 1), "1", "20231020"),
-    ("2", "张2", Decimal("33.00"), dt.date(1990, 1, 1), "2", "20231020"),
-    ("3", "张3", Decimal("33.00"), dt.date(1990, 1, 1), "3", "20231020"),
-    ("4", "张4", Decimal("33.00"), dt.date(1990, 1, 1), "4", "20231020"),
-    ("5", "张5", Decimal("33.00"), dt.date(1990, 1, 1), "5", "20231020"),
+# Made up for the test: ticket sales with a padded header, quoted and bare fields,
+# padded values and trailing dots.
+TICKETS = [
+    ('"ticket" ', '"venue"', "price", '"shown_on"  '),
+    ('"T-104"', '" Harbour Hall "', "18.5.", '"2023-05-17"'),
+    ("T-105", '"Küche 3."', '" 7"  ', "2023-05-18."),
+    ('"T-106"  ', "Zelt", '"none"', '" 2023-06-02 "'),
+]
+SOLD = [
+    ("T-104", "Harbour Hall", Decimal("18.50"), dt.date(2023, 5, 17), "20230516"),
+    ("T-105", "Küche 3", Decimal("7.00"), dt.date(2023, 5, 18), "20230516"),
+    ("T-106", "Zelt", None, dt.date(2023, 6, 2), "20230516"),
 ]
 
 
@@ -56,19 +51,39 @@ def test_split_header_quote_rules():
     assert split_header('"x" \t"y"', "\t") == ["x", "y"]
 
 
-@pytest.mark.parametrize("fmt, delimiter, name, compressed", [("csv", ",", "user.csv", False), ("tsv", "\t", "user.tsv", False), ("txt", ",", "user.txt.gz", True)])
-def test_user_feed_day(spark, tmp, fmt, delimiter, name, compressed):
-    text = USER_CSV if delimiter == "," else USER_CSV.replace('",', '"\t').replace('" ,', '" \t').replace('"  ,', '"  \t')
-    spec = user_spec(fmt, delimiter)
-    write_file(f"{tmp}/in/inbound/user/20231020/{name}", text.encode("utf-8"), compressed)
-    out = ingest_feed_day(spark, spec, f"{tmp}/in", f"{tmp}/out", "20231020")
-    assert (out.status, out.rows) == ("written", 6)
+@pytest.mark.parametrize(
+    "fmt, delimiter, name, compressed", [("csv", ",", "sales.csv", False), ("tsv", "\t", "sales.tsv", False), ("txt", ",", "sales.txt.gz", True)]
+)
+def test_ticket_feed_day(spark, tmp, fmt, delimiter, name, compressed):
+    columns = ("ticket", "venue", "price", "shown_on")
+    spec = replace(
+        user_spec(fmt, delimiter),
+        feed_code="tickets",
+        columns=columns,
+        decimal_columns=("price",),
+        date_columns=("shown_on",),
+        empty_schema="ticket string, venue string, price decimal(15,2), shown_on date",
+    )
+    text = "\r\n".join(delimiter.join(row) for row in TICKETS)
+    write_file(f"{tmp}/in/inbound/tickets/20230516/{name}", text.encode("utf-8"), compressed)
+    out = ingest_feed_day(spark, spec, f"{tmp}/in", f"{tmp}/out", "20230516")
+    assert (out.status, out.rows) == ("written", 3)
     got = spark.read.parquet(out.path)
-    assert got.columns == list(USER_COLUMNS) + ["action_date"]
-    assert sorted(got.collect()) == EXPECTED
+    assert got.columns == [*columns, "action_date"]
+    assert sorted(got.collect()) == SOLD
     assert all(f.endswith(".gz.parquet") for f in os.listdir(out.path) if f.startswith("part-"))
 
 
+def test_refused_day_keeps_no_rows_of_an_earlier_run(spark, tmp):
+    spec = user_spec()
+    write_file(f"{tmp}/inbound/user/20240102/a.csv", b"id,name,age,birthday,address_code\n8,Bo,2,2000-01-02,y\n")
+    written = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102")
+    assert written.rows == 1
+    write_file(f"{tmp}/inbound/user/20240102/late.csv", b"name,id,age,birthday,address_code\nAi,7,1,2000-01-01,x\n")
+    assert ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102").status == "rejected"
+    assert spark.read.parquet(written.path).count() == 0
+
+
 def test_columns_match_by_header_name_and_mismatched_days_are_rejected(spark, tmp):
     spec = user_spec()
     swapped = 'name,id,age,birthday,address_code\nAi,7,1,2000-01-01,x\n'
@@ -153,17 +168,11 @@ def test_ingest_plan_has_no_shuffle_and_no_python(spark, tmp):
     assert "Exchange" not in physical and "Python" not in physical
 
 
-def test_large_gzip_days_are_spread_after_the_scan(spark, tmp, monkeypatch):
-    import dayfeed.plans.ingest as ingest
-
+def test_gzip_days_are_written_without_a_shuffle(spark, tmp):
     body = HEADER_LINE + b"".join(b"%d,n,1,2000-01-01,x\n" % i for i in range(200))
     write_file(f"{tmp}/inbound/user/20240101/a.csv.gz", body, compressed=True)
     plan = plan_day(spark, user_spec(), tmp, "20240101")
-    assert ingest.spread_slices(spark, list(plan.files)) == 0
-    monkeypatch.setattr(ingest, "GZIP_SPREAD_BYTES", 10)
-    assert ingest.spread_slices(spark, list(plan.files)) >= 2
-    physical = typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" in physical
+    assert "Exchange" not in typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
     assert typed_day(spark, plan).count() == 200
 
 

@@ -60,13 +60,13 @@ def test_check_export_first_row(spark, tmp):
     import datetime as dt
     from decimal import Decimal
 
-    # Made-up curated row for the test.
-    df = spark.createDataFrame([("0", "张0", Decimal("33.10"), dt.date(1990, 1, 1), "0")], "id string, name string, age decimal(15,2), birthday date, address_code string")
+    # Made up for the test.
+    df = spark.createDataFrame([("T-7", "Küche, 3", Decimal("18.50"), dt.date(2023, 5, 17))], "ticket string, venue string, price decimal(15,2), shown_on date")
     back = export_check_csv(spark, df, f"{tmp}/x")
     [f] = [p for p in parts(f"{tmp}/x") if os.path.getsize(f"{tmp}/x/{p}") > 0][-1:]
     text = open(f"{tmp}/x/{f}", encoding="utf-8").read()
-    assert '"0","张0","33.10","1990-01-01","0"' in text
-    assert back.collect()[0] == ("0", "张0", "33.10", "1990-01-01", "0")
+    assert '"T-7","Küche, 3","18.50","2023-05-17"' in text
+    assert back.collect()[0] == ("T-7", "Küche, 3", "18.50", "2023-05-17")
 
 
 def test_day_exports_are_moved_in_then_replaced(spark, tmp):
@@ -84,3 +84,13 @@ def test_day_exports_are_moved_in_then_replaced(spark, tmp):
     assert open(f"{tmp}/chk/f/20240102/" + parts(f"{tmp}/chk/f/20240102")[0]).read() == '"k"\n'
     again = sorted(tuple(r) for r in export_days_for_check(spark, outcomes, f"{tmp}/chk").collect())
     assert again == first
+
+
+@pytest.mark.parametrize("name", ["my table", "50%25 off", "会員"])
+def test_source_folder_with_a_special_name_is_never_overwritten(spark, tmp, name):
+    path = f"{tmp}/{name}"
+    spark.range(3).write.parquet(path)
+    for sink in (write_parquet, write_csv_dir):
+        with pytest.raises(SinkError):
+            sink(spark.read.parquet(path), path)
+    assert spark.read.parquet(path).count() == 3
