@@ -100,6 +100,11 @@ def _same_form(path):
     return F.regexp_replace(path, "^file:/+", "file:/")
 
 
+def _read_from(path):
+    """The file a row was read from, as listings name it: Spark's file metadata is percent-encoded."""
+    return _same_form(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
+
+
 def _build_all(build, items) -> list[DataFrame]:
     """Build one DataFrame per item concurrently; building a scan lists its files."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -166,11 +171,11 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
         files = [f for p in group for f in p.files]
         lines = (
             spark.read.text(files)
-            .select(_same_form(F.col("_metadata.file_path")).alias("_file"), (F.col("value") != "").alias("filled"))
+            .select(_read_from(F.col("_metadata.file_path")).alias("_file"), (F.col("value") != "").alias("filled"))
             .groupBy("_file")
             .agg(F.greatest(F.sum(F.col("filled").cast("long")) - F.lit(1), F.lit(0)).alias("data_lines"))
         )
-        rows = raw_rows(spark, spec, files, header).groupBy(_same_form(F.col("_file")).alias("_file")).agg(
+        rows = raw_rows(spark, spec, files, header).groupBy(_read_from(F.col("_file")).alias("_file")).agg(
             F.count(F.lit(1)).alias("ingested_rows")
         )
         # Start from the file list, so a file without any line still gets its row.
@@ -188,7 +193,8 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
     for p in parts[1:]:
         out = out.unionByName(p)
     named = out.withColumn("file_name", F.regexp_extract("_file", r"([^/]+)$", 1))
-    return named.join(deliveries.select("delivery_id", "file_name"), "file_name").select(
+    named = named.withColumn("action_date", F.regexp_extract("_file", r"([^/]+)/[^/]+$", 1))
+    return named.join(deliveries.select("delivery_id", "action_date", "file_name"), ["action_date", "file_name"]).select(
         "delivery_id", F.col("data_lines").cast("bigint"), F.col("ingested_rows").cast("bigint")
     )
 
@@ -269,7 +275,7 @@ def feed_day_lineage(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
         sizes = spark.read.format("binaryFile").load(files).select(
             _same_form(F.col("path")).alias("_file"), F.col("length").alias("file_bytes")
         )
-        rows = raw_rows(spark, spec, files, header).groupBy(_same_form(F.col("_file")).alias("_file")).agg(
+        rows = raw_rows(spark, spec, files, header).groupBy(_read_from(F.col("_file")).alias("_file")).agg(
             F.count(F.lit(1)).alias("rows")
         )
         return sizes.join(rows, "_file", "left").select(

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from urllib.parse import unquote
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,7 +131,7 @@ def _folder_rows(spark: SparkSession, plans: list[DayPlan], curated_root: str) -
         .count()
         .collect()
     )
-    found = {r.folder: int(r["count"]) for r in counts}
+    found = {unquote(r.folder): int(r["count"]) for r in counts}
     return {(p.spec.feed_code, p.action_date): found.get(f, 0) for f, p in folder_of.items()}
 
 

@@ -109,17 +109,16 @@ def plan_day(
         return DayPlan(spec, action_date, REJECTED, tuple(files), error="files of the day have different headers")
     header = distinct.pop() if distinct else None
     if header is not None:
-        absent = [c for c in spec.columns if c not in header]
         repeated = [c for c in spec.columns if header.count(c) > 1]
-        if absent or repeated:
-            return DayPlan(spec, action_date, REJECTED, tuple(files), header, error=f"header lacks or repeats {absent + repeated}")
+        if repeated:
+            return DayPlan(spec, action_date, REJECTED, tuple(files), header, error=f"header repeats {repeated}")
     return DayPlan(spec, action_date, WRITTEN, tuple(files), header)
 
 
 def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None) -> DataFrame:
     """The configured columns of delimited files, as text, matched by header name.
 
-    Adds ``_file``, the URI of each row's file.
+    A column that the header lacks is NULL.  Adds ``_file``, the URI of each row's file.
     """
     if header is None:
         # Only empty files: no header, no rows.
@@ -127,7 +126,7 @@ def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header:
     df = read_delimited(
         spark, files, spec.delimiter, schema=text_schema(header), header=True, multi_line=spec.multi_line, with_file=True
     )
-    return df.select(*[q(c) for c in spec.columns], "_file")
+    return df.select(*[q(c) if c in header else F.lit(None).cast("string").alias(c) for c in spec.columns], "_file")
 
 
 def raw_fixed(spark: SparkSession, spec: FeedSpec, files: list[str], lenient: bool = True) -> DataFrame:

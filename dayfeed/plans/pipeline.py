@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayfeed.sinks import write_csv_dir, write_csv_file, write_parquet
 from dayfeed.sources.dated import MissingInputError
 from dayfeed.sources.delimited import FORMAT_DELIMITERS, read_delimited
-from dayfeed.sources.files import is_file, list_data_files
+from dayfeed.sources.files import holds_data
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.sources.tables import read_catalog_table, read_parquet
 from dayfeed.specs import Sink, Source, SpecError, business_date
@@ -58,7 +58,7 @@ def load_source(spark: SparkSession, source: Source, params: dict) -> DataFrame:
     fmt = source.format
     if fmt == "table":
         return read_catalog_table(spark, path)
-    if not (list_data_files(spark, path) or is_file(spark, path)):
+    if not holds_data(spark, path):
         if source.required:
             raise MissingInputError(path)
         if not source.schema:

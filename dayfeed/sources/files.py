@@ -85,17 +85,11 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Sum of the lengths of the given files, in bytes."""
-    total = 0
-    for p in paths:
-        local = _local(spark, p)
-        if local is not None:
-            total += os.path.getsize(local)
-        else:
-            fs, jpath = _fs(spark, p)
-            total += int(fs.getFileStatus(jpath).getLen())
-    return total
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder with a data file at any depth, as partitioned tables have."""
+    if is_file(spark, path) or list_data_files(spark, path):
+        return True
+    return any(holds_data(spark, f"{path}/{folder}") for folder in list_folders(spark, path))
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:

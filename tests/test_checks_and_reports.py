@@ -41,7 +41,10 @@ def test_parse_failures_and_reconciliation(spark, tmp):
     assert [p.status for p in plans] == ["written", "written", "rejected"]
     failures = {(r.action_date, r.column_name): r.failures for r in quality.parse_failures(spark, plans).collect()}
     assert failures == {("20240101", "age"): 1, ("20240101", "birthday"): 1}
-    deliveries = spark.createDataFrame([(1, "a.csv"), (2, "b.csv.gz"), (3, "h.csv")], "delivery_id bigint, file_name string")
+    deliveries = spark.createDataFrame(
+        [(1, "a.csv", "20240101"), (2, "b.csv.gz", "20240101"), (3, "h.csv", "20240102"), (4, "a.csv", "20240109")],
+        "delivery_id bigint, file_name string, action_date string",
+    )
     rec = {r.delivery_id: (r.data_lines, r.ingested_rows) for r in quality.row_reconciliation(spark, plans, deliveries).collect()}
     assert rec == {1: (3, 3), 2: (1, 1), 3: (0, 0)}
 

@@ -176,6 +176,13 @@ def test_gzip_days_are_written_without_a_shuffle(spark, tmp):
     assert typed_day(spark, plan).count() == 200
 
 
+def test_column_that_all_headers_lack_is_null(spark, tmp):
+    write_file(f"{tmp}/inbound/user/20240101/a file+1.csv", b"id,name,age,birthday\n1,a,1,2000-01-01\n")
+    out = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/out", "20240101")
+    assert out.status == "written"
+    assert spark.read.parquet(out.path).select("id", "address_code").collect() == [("1", None)]
+
+
 HEADER_LINE = b"id,name,age,birthday,address_code\n"
 
 

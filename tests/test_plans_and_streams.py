@@ -1,4 +1,5 @@
 import os
+import time
 
 
 from conftest import write_file
@@ -6,7 +7,7 @@ from dayfeed.operators import runs
 from dayfeed.operators.quality import duplicate_keys
 from dayfeed.operators.sketches import approx_distinct
 from dayfeed.operators.tables import cached, is_empty, preview_rows, register_view, run_sql
-from dayfeed.plans.pipeline import Job, run_job
+from dayfeed.plans.pipeline import Job, load_source, run_job
 from dayfeed.specs import FeedSpec, Sink, Source
 from dayfeed.streaming import feeds as streams
 
@@ -78,11 +79,13 @@ def test_row_stream_restarts_without_loss_or_repeat(spark, tmp):
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
     write_file(f"{tmp}/w/inbound/user/20240101/a.csv", HEADER + b"1,a,1.005,2000-01-01,x.\n")
     write_file(f"{tmp}/w/inbound/user/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
-    streams.start_row_stream(streams.delimited_drop_stream(spark, s, f"{tmp}/w"), out, ckpt).awaitTermination()
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     write_file(f"{tmp}/w/inbound/user/20240101/b.csv", HEADER + b"2,b,2,2000-01-01,y\n")
     write_file(f"{tmp}/w/inbound/user/20231231/late.csv", HEADER + b"3,c,3,bad,y\n")
-    streams.start_row_stream(streams.delimited_drop_stream(spark, s, f"{tmp}/w"), out, ckpt).awaitTermination()
-    streams.start_row_stream(streams.delimited_drop_stream(spark, s, f"{tmp}/w"), out, ckpt).awaitTermination()
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(f"{tmp}/w/inbound/user/20231231/late.csv", (ten_days_ago, ten_days_ago))
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
+    streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     got = streams.read_row_stream_output(spark, out, s.empty_schema + ", action_date string")
     assert sorted((r.id, r.action_date, r.address_code) for r in got.collect()) == [("1", "20240101", "x"), ("2", "20240101", "y"), ("3", "20231231", "y")]
 
@@ -128,3 +131,9 @@ def test_job_sql_keeps_other_braces(spark, tmp):
     )
     row = run_job(spark, job)["out"].first()
     assert row.s.d == "20240101" and row.m == {"k": "{x}"}
+
+
+def test_partitioned_source_is_read_in_full(spark, tmp):
+    spark.range(6).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{tmp}/p")
+    source = Source("p", f"{tmp}/p", format="parquet", required=False, schema="id bigint, part int")
+    assert load_source(spark, source, {}).count() == 6
