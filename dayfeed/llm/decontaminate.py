@@ -32,6 +32,11 @@ _POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDO
 _SCHEMA = "id long, position long, window long, slots array<long>"
 
 
+def _value(word: bytes) -> int:
+    """The hash of a word in lower case, accented letters too."""
+    return xxhash.xxh64_intdigest(word.decode(errors="replace").lower())
+
+
 class _Templates(dict):
     """Hash of each token's template; odd for placeholders, even for plain words."""
 
@@ -44,7 +49,7 @@ class _Templates(dict):
         elif len(word) == len(token) and word[:1].isupper() and word[1:2].islower():
             code = 5
         else:
-            code = xxhash.xxh64_intdigest(word.lower()) & ~1
+            code = _value(word) & ~1
         self[token] = code
         return code
 
@@ -72,7 +77,7 @@ def windows(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None)
         found = np.arange(count) if wanted is None else np.flatnonzero(wanted[mixed >> np.uint64(64 - _FILTER_BITS)])
         for i in found.tolist():
             slots = [
-                xxhash.xxh64_intdigest(x.lstrip(b".!?:\n\r\t ").lower()) >> 1 if c & 1 else 0
+                _value(x.lstrip(b".!?:\n\r\t ")) >> 1 if c & 1 else 0
                 for x, c in zip(tokens[i : i + WINDOW], codes[i : i + WINDOW].tolist(), strict=True)
             ]
             if sum(map(bool, slots)) * 2 <= WINDOW:

@@ -169,6 +169,7 @@ def test_weights_set_the_shares_of_shards(spark):
 def test_changed_questions_are_found_if_their_values_fit(spark):
     item = "At noon Anna buys 12 apples and Boris buys 30 pears, then Anna gives 12 apples to her brother who walks 5 km home"
     changed = item.replace("Anna", "Clara").replace("12", "17").replace("5 km", "9 miles")
+    accents = "Élan vital où l'été évoque une forêt près du château, là où naît la rivière"
     mixed_up = item.replace("then Anna", "then Clara").replace("gives 12", "gives 99")
     rows = [
         (1, f"{prose(1)}. {item}. {prose(2)}", "s"),
@@ -176,10 +177,11 @@ def test_changed_questions_are_found_if_their_values_fit(spark):
         (3, f"{prose(3)}. {mixed_up}. {prose(4)}", "s"),
         (4, prose(5, 300), "s"),
         (5, " ".join(map(str, range(500))), "s"),
+        (6, f"x {accents.upper()}!! y", "s"),
     ]
-    benchmark = spark.createDataFrame([(9, item), (10, "too short"), (None, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(9, item), (11, accents), (10, "too short"), (None, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed for r in contaminated(table(spark, rows), benchmark).collect()}
-    assert found == {(1, 9): False, (2, 9): True}
+    assert found == {(1, 9): False, (2, 9): True, (6, 11): False}
 
 
 def test_recurring_lines_stay_in_the_first_document_only(spark):
