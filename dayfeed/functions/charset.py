@@ -22,14 +22,12 @@ from dayfeed.specs import Layout
 
 REPLACEMENT = "�"
 
-#: Charsets whose lines can be split on the ASCII line-feed byte: no
-#: multi-byte character of theirs contains 0x0A or 0x0D.
-LINE_SAFE_CHARSETS = ("utf-8", "us-ascii", "iso-8859-1", "shift-jis", "shift_jis", "sjis", "windows-31j", "ms932", "cp932", "euc-jp")
 
-
-def check_line_safe(charset: str) -> None:
-    if charset.lower() not in LINE_SAFE_CHARSETS:
-        raise ValueError(f"charset {charset!r} cannot be split into lines by byte; use one of {LINE_SAFE_CHARSETS}")
+def check_line_safe(spark: SparkSession, charset: str) -> None:
+    """Refuse charsets whose lines do not end in the single byte 0x0A, such as UTF-16 and EBCDIC."""
+    feed = spark.sparkContext._jvm.java.nio.charset.Charset.forName(charset).encode("\n")
+    if feed.remaining() != 1 or feed.get(0) != 0x0A:
+        raise ValueError(f"charset {charset!r} cannot be split into lines by byte")
 
 
 def is_malformed(text: Column) -> Column:

@@ -35,9 +35,9 @@ def input_presence(spark: SparkSession, specs: list[FeedSpec], landing_root: str
             except MissingInputError:
                 absent.append((spec.feed_code, d, "error", None))
         if found:
-            files = [f for d in found for f in found[d]]
+            files = [f for day in found.values() for f in day]
             part = (
-                read_files(spark, spec, files, with_file=True)
+                read_files(spark, spec, files, with_file=True, check_header=False)
                 .groupBy(F.regexp_extract("_file", r"/([^/]+)/[^/]+$", 1).alias("action_date"))
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .withColumn("feed_code", F.lit(spec.feed_code))
@@ -69,13 +69,13 @@ def feed_day_emptiness(
         found = day_folders(spark, spec, landing_root, dates)
         for d in dates:
             if d in found:
-                checks.append((spec, d, found[d]))
+                checks.append((spec, d, list(found[d])))
             else:
                 answers[(spec.feed_code, d)] = True
 
     def ask(item):
         spec, d, files = item
-        return (spec.feed_code, d), read_files(spark, spec, files).isEmpty()
+        return (spec.feed_code, d), read_files(spark, spec, files, check_header=False).isEmpty()
 
     with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
         answers.update(dict(pool.map(ask, checks)))

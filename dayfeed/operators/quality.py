@@ -65,6 +65,7 @@ def delivery_headers(spark: SparkSession, specs: list[FeedSpec], landing_root: s
     """
     rows = []
     delimiter_of = {}
+    charset_of = {}
     folders = []
     for spec in specs:
         if spec.is_fixed or not spec.has_header:
@@ -78,7 +79,8 @@ def delivery_headers(spark: SparkSession, specs: list[FeedSpec], landing_root: s
         for f in files:
             rows.append((spec.feed_code, folder, f.rsplit("/", 1)[-1], f))
             delimiter_of[f] = spec.delimiter
-    headers = file_headers(spark, [r[3] for r in rows], delimiter_of)
+            charset_of[f] = spec.charset
+    headers = file_headers(spark, [r[3] for r in rows], delimiter_of, charset_of)
     data = [(code, folder, name, list(headers[f]) if headers.get(f) is not None else None) for code, folder, name, f in rows]
     return spark.createDataFrame(data, "feed_code string, folder string, file_name string, header array<string>")
 

@@ -20,8 +20,9 @@ folder already exists is replaced by its own overwrite job instead, so this
 never deletes anything.
 
 Completion of a feed-day is recorded by its folder's ``_SUCCESS`` marker,
-which is written only when every file of the folder is in place.
-A resumed batch skips the feed-days already complete and redoes all others,
+which is written only when every file of the folder is in place and notes the
+input files and their sizes.  A resumed batch skips the feed-days complete
+from the files that are there now and redoes all others,
 replacing any partly written folder, so it ends with the same folders as one
 uninterrupted run.
 """
@@ -30,8 +31,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from urllib.parse import unquote
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,10 @@ from dayfeed.plans.ingest import (
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers
 from dayfeed.sources.files import (
+    completed_from,
     copy_file,
+    data_file_sizes,
     exists,
-    is_complete,
     list_data_files,
     list_folders,
     mark_complete,
@@ -67,6 +70,12 @@ log = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = "feed_code string, action_date string, status string, rows bigint"
 
+#: One row of the run log.
+RUN_SCHEMA = (
+    "run_id bigint, job_name string, feed_id bigint, action_date string, "
+    "started_at timestamp, ended_at timestamp, status string, error_message string"
+)
+
 #: Concurrent feed-day jobs.  Each job is itself parallel; the pool only keeps
 #: executors busy when days are small.
 DEFAULT_WORKERS = 8
@@ -75,8 +84,8 @@ DEFAULT_WORKERS = 8
 LISTING_THREADS = 16
 
 
-def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: list[str]) -> dict[str, list[str]]:
-    """Data files of each of ``dates`` that has a folder, listing the feed root once."""
+def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: list[str]) -> dict[str, dict[str, int]]:
+    """Data files, with their sizes, of each of ``dates`` that has a folder, listing the feed root once."""
     probe = spec.input_dir(landing_root, "{action_date}")
     if probe.endswith("/{action_date}"):
         present = set(list_folders(spark, probe[: -len("/{action_date}")]))
@@ -85,7 +94,7 @@ def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: l
         wanted = dates
     # Folder listings are independent metadata calls; issue them concurrently.
     with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
-        listed = pool.map(lambda d: (d, list_data_files(spark, spec.input_dir(landing_root, d))), wanted)
+        listed = pool.map(lambda d: (d, data_file_sizes(spark, spec.input_dir(landing_root, d))), wanted)
         return {d: files for d, files in listed if files}
 
 
@@ -100,17 +109,19 @@ def plan_days(
     wanted: dict[str, list[str]] = {}
     for code, day in feed_days:
         wanted.setdefault(code, []).append(day)
-    files_of: dict[tuple[str, str], list[str]] = {}
+    files_of: dict[tuple[str, str], dict[str, int]] = {}
     delimiter_of: dict[str, str] = {}
+    charset_of: dict[str, str] = {}
     for code, days in wanted.items():
         spec = by_code[code]
         for d, files in day_folders(spark, spec, landing_root, days).items():
             files_of[(code, d)] = files
             if not spec.is_fixed and spec.has_header and not spec.layout_problems():
                 delimiter_of.update({f: spec.delimiter for f in files})
-    headers = file_headers(spark, sorted(delimiter_of), delimiter_of)
+                charset_of.update({f: spec.charset for f in files})
+    headers = file_headers(spark, sorted(delimiter_of), delimiter_of, charset_of)
     return [
-        plan_day(spark, by_code[code], landing_root, day, files=files_of.get((code, day), []), headers=headers)
+        plan_day(spark, by_code[code], landing_root, day, files=files_of.get((code, day), {}), headers=headers)
         for code, day in feed_days
     ]
 
@@ -181,7 +192,7 @@ def _write_days_together(
                 out.append(ingest_day(spark, plan, curated_root, max_records_per_file=max_records_per_file))
                 continue
             move_new(spark, f"{staging}/{_DAY_PART}={plan.action_date}", target)
-            mark_complete(spark, target)
+            mark_complete(spark, target, plan.made_from)
             out.append(DayOutcome(spec.feed_code, plan.action_date, WRITTEN, counts[plan.action_date], target))
         return out
     finally:
@@ -200,7 +211,7 @@ def _write_empty_days(spark: SparkSession, group: list[DayPlan], curated_root: s
         for plan in group:
             target = spec.output_dir(curated_root, plan.action_date)
             copy_file(spark, template, f"{target}/{name}")
-            mark_complete(spark, target)
+            mark_complete(spark, target, plan.made_from)
             out.append(DayOutcome(spec.feed_code, plan.action_date, EMPTY, 0, target))
         return out
     finally:
@@ -260,8 +271,9 @@ def run_plans(
     done: list[DayPlan] = []
     todo: list[DayPlan] = []
     for p in plans:
-        complete = p.status in (WRITTEN, EMPTY) and is_complete(spark, p.spec.output_dir(curated_root, p.action_date))
-        (done if resume and complete else todo).append(p)
+        kept = resume and p.status in (WRITTEN, EMPTY)
+        complete = kept and completed_from(spark, p.spec.output_dir(curated_root, p.action_date)) == p.made_from
+        (done if complete else todo).append(p)
     kept = _folder_rows(spark, done, curated_root)
     outcomes = {
         (p.spec.feed_code, p.action_date): DayOutcome(
@@ -279,7 +291,7 @@ def run_plans(
             return ingest_day(spark, plan, curated_root, strict=strict, max_records_per_file=max_records_per_file)
         except Exception as exc:  # one failing feed-day must not stop the others
             log.exception("feed-day %s %s failed", plan.spec.feed_code, plan.action_date)
-            return DayOutcome(plan.spec.feed_code, plan.action_date, "failed", 0, None, str(exc)[:2000])
+            return DayOutcome(plan.spec.feed_code, plan.action_date, "failed", 0, None, str(exc))
 
     if together and not strict:
         fresh = [p for p in todo if _batchable(spark, p, curated_root)]
@@ -345,6 +357,32 @@ def outcomes_frame(spark: SparkSession, outcomes: list[DayOutcome]) -> DataFrame
     return spark.createDataFrame([(o.feed_code, o.action_date, o.status, int(o.rows)) for o in outcomes], OUTCOME_SCHEMA)
 
 
+def record_runs(
+    spark: SparkSession, outcomes: list[DayOutcome], specs: list[FeedSpec], started_at: datetime, log_path: str
+) -> None:
+    """Append one run per outcome to the Parquet run log at ``log_path``.
+
+    Written and empty feed-days count as succeeded, so a rerun day is no
+    longer pending (:func:`dayfeed.operators.runs.pending_feed_runs`).
+    """
+    spec_of = {s.feed_code: s for s in specs}
+    ended_at = datetime.now(timezone.utc)
+    runs = [
+        (
+            uuid.uuid4().int >> 65,
+            "ingest_fixed_width" if spec_of[o.feed_code].is_fixed else "ingest_delimited",
+            spec_of[o.feed_code].feed_id,
+            o.action_date,
+            started_at,
+            ended_at,
+            "SUCCEEDED" if o.status in (WRITTEN, EMPTY) else "FAILED",
+            o.error,
+        )
+        for o in outcomes
+    ]
+    spark.createDataFrame(runs, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
 def read_outputs(spark: SparkSession, outcomes: list[DayOutcome], schema: str | None = None) -> DataFrame:
     """Read back the folders of written and empty feed-days as one table."""
     folders = [o.path for o in outcomes if o.path and o.status in (WRITTEN, EMPTY)]

@@ -39,9 +39,8 @@ from dayfeed.functions.charset import field_slices, is_malformed
 from dayfeed.functions.cleanse import cleanse_expr, cleansed_text, q
 from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
-from dayfeed.sources.dated import day_files
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
-from dayfeed.sources.files import exists
+from dayfeed.sources.files import data_file_sizes, exists, mark_complete
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
@@ -64,11 +63,18 @@ class DayPlan:
     files: tuple[str, ...] = ()
     header: tuple[str, ...] | None = None
     error: str | None = None
+    sizes: tuple[int, ...] = ()
 
     @property
     def ready(self) -> bool:
         return self.status == WRITTEN
 
+    @property
+    def made_from(self) -> str:
+        """Status, files and their sizes: a finished folder is up to date while these stay the same."""
+        files = (f"{size} {file.rsplit('/', 1)[-1]}" for file, size in zip(self.files, self.sizes))
+        return "\n".join([self.status, *files])
+
 
 @dataclass(frozen=True)
 class DayOutcome:
@@ -87,23 +93,23 @@ def plan_day(
     spec: FeedSpec,
     landing_root: str,
     action_date: str,
-    files: list[str] | None = None,
+    files: dict[str, int] | None = None,
     headers: dict[str, tuple[str, ...] | None] | None = None,
 ) -> DayPlan:
-    """Decide a feed-day's status from its layout, its files and their headers."""
+    """Decide a feed-day's status from its layout, its files (with sizes) and their headers."""
     problems = spec.layout_problems()
     if problems:
         return DayPlan(spec, action_date, REJECTED, error=f"invalid layout: {problems}")
     if files is None:
-        files = day_files(spark, spec, landing_root, action_date)
+        files = data_file_sizes(spark, spec.input_dir(landing_root, action_date))
     if not files:
         if spec.required:
             return DayPlan(spec, action_date, MISSING, error=f"required input is missing: {spec.input_rel(action_date)}")
         return DayPlan(spec, action_date, EMPTY)
     if spec.is_fixed or not spec.has_header:
-        return DayPlan(spec, action_date, WRITTEN, tuple(files))
+        return DayPlan(spec, action_date, WRITTEN, tuple(files), sizes=tuple(files.values()))
     if headers is None:
-        headers = file_headers(spark, files, spec.delimiter)
+        headers = file_headers(spark, list(files), spec.delimiter, spec.charset)
     distinct = {headers.get(f) for f in files} - {None}
     if len(distinct) > 1:
         return DayPlan(spec, action_date, REJECTED, tuple(files), error="files of the day have different headers")
@@ -112,7 +118,7 @@ def plan_day(
         repeated = [c for c in spec.columns if header.count(c) > 1]
         if repeated:
             return DayPlan(spec, action_date, REJECTED, tuple(files), header, error=f"header repeats {repeated}")
-    return DayPlan(spec, action_date, WRITTEN, tuple(files), header)
+    return DayPlan(spec, action_date, WRITTEN, tuple(files), header, sizes=tuple(files.values()))
 
 
 def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None) -> DataFrame:
@@ -124,7 +130,14 @@ def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header:
         # Only empty files: no header, no rows.
         return spark.createDataFrame([], text_schema(list(spec.columns) + ["_file"]))
     df = read_delimited(
-        spark, files, spec.delimiter, schema=text_schema(header), header=True, multi_line=spec.multi_line, with_file=True
+        spark,
+        files,
+        spec.delimiter,
+        schema=text_schema(header),
+        multi_line=spec.multi_line,
+        charset=spec.charset,
+        check_header=False,  # the files were grouped by their header
+        with_file=True,
     )
     return df.select(*[q(c) if c in header else F.lit(None).cast("string").alias(c) for c in spec.columns], "_file")
 
@@ -224,6 +237,7 @@ def ingest_day(
         return DayOutcome(spec.feed_code, day, plan.status, 0, None, plan.error)
     if plan.status == EMPTY:
         write_parquet(empty_day(spark, spec, day), out, max_records_per_file=max_records_per_file)
+        mark_complete(spark, out, plan.made_from)
         return DayOutcome(spec.feed_code, day, EMPTY, 0, out)
     if strict and spec.is_fixed and has_malformed_field(spark, spec, list(plan.files)):
         _withdraw(spark, spec, day, out)
@@ -231,6 +245,7 @@ def ingest_day(
     obs = Observation()
     df = typed_day(spark, plan).observe(obs, F.count(F.lit(1)).alias("rows"))
     write_parquet(df, out, max_records_per_file=max_records_per_file)
+    mark_complete(spark, out, plan.made_from)
     return DayOutcome(spec.feed_code, day, WRITTEN, int(obs.get["rows"]), out)
 
 

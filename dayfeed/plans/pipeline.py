@@ -67,7 +67,8 @@ def load_source(spark: SparkSession, source: Source, params: dict) -> DataFrame:
     if fmt in FORMAT_DELIMITERS:
         opts = dict(source.options)
         delimiter = opts.pop("sep", FORMAT_DELIMITERS[fmt])
-        return read_delimited(spark, path, delimiter, schema=source.schema, options=opts)
+        charset = opts.pop("encoding", "utf-8")
+        return read_delimited(spark, path, delimiter, schema=source.schema, charset=charset, options=opts)
     if fmt == "fixed":
         return read_fixed_records(spark, path, source.options.get("charset", "shift-jis"))
     if fmt == "parquet":
@@ -79,14 +80,20 @@ def write_sink(df: DataFrame, sink: Sink, params: dict) -> str:
     """Write one result to its sink; return where it went."""
     path = _fill(sink.path, params)
     if sink.format == "parquet":
-        write_parquet(df, path, compression=sink.compression or "gzip", max_records_per_file=sink.max_records_per_file)
+        write_parquet(
+            df,
+            path,
+            compression=sink.compression or "gzip",
+            max_records_per_file=sink.max_records_per_file,
+            options=sink.options,
+        )
     elif sink.format == "csv":
         kwargs = {"max_records_per_file": sink.max_records_per_file} if sink.max_records_per_file else {}
-        write_csv_dir(df, path, compression=sink.compression, **kwargs)
+        write_csv_dir(df, path, compression=sink.compression, options=sink.options, **kwargs)
     elif sink.format == "csv_file":
         if not sink.file_name:
             raise SpecError(f"sink {sink.name!r} writes one file and needs file_name")
-        return write_csv_file(df, path, _fill(sink.file_name, params))
+        return write_csv_file(df, path, _fill(sink.file_name, params), sink.options)
     else:
         raise SpecError(f"unknown sink format {sink.format!r}")
     return path

@@ -20,11 +20,12 @@ to milliseconds.
 from __future__ import annotations
 
 import uuid
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayfeed.session import local_path
+from dayfeed.session import legacy_charsets, local_path
 from dayfeed.sources.files import list_data_files, qualify, remove_own, replace_file
 
 CSV_WRITE_OPTIONS = {
@@ -66,15 +67,21 @@ def write_parquet(
     compression: str = "gzip",
     max_records_per_file: int | None = None,
     mode: str = "overwrite",
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Replace ``path`` with Parquet files (gzip unless told otherwise)."""
+    """Replace ``path`` with Parquet files (gzip unless told otherwise); ``options`` go to Spark's writer."""
     check_not_source(df.sparkSession, df, path)
-    writer = df.write.mode(mode).option("compression", compression)
+    writer = df.write.mode(mode).option("compression", compression).options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)
 
 
+def _charset_support(spark: SparkSession, options: dict[str, str] | None):
+    # Changed session settings keep other writes waiting, so only where a charset is asked for.
+    return legacy_charsets(spark) if "encoding" in (options or {}) else nullcontext()
+
+
 def write_csv_dir(
     df: DataFrame,
     path: str,
@@ -83,11 +90,14 @@ def write_csv_dir(
     max_records_per_file: int = DEFAULT_MAX_RECORDS,
     mode: str = "overwrite",
     partition_by: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Replace ``path`` with quoted CSV files of at most ``max_records_per_file`` rows.
 
     With ``partition_by`` the rows go to one sub-folder per value of that
     column (``<column>=<value>``), the column itself left out of the files.
+    ``options`` of Spark's CSV writer, such as ``sep`` and ``encoding``, replace
+    the defaults; characters that the encoding lacks become ``?``.
     """
     check_not_source(df.sparkSession, df, path)
     writer = (
@@ -95,13 +105,15 @@ def write_csv_dir(
         .options(**CSV_WRITE_OPTIONS)
         .option("compression", compression or "none")
         .option("maxRecordsPerFile", int(max_records_per_file))
+        .options(**(options or {}))
     )
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.csv(path)
+    with _charset_support(df.sparkSession, options):
+        writer.csv(path)
 
 
-def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
+def write_csv_file(df: DataFrame, folder: str, file_name: str, options: dict[str, str] | None = None) -> str:
     """Write ``df`` as exactly one quoted CSV file ``folder/file_name``.
 
     The rows are gathered into one writing task (the upstream plan stays
@@ -116,7 +128,9 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     check_not_source(spark, df, folder)
     tmp = f"{folder.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
     try:
-        df.repartition(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("compression", "none").csv(tmp)
+        settings = CSV_WRITE_OPTIONS | {"compression": "none"} | (options or {})
+        with _charset_support(spark, options):
+            df.repartition(1).write.mode("errorifexists").options(**settings).csv(tmp)
         parts = list_data_files(spark, tmp)
         if len(parts) != 1:
             raise SinkError(f"expected one part file in {tmp}, found {len(parts)}")

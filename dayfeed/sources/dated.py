@@ -30,11 +30,23 @@ def day_files(spark: SparkSession, spec: FeedSpec, landing_root: str, action_dat
     return list_data_files(spark, spec.input_dir(landing_root, action_date))
 
 
-def read_files(spark: SparkSession, spec: FeedSpec, files: list[str], with_file: bool = False) -> DataFrame:
-    """Raw rows of the given files of a feed: all-text columns, or byte records."""
+def read_files(spark: SparkSession, spec: FeedSpec, files: list[str], with_file: bool = False, check_header: bool = True) -> DataFrame:
+    """Raw rows of the given files of a feed: all-text columns, or byte records.
+
+    Without ``check_header`` files of different headers are merged by position,
+    which suits counting rows.
+    """
     if spec.is_fixed:
         return read_fixed_records(spark, files, spec.charset, with_file=with_file)
-    return read_delimited(spark, files, spec.delimiter, header=spec.has_header, with_file=with_file)
+    return read_delimited(
+        spark,
+        files,
+        spec.delimiter,
+        header=spec.has_header,
+        charset=spec.charset,
+        check_header=check_header and spec.has_header,
+        with_file=with_file,
+    )
 
 
 def read_dated_batch(

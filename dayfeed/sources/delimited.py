@@ -4,7 +4,8 @@ Reading is Spark's CSV reader with the feed conventions:
 
 * ``"`` quotes and ``""`` escapes; spaces after a closing quote are dropped,
   all other spaces kept (no whitespace trimming on read);
-* empty fields, quoted or not, are NULL; blank lines are skipped;
+* empty fields, quoted or not, are NULL; blank lines are skipped, but a line
+  of tabs in a tab-separated file is a record of empty fields;
 * short rows are padded with NULL and long rows cut to the header's width;
 * a UTF-8 byte-order mark before the header is ignored;
 * ``.gz`` files are decompressed, chosen by file name.
@@ -29,12 +30,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dayfeed.session import local_path
+from dayfeed.functions.charset import check_line_safe
+from dayfeed.functions.cleanse import q
+from dayfeed.session import legacy_charsets, local_path
 from dayfeed.specs import FORMAT_DELIMITERS
 
 BOM = "\ufeff"
 QUOTE = '"'
 
+#: The charset in which every byte is one character.
+BYTES = "iso-8859-1"
+
+#: Characters that alone make a line blank to Spark's CSV reader.
+BLANKS = "".join(map(chr, range(0x21)))
 
 
 def csv_options(delimiter: str = ",", header: bool = True, multi_line: bool = False) -> dict[str, str]:
@@ -64,29 +72,69 @@ def read_delimited(
     schema: StructType | str | None = None,
     header: bool = True,
     multi_line: bool = False,
-    check_header: bool = False,
+    charset: str = "utf-8",
+    check_header: bool = True,
     with_file: bool = False,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read delimited files as one table.
 
     Without ``schema`` every column is text, named by the first file's header.
-    With ``schema`` (a ``StructType`` or DDL) columns are typed by it; with
-    ``check_header`` every file's header must then carry the schema's names in
-    order, and a file that does not fails the read instead of being merged by
+    With ``schema`` (a ``StructType`` or DDL) columns are typed by it.  Every
+    file's header must carry the table's names in order; a file that does not
+    fails the read, unless ``check_header`` is off, which merges files by
     position.  Several paths are one table, duplicates kept.  ``with_file``
     adds ``_file``, the URI of the file each row came from.
+
+    Spark's CSV reader knows few charsets.  Files in another ``charset`` are
+    read as ISO-8859-1, which keeps every byte, and their text is decoded after
+    the split into columns; no delimiter or quote is part of a double-byte
+    character.
     """
     opts = csv_options(delimiter, header, multi_line)
+    as_bytes = charset.lower() not in ("utf-8", "utf8")
+    if as_bytes:
+        check_line_safe(spark, charset)
+        opts["encoding"] = BYTES
     opts["enforceSchema"] = "false" if check_header else "true"
     opts.update(options or {})
     reader = spark.read.options(**opts)
     if schema is not None:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if as_bytes:
+            fields = [StructField(f.name.encode(charset).decode(BYTES), f.dataType, f.nullable) for f in schema.fields]
+            schema = StructType(fields)
         reader = reader.schema(schema)
-    df = reader.csv(paths if isinstance(paths, list) else [paths])
-    if with_file:
-        df = df.withColumn("_file", F.col("_metadata.file_path"))
-    return df
+    paths = paths if isinstance(paths, list) else [paths]
+    df = reader.csv(paths)
+    source = [F.col("_metadata.file_path").alias("_file")] if with_file else []
+    rows = df.select("*", *source)
+    if not opts["sep"].strip() and opts["multiLine"] != "true":
+        rows = rows.unionAll(_rows_of_empty_fields(spark, paths, df.schema, opts).select("fields.*", *source))
+    return _decoded(spark, rows, df.schema, charset) if as_bytes else rows
+
+
+def _decoded(spark: SparkSession, rows: DataFrame, schema: StructType, charset: str) -> DataFrame:
+    """``rows`` with the names and text of the columns of ``schema`` decoded from single bytes."""
+    columns = []
+    for f in schema.fields:
+        text = isinstance(f.dataType, StringType)
+        value = F.decode(F.encode(q(f.name), BYTES), charset) if text else q(f.name)
+        columns.append(value.alias(f.name.encode(BYTES).decode(charset, errors="replace")))
+    with legacy_charsets(spark, lenient=True):
+        return rows.select(*columns, *[c for c in rows.columns if c not in schema.names])
+
+
+def _rows_of_empty_fields(spark: SparkSession, paths: list[str], schema: StructType, opts: dict[str, str]) -> DataFrame:
+    """Records that consist of delimiters and spaces only, as ``fields``.
+
+    The CSV reader takes such lines of a tab-separated file for blank ones and
+    skips them.  They are few, but finding them reads the files a second time.
+    """
+    blank_but_delimited = F.col("value").rlike(r"^[\x00-\x20]+$") & F.col("value").contains(opts["sep"])
+    lines = spark.read.text(paths).where(blank_but_delimited)
+    parsed = {name: value for name, value in opts.items() if name not in ("header", "enforceSchema", "encoding")}
+    return lines.withColumn("fields", F.from_csv("value", schema.toDDL(), parsed))
 
 
 def split_header(line: str, delimiter: str) -> list[str]:
@@ -144,8 +192,8 @@ def _open_raw(path: str):
     return fs.open_input_stream(inner)
 
 
-def first_line(path: str) -> str | None:
-    """The first non-empty line of a file, without terminator; None if it has none.
+def first_line(path: str, charset: str = "utf-8") -> str | None:
+    """The first non-blank line of a file, without terminator; None if it has none.
 
     Only the bytes up to the end of that line are read (decompressed on the
     fly for ``.gz``), never the rest of the file.
@@ -157,14 +205,19 @@ def first_line(path: str) -> str | None:
             line = reader.readline()
             if not line:
                 return None
-            text = line.decode("utf-8", errors="replace").rstrip("\n").rstrip("\r")
+            text = line.decode(charset, errors="replace").rstrip("\n").rstrip("\r")
             if text.startswith(BOM):
                 text = text[1:]
-            if text != "":
+            if text.strip(BLANKS):
                 return text
 
 
-def file_headers(spark: SparkSession, files: list[str], delimiter_by_file: dict[str, str] | str) -> dict[str, tuple[str, ...] | None]:
+def file_headers(
+    spark: SparkSession,
+    files: list[str],
+    delimiter_by_file: dict[str, str] | str,
+    charset_by_file: dict[str, str] | str = "utf-8",
+) -> dict[str, tuple[str, ...] | None]:
     """Header names of every file, read by one parallel Spark job.
 
     Each task opens its files and reads only their first non-empty line, so
@@ -175,15 +228,17 @@ def file_headers(spark: SparkSession, files: list[str], delimiter_by_file: dict[
         return {}
     if isinstance(delimiter_by_file, str):
         delimiter_by_file = {f: delimiter_by_file for f in files}
-    rows = [(f, delimiter_by_file[f]) for f in files]
+    if isinstance(charset_by_file, str):
+        charset_by_file = {f: charset_by_file for f in files}
+    rows = [(f, delimiter_by_file[f], charset_by_file[f]) for f in files]
     slices = max(1, min(len(rows), spark.sparkContext.defaultParallelism * 2))
-    paths = spark.createDataFrame(rows, "path string, delimiter string").repartition(slices)
+    paths = spark.createDataFrame(rows, "path string, delimiter string, charset string").repartition(slices)
 
     def read_headers(batches):
         for pdf in batches:
             out = []
-            for p, d in zip(pdf["path"], pdf["delimiter"]):
-                line = first_line(p)
+            for p, d, charset in zip(pdf["path"], pdf["delimiter"], pdf["charset"]):
+                line = first_line(p, charset)
                 out.append(None if line is None else split_header(line, d))
             yield pd.DataFrame({"path": pdf["path"], "header": out})
 

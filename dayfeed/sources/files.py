@@ -69,20 +69,26 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     Only the folder itself is listed, never a prefix of it, so a look-alike
     folder such as ``202401151`` is never mistaken for ``20240115``.
     """
+    return list(data_file_sizes(spark, folder))
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Data files directly inside ``folder`` in order of name, with their sizes in bytes."""
     local = _local(spark, folder)
     if local is not None:
         if not os.path.isdir(local):
-            return []
-        return sorted(_uri(e.path) for e in os.scandir(local) if e.is_file() and _is_data_name(e.name))
+            return {}
+        found = {_uri(e.path): e.stat().st_size for e in os.scandir(local) if e.is_file() and _is_data_name(e.name)}
+        return dict(sorted(found.items()))
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isFile() and _is_data_name(name):
-            out.append(status.getPath().toString())
-    return sorted(out)
+        return {}
+    found = {
+        s.getPath().toString(): int(s.getLen())
+        for s in fs.listStatus(jpath)
+        if s.isFile() and _is_data_name(s.getPath().getName())
+    }
+    return dict(sorted(found.items()))
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
@@ -107,9 +113,21 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when a write into ``folder`` finished (its ``_SUCCESS`` exists)."""
-    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+def completed_from(spark: SparkSession, folder: str) -> str | None:
+    """What :func:`mark_complete` noted in ``folder``; None where no write finished."""
+    marker = folder.rstrip("/") + "/_SUCCESS"
+    if not exists(spark, marker):
+        return None
+    local = _local(spark, marker)
+    if local is not None:
+        with open(local, encoding="utf-8") as file:
+            return file.read()
+    fs, jpath = _fs(spark, marker)
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -167,15 +185,14 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, dfs, dst, False, True, conf)
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Write an empty ``_SUCCESS`` marker into ``folder``, as Spark's committer does."""
-    marker = folder.rstrip("/") + "/_SUCCESS"
-    local = _local(spark, marker)
-    if local is not None:
-        open(local, "wb").close()
-        return
-    fs, jpath = _fs(spark, marker)
-    fs.create(jpath, True).close()
+def mark_complete(spark: SparkSession, folder: str, made_from: str = "") -> None:
+    """Write the ``_SUCCESS`` marker of a finished ``folder``, noting what it was made from."""
+    fs, jpath = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(made_from.encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -29,7 +29,7 @@ def read_fixed_records(
     Bytes are never decoded or altered.  ``with_file`` adds ``_file``, the URI
     of the file each record came from.
     """
-    check_line_safe(charset)
+    check_line_safe(spark, charset)
     df = spark.read.text(paths if isinstance(paths, list) else [paths], lineSep="\n")
     cols = [record_bytes().alias("value")]
     if with_file:

@@ -285,3 +285,4 @@ class Sink:
     compression: str | None = None
     max_records_per_file: int | None = None
     file_name: str | None = None
+    options: dict[str, str] = field(default_factory=dict)

@@ -121,3 +121,17 @@ def test_raw_record_on_request(spark, tmp):
     assert sorted(bytes(r.record) for r in got.collect()) == sorted(r.encode("shift_jis") for r in RECORDS)
     plain = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/plain", "20240101")
     assert "record" not in spark.read.parquet(plain.path).columns
+
+
+@pytest.mark.parametrize("charset, text", [("windows-1252", "Café 5 €"), ("gbk", "蓝茶杯誠"), ("big5", "成功茶杯"), ("euc-kr", "파란 찻잔")])
+def test_records_of_other_legacy_charsets(spark, tmp, charset, text):
+    write_file(f"{tmp}/a.dat", text.encode(charset) + b"\n")
+    with legacy_charsets(spark, lenient=True):
+        rows = read_fixed_records(spark, f"{tmp}/a.dat", charset).select(F.decode("value", charset).alias("text"))
+    assert rows.collect()[0].text == text
+
+
+def test_charsets_without_single_byte_line_ends_are_refused(spark, tmp):
+    write_file(f"{tmp}/a.dat", b"x\n")
+    with pytest.raises(ValueError):
+        read_fixed_records(spark, f"{tmp}/a.dat", "utf-16")

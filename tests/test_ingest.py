@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from conftest import write_file
-from dayfeed.plans.batch import backfill, daily_run, run_feed_days
+from dayfeed.operators.runs import pending_feed_runs
+from dayfeed.plans.batch import backfill, daily_run, record_runs, run_feed_days
 from dayfeed.plans.feeds import ingest_feed, written_rows
 from dayfeed.plans.ingest import ingest_feed_day, plan_day, typed_day
 from dayfeed.sources.dated import MissingInputError, read_dated_batch, read_optional
@@ -223,3 +224,62 @@ def test_declared_schema_keeps_rows_with_unparsable_numbers(spark, tmp):
     write_file(f"{tmp}/s/a.tsv", b"a\tn\nx\t12\ny\t12.5\nz\tabc\nv\t+7\nu\t99999999999\nt\t\n")
     got = read_delimited(spark, f"{tmp}/s", "\t", schema="a string, n int", check_header=True).collect()
     assert [tuple(r) for r in got] == [("x", 12), ("y", None), ("z", None), ("v", 7), ("u", None), ("t", None)]
+
+
+def test_line_of_tabs_is_a_record(spark, tmp):
+    write_file(f"{tmp}/s/a.tsv", b"a\tb\n1\t2\n\t\n\n \t x\n \t \n")
+    got = [tuple(r) for r in read_delimited(spark, f"{tmp}/s", "\t", with_file=True).drop("_file").collect()]
+    assert sorted(got, key=str) == sorted([("1", "2"), (None, None), (" ", " x"), (" ", " ")], key=str)
+
+
+def test_files_with_reordered_columns_are_refused(spark, tmp):
+    write_file(f"{tmp}/s/a.csv", b"x,y\n1,a\n")
+    write_file(f"{tmp}/s/b.csv", b"y,x\nb,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_delimited(spark, f"{tmp}/s").collect()
+
+
+def test_shift_jis_feed_with_japanese_header(spark, tmp):
+    spec = replace(
+        user_spec(),
+        columns=("商品", "価格"),
+        decimal_columns=("価格",),
+        date_columns=(),
+        empty_schema="`商品` string, `価格` decimal(15,2)",
+        charset="shift-jis",
+    )
+    write_file(f"{tmp}/in/inbound/user/20230516/a.csv", "価格,商品\n12.5,表ソ茶\n".encode("shift-jis"))
+    outcomes = ingest_feed(spark, spec, f"{tmp}/in", f"{tmp}/out", dates=["20230516"])
+    assert [tuple(r) for r in written_rows(spark, spec, outcomes).collect()] == [("表ソ茶", Decimal("12.50"), "20230516")]
+
+
+def test_resume_reads_files_that_arrived_after_a_day_was_finished(spark, tmp):
+    spec = user_spec(required=False)
+    day = [("user", "20230516")]
+
+    def resumed():
+        [outcome] = run_feed_days(spark, [spec], f"{tmp}/in", f"{tmp}/out", day, resume=True)
+        return outcome.status, outcome.rows
+
+    assert resumed() == ("empty", 0)
+    first = write_file(f"{tmp}/in/inbound/user/20230516/a.csv", b"id,name\n1,a\n")
+    assert resumed() == ("written", 1)
+    marker = f"{tmp}/out/curated/user/20230516/_SUCCESS"
+    finished = os.stat(marker).st_mtime_ns
+    assert resumed() == ("written", 1) and os.stat(marker).st_mtime_ns == finished
+    write_file(first, b"id,name\n1,a\n2,b\n")
+    assert resumed() == ("written", 2)
+
+
+def test_recorded_reruns_are_no_longer_pending(spark, tmp):
+    spec = replace(user_spec(), feed_id=7)
+    write_file(f"{tmp}/in/inbound/user/20230516/a.csv", b"id,name\n1,a\n")
+    arrived = dt.datetime(2023, 5, 17, tzinfo=dt.timezone.utc)
+    deliveries = spark.createDataFrame(
+        [(7, "20230516", arrived), (7, "20230517", arrived)], "feed_id bigint, action_date string, delivered_at timestamp"
+    )
+    pairs = [("user", "20230516"), ("user", "20230517")]
+    outcomes = run_feed_days(spark, [spec], f"{tmp}/in", f"{tmp}/out", pairs)
+    record_runs(spark, outcomes, [spec], dt.datetime.now(dt.timezone.utc), f"{tmp}/runs")
+    pending = pending_feed_runs(deliveries, spark.read.parquet(f"{tmp}/runs"))
+    assert [r.action_date for r in pending.collect()] == ["20230517"]

@@ -94,3 +94,10 @@ def test_source_folder_with_a_special_name_is_never_overwritten(spark, tmp, name
         with pytest.raises(SinkError):
             sink(spark.read.parquet(path), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_csv_dir_with_other_delimiter_and_charset(spark, tmp):
+    df = spark.createDataFrame([("茶é", 1)], "name string, n int").coalesce(1)
+    write_csv_dir(df, f"{tmp}/c", options={"sep": "\t", "encoding": "shift-jis"})
+    text = b"".join(open(f"{tmp}/c/{f}", "rb").read() for f in parts(f"{tmp}/c"))
+    assert text.decode("shift-jis") == '"name"\t"n"\n"茶?"\t"1"\n'
