@@ -137,16 +137,10 @@ def parse_failures(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
             return None
         files = [f for p in group for f in p.files]
         pairs = with_action_date(text_and_typed(spec, raw_rows(spark, spec, files, header)))
-        flags = [
-            F.struct(F.lit(c).alias("column_name"), (q(c + "__text").isNotNull() & (q(c + "__text") != "") & q(c).isNull()).alias("failed"))
-            for c in typed
-        ]
-        stacked = pairs.select("action_date", F.explode(F.array(*flags)).alias("x")).where("x.failed")
-        return (
-            stacked.groupBy("action_date", F.col("x.column_name").alias("column_name"))
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(code).alias("feed_code"), "action_date", "column_name", "failures")
-        )
+        failed = [F.count_if((q(c + "__text") != "") & q(c).isNull()).alias("failures") for c in typed]
+        named = [F.struct(F.lit(c).alias("column_name"), n.alias("failures")) for c, n in zip(typed, failed, strict=True)]
+        counted = pairs.groupBy("action_date").agg(F.array(*named).alias("counts"))
+        return counted.select(F.lit(code).alias("feed_code"), "action_date", F.inline("counts")).where("failures > 0")
 
     parts = _build_all(failures_of, _by_header(plans).items())
     if not parts:

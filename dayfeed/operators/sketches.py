@@ -42,12 +42,8 @@ def approx_quantiles(
         cols = columns[name]
         if not cols:
             continue
-        part = df.select(
-            F.lit(name).alias("feed_code"),
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("decimal(15,2)").alias("v")) for c in cols])).alias("x"),
-        ).select("feed_code", "x.column_name", "x.v")
+        found = [F.percentile_approx(q(c).cast("decimal(15,2)"), list(probabilities), accuracy) for c in cols]
+        named = [F.struct(F.lit(c).alias("column_name"), x.alias("q")) for c, x in zip(cols, found, strict=True)]
+        part = df.agg(F.array(*named).alias("columns")).select(F.lit(name).alias("feed_code"), F.inline("columns"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    agg = stacked.where(F.col("v").isNotNull()).groupBy("feed_code", "column_name").agg(
-        F.percentile_approx("v", list(probabilities), accuracy).alias("q")
-    )
-    return agg.select("feed_code", "column_name", *[F.col("q")[i].cast("decimal(15,2)").alias(n) for i, n in enumerate(names)])
+    return stacked.where("q is not null").select("feed_code", "column_name", *[F.col("q")[i].cast("decimal(15,2)").alias(n) for i, n in enumerate(names)])

@@ -37,8 +37,8 @@ def first_snapshot_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> Da
 
 
 def snapshot_counts_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two results from one cached read: all rows, and distinct record ids."""
-    with cached(scan_snapshot(spark, tables_dir)) as snap:
+    """Two results from one cached read of the ids: all rows, and distinct record ids."""
+    with cached(scan_snapshot(spark, tables_dir).select("record_id")) as snap:
         total = snap.count()
         distinct = snap.select(F.count_distinct("record_id")).first()[0]
     return spark.createDataFrame([(int(total), int(distinct))], "total_rows bigint, distinct_record_ids bigint")

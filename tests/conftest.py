@@ -32,12 +32,3 @@ def spark():
 @pytest.fixture
 def tmp(tmp_path):
     return str(tmp_path)
-
-
-def write_file(path: str, data: bytes, compressed: bool = False) -> str:
-    import gzip
-
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as f:
-        f.write(gzip.compress(data) if compressed else data)
-    return path

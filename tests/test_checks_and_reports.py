@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import write_file
+from input_files import write_file
 from dayfeed.operators import quality, runs, sketches
 from dayfeed.operators.inputs import feed_day_emptiness, input_presence
 from dayfeed.plans.batch import plan_days

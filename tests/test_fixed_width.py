@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import write_file
+from input_files import write_file
 from dayfeed.functions.charset import encode_fixed_width, split_fixed_width, transcode
 from dayfeed.plans.ingest import ingest_feed_day
 from dayfeed.session import legacy_charsets

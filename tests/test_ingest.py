@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import write_file
+from input_files import write_file
 from dayfeed.operators.runs import pending_feed_runs
 from dayfeed.plans.batch import backfill, daily_run, record_runs, run_feed_days
 from dayfeed.plans.feeds import ingest_feed, written_rows

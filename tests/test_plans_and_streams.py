@@ -2,7 +2,7 @@ import os
 import time
 
 
-from conftest import write_file
+from input_files import write_file
 from dayfeed.operators import runs
 from dayfeed.operators.quality import duplicate_keys
 from dayfeed.operators.sketches import approx_distinct
