@@ -86,7 +86,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     events = _breaks(distinct).select("key", none.cast("string").alias("host"), none.cast("string").alias("path"), "open")
     events = events.union(keys.select("key", "host", "path", none.cast("struct<rule:string>").alias("open")))
     # Spark deals the keys out in sorted ranges; each range starts with the rule that the ranges before left open.
-    swept = saved(events.repartitionByRange("key", F.col("host").isNotNull()).withColumn("range", F.spark_partition_id()), "sweep")
+    # Host and path let a key that very many urls share spread over several ranges.
+    ranges = events.repartitionByRange("key", F.col("host").isNotNull(), "host", "path")
+    swept = saved(ranges.withColumn("range", F.spark_partition_id()), "sweep")
     left_open = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         swept.groupBy("range")
