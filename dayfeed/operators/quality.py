@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfeed.functions.charset import field_slices, is_malformed
-from dayfeed.functions.cleanse import q
+from dayfeed.functions.cleanse import cleansed_text, parse_date, parse_decimal, q
 from dayfeed.operators.runs import valid_business_date
 from dayfeed.plans.ingest import DayPlan, raw_rows, text_and_typed, with_action_date
 from dayfeed.session import legacy_charsets
@@ -151,6 +151,36 @@ def parse_failures(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
     return out
 
 
+#: Date patterns that a new feed's columns are tried under, by result column.
+DATE_PATTERNS = {"dash_dates": "yyyy-MM-dd", "slash_dates": "yyyy/MM/dd", "compact_dates": "yyyyMMdd"}
+
+
+def value_types(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
+    """Per feed and column: how many values are filled, and how many of them parse as decimals or dates.
+
+    Helps to choose the typed columns of a new feed, so configured types play no
+    part.  A value may count in several columns.  Every header's files are read by one scan
+    and reduced to one row before anything is reshaped.
+    """
+    def profile_of(item):
+        (code, header), group = item
+        spec = group[0].spec
+        raw = raw_rows(spark, spec, [f for p in group for f in p.files], header)
+        texts = raw.select(*[cleansed_text(q(c)).alias(c) for c in spec.columns])
+        counts = []
+        for c in spec.columns:
+            parsed = {"filled": F.nullif(q(c), F.lit("")), "decimals": parse_decimal(q(c))}
+            parsed |= {name: parse_date(q(c), pattern) for name, pattern in DATE_PATTERNS.items()}
+            counts.append(F.struct(F.lit(c).alias("column_name"), *[F.count(value).alias(name) for name, value in parsed.items()]))
+        return texts.agg(F.array(*counts).alias("counts")).select(F.lit(code).alias("feed_code"), F.inline("counts"))
+
+    names = ["filled", "decimals", *DATE_PATTERNS]
+    out = spark.createDataFrame([], "feed_code string, column_name string, " + ", ".join(f"{n} bigint" for n in names))
+    for part in _build_all(profile_of, _by_header(plans).items()):
+        out = out.unionByName(part)
+    return out.groupBy("feed_code", "column_name").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: DataFrame) -> DataFrame:
     """Per file of accepted delimited feed-days: data lines against rows ingested from it.
 

@@ -7,4 +7,6 @@
 ``pipeline``  configured jobs: sources, a transform or SQL, sinks
 ``reports``   reports over a folder of control tables
 ``snapshot``  jobs over a curated snapshot table
+``history``   versions of each member's record over time
+``catalog``   curated feeds as catalog tables
 """

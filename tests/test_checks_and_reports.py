@@ -131,3 +131,17 @@ def test_latest_run_breaks_ties_by_run_id_and_normalises_status(spark):
     )
     got = {r.action_date: (r.run_id, r.status, r.ended_at) for r in runs.latest_runs(log).collect()}
     assert got == {"20240101": (2, "SUCCEEDED", t), "20240102": (3, "RUNNING", None)}
+
+
+def test_value_types_ignore_the_configured_ones(spark, tmp):
+    landing(tmp)
+    plans = plan_days(spark, [spec()], tmp, [("user", d) for d in ("20240101", "20240102", "20240103")])
+    found = {r.column_name: tuple(r)[2:] for r in quality.value_types(spark, plans).collect()}
+    assert found == {
+        "id": (4, 4, 0, 0, 0),
+        "name": (4, 0, 0, 0, 0),
+        "age": (3, 2, 0, 0, 0),
+        "birthday": (3, 0, 2, 0, 0),
+        "address_code": (4, 0, 0, 0, 0),
+    }
+    assert quality.value_types(spark, []).collect() == []

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from dayfeed.plans import reports, snapshot
+from dayfeed.plans import history, reports, snapshot
 
 PAIRS = [
     (reports.feed_delivery_calendar, reports.FEED_DELIVERY_CALENDAR_SQL),
@@ -22,6 +22,7 @@ PAIRS = [
     (snapshot.trimmed_snapshot, snapshot.TRIMMED_SNAPSHOT_SQL),
     (snapshot.first_snapshot_rows, snapshot.FIRST_SNAPSHOT_ROWS_SQL),
     (snapshot.snapshot_counts_cached, snapshot.SNAPSHOT_COUNTS_SQL),
+    (history.build_member_history, history.MEMBER_HISTORY_SQL),
     (snapshot.write_snapshot_parquet, snapshot.SCAN_SNAPSHOT_SQL),
 ]
 
