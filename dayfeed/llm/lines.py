@@ -28,27 +28,31 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     return trimmed.withColumns({"leaf": _leaf(F.col("line"), depth), "line_key": F.xxhash64("line")})
 
 
-def recurring_templates(lines: DataFrame, documents: int, constant: float) -> DataFrame:
-    """The distinct lines (``leaf``, ``line_key``) whose ``template`` is in enough documents, and the ``first`` of these."""
-    texts = lines.groupBy("leaf", "line_key", "line", "text_key").agg(F.min("doc_id").alias("first"))
-    distinct = saved(texts.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("texts"), F.min("first").alias("first")), "lines")
-    words = distinct.select("leaf", "line_key", "texts", "first", F.posexplode(F.split("line", " +")).alias("place", "word"))
+def recurring_lines(candidates: DataFrame, documents: int, constant: float) -> DataFrame:
+    """The lines (``template``, ``text_key``, ``doc_id``, ``at``) whose template is in enough different texts, and the ``first`` document of it."""
+    texts = candidates.select("leaf", "line_key", "line", "text_key").distinct()
+    distinct = saved(texts.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("texts")), "lines")
+    words = distinct.select("leaf", "line_key", "texts", F.posexplode(F.split("line", " +")).alias("place", "word"))
     constants = words.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
     fields = F.array_sort(F.collect_list(F.struct("place", F.when(F.col("all").isNotNull(), F.col("word")).otherwise(FIELD).alias("word"))))
     templates = (
         words.join(constants, ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "line_key", "texts", "first")
+        .groupBy("leaf", "line_key", "texts")
         .agg(fields.alias("fields"), F.count("all").alias("constants"))
         .where(F.col("constants") >= F.size("fields") * F.lit(constant))
-        .select("leaf", "line_key", "texts", "first", F.array_join("fields.word", " ").alias("template"))
+        .select("leaf", "line_key", "texts", F.xxhash64("leaf", F.array_join("fields.word", " ")).alias("template"))
     )
     templates = saved(templates, "templates")
-    common = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("all"), F.min("first").alias("first"))
-    common = common.where(F.col("all") >= documents)
-    return templates.drop("first").join(common, ["leaf", "template"]).select("leaf", "line_key", "template", "first")
+    # One text may hold several lines of a template, so these sums only leave out what is too rare.
+    common = templates.groupBy("template").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
+    common = saved(templates.join(common, "template").select("leaf", "line_key", "template"), "common-lines")
+    found = saved(candidates.join(common, ["leaf", "line_key"]).select("template", "text_key", "doc_id", "at"), "common-places")
+    in_texts = found.groupBy("template", "text_key").agg(F.min("doc_id").alias("first"))
+    recurring = in_texts.groupBy("template").agg(F.count("*").alias("all"), F.min("first").alias("first")).where(F.col("all") >= documents)
+    return found.join(recurring.drop("all"), "template")
 
 
-def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 5, constant: float = 0.8) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, documents: int = 2, depth: int = 5, constant: float = 0.8) -> DataFrame:
     """Remove lines whose template is in at least ``documents`` different texts, but for the first document with it.
 
     Returns ``doc_id``, ``text`` without those lines, ``n_lines`` and ``n_dropped``.
@@ -62,9 +66,8 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, depth: int = 5, co
     shared = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= documents)
     # Shared leaves and lines to drop grow with the documents, so both meet the texts in merge joins at every size.
     candidates = saved(lines.join(saved(shared.select("leaf"), "leaves").hint("merge"), "leaf"), "line-candidates")
-    found = saved(recurring_templates(candidates, documents, constant), "recurring-lines")
     dropped = (
-        candidates.join(found, ["leaf", "line_key"])
+        recurring_lines(candidates, documents, constant)
         .where(~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_set("at").alias("dropped"))

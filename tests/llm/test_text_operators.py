@@ -196,6 +196,15 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
         assert found[i].text == texts[i] and found[i].n_dropped == 0
 
 
+def test_a_line_of_two_different_texts_recurs(spark):
+    shared = prose(1, 12)
+    rows = [(1, f"{prose(2)}\n{shared}", "s"), (2, f"{shared}\n{prose(3)}", "s"), (3, f"{shared}\n{prose(3)}", "s")]
+    # Rows of one text, which is there twice, are no recurring lines.
+    rows += [(i, "\n".join(f"Row {n} of the long table has the value {n} in it" for n in range(4)), "s") for i in (4, 5)]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {i: (prose(3), 1) if i in (2, 3) else (text, 0) for i, text, _ in rows}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "Released UNDER the MIT-License. mit license; under the mit license", "s"),
