@@ -2,8 +2,11 @@
 
 The tree parses a line by its number of words, then by its leading words; words
 with a digit count as variable there.  Lines that reach one leaf may share a
-template.  Within a leaf a word is constant if it stands at its place in enough
-documents, and a variable field otherwise.  What is left of a line is its template.
+template.  Each word of a line is as common as the texts of the leaf that have it
+at its place.  The most common words of a line, a set share of it, are constant, and
+so are words as common as these; rarer ones are variable fields.  This compares the
+words of one line, so it holds for leaves of any size.  What is left of a line is
+its template.
 """
 
 from __future__ import annotations
@@ -34,13 +37,16 @@ def recurring_lines(candidates: DataFrame, documents: int, constant: float) -> D
     distinct = saved(texts.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("texts")), "lines")
     words = distinct.select("leaf", "line_key", "texts", F.posexplode(F.split("line", " +")).alias("place", "word"))
     constants = words.groupBy("leaf", "place", "word").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents)
-    fields = F.array_sort(F.collect_list(F.struct("place", F.when(F.col("all").isNotNull(), F.col("word")).otherwise(FIELD).alias("word"))))
+    # The count that the least common constant word of a line has.
+    least = F.get(F.sort_array("fields.all", asc=False), F.ceil(F.size("fields") * F.lit(constant)).cast("int") - 1)
+    template = F.transform("fields", lambda x: F.when(x["all"] >= F.col("least"), x["word"]).otherwise(FIELD))
     templates = (
         words.join(constants, ["leaf", "place", "word"], "left")
         .groupBy("leaf", "line_key", "texts")
-        .agg(fields.alias("fields"), F.count("all").alias("constants"))
-        .where(F.col("constants") >= F.size("fields") * F.lit(constant))
-        .select("leaf", "line_key", "texts", F.xxhash64("leaf", F.array_join("fields.word", " ")).alias("template"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "word", "all"))).alias("fields"))
+        .withColumn("least", least)
+        .where("least is not null")
+        .select("leaf", "line_key", "texts", F.xxhash64("leaf", F.array_join(template, " ")).alias("template"))
     )
     templates = saved(templates, "templates")
     # One text may hold several lines of a template, so these sums only leave out what is too rare.

@@ -205,6 +205,13 @@ def test_a_line_of_two_different_texts_recurs(spark):
     assert found == {i: (prose(3), 1) if i in (2, 3) else (text, 0) for i, text, _ in rows}
 
 
+def test_common_values_stay_variable_in_large_leaves(spark):
+    line = "Page {} of {} of the annual report of the company"
+    rows = [(i, f"{prose(i, 12)}\n{line.format(i % 20, 300 + i // 20)}", "s") for i in range(400)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {i: prose(i, 12) if i else text for i, text, _ in rows}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "Released UNDER the MIT-License. mit license; under the mit license", "s"),
