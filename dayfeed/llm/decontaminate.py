@@ -29,7 +29,9 @@ _BREAK = re.compile(rb"(?<=[\w,])\s")
 _FILTER_BITS = 22
 _RUN = 1 << 20
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
-_SCHEMA = "id long, position long, window long, slots array<long>"
+#: The kind of a word that opens a sentence with a capital: a name or a plain word.
+_OPENING = 4
+_SCHEMA = "id long, position long, window long, opening boolean, slots array<long>"
 
 
 def _value(word: bytes) -> int:
@@ -38,26 +40,28 @@ def _value(word: bytes) -> int:
 
 
 class _Templates(dict):
-    """Hash of each token's template; odd for placeholders, even for plain words."""
+    """The hash of each token's word with its kind in the lowest three bits: odd for placeholders, 0 for plain words."""
 
     def __missing__(self, token: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
         word = token.lstrip(b".!?:\n\r\t ")
         if word[:1].isdigit():
-            code = 1 if word[-1:].isdigit() else 3
-        elif len(word) == len(token) and word[:1].isupper() and word[1:2].islower():
-            code = 5
+            kind = 1 if word[-1:].isdigit() else 3
+        elif word[:1].isupper() and word[1:2].islower():
+            kind = 5 if len(word) == len(token) else _OPENING
         else:
-            code = _value(word) & ~1
-        self[token] = code
+            kind = 0
+        self[token] = code = _value(word) & ~7 | kind
         return code
 
 
-def windows(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None) -> Iterator[tuple[int, int, list[int]]]:
-    """Position, hash and slot values of a text's template windows, all or those that ``wanted`` may hold.
+def windows(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None) -> Iterator[tuple[int, int, bool, list[int]]]:
+    """Position, hash, ``opening`` and slot values of a text's template windows, all or those that ``wanted`` may hold.
 
     The slot value of a placeholder is the hash of what it stands for; plain words have 0.
+    A window with words that open a sentence comes twice: with these as plain
+    words, and, marked ``opening``, as names.
     """
     text, start, at, tail = b"\n" + text, 0, 0, []
     while start < len(text):
@@ -69,24 +73,34 @@ def windows(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None)
         if len(tokens) < WINDOW:
             continue
         codes = np.array([templates[x] for x in tokens], np.uint64)
-        count = len(codes) - WINDOW + 1
-        mixed = np.zeros(count, np.uint64)
-        for i, power in enumerate(_POWERS):
-            mixed += (codes[i : i + count] + np.uint64(i)) * power
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        found = np.arange(count) if wanted is None else np.flatnonzero(wanted[mixed >> np.uint64(64 - _FILTER_BITS)])
-        for i in found.tolist():
-            slots = [
-                _value(x.lstrip(b".!?:\n\r\t ")) >> 1 if c & 1 else 0
-                for x, c in zip(tokens[i : i + WINDOW], codes[i : i + WINDOW].tolist(), strict=True)
-            ]
-            if sum(map(bool, slots)) * 2 <= WINDOW:
-                yield at + i, int(mixed[i].view(np.int64)), slots
+        kinds = codes & np.uint64(7)
+        placeholders, opens = (kinds & np.uint64(1)).astype(bool), kinds == _OPENING
+        for opening in (False, True):
+            slots = placeholders | opens if opening else placeholders
+            hashes = _window_hashes(np.where(slots, kinds | np.uint64(1), codes & ~np.uint64(7)))
+            found = np.ones(len(hashes), bool) if wanted is None else wanted[hashes >> np.uint64(64 - _FILTER_BITS)]
+            for i in np.flatnonzero(found).tolist():
+                here = slice(i, i + WINDOW)
+                if opening and (not opens[here].any() or slots[here].all()) or placeholders[here].sum() * 2 > WINDOW:
+                    continue
+                yield at + i, int(hashes[i].view(np.int64)), opening, np.where(slots[here], codes[here] >> np.uint64(3), np.uint64(0)).tolist()
         at += len(tokens) - len(tail)
 
 
+def _window_hashes(codes: np.ndarray) -> np.ndarray:
+    count = len(codes) - WINDOW + 1
+    mixed = np.zeros(count, np.uint64)
+    for i, power in enumerate(_POWERS):
+        mixed += (codes[i : i + count] + np.uint64(i)) * power
+    return _spread(mixed)
+
+
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``position``, ``window`` and ``slots`` for the rows ``id``, ``text``."""
+    """``id``, ``position``, ``window``, ``opening`` and ``slots`` for the rows ``id``, ``text``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates()
@@ -96,9 +110,10 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
                 for key, text in zip(batch.column(0), batch.column(1), strict=True)
                 for found in windows(text.as_py() or b"", templates, wanted)
             ]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "position", "window", "slots"])
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()))
+            names = ["id", "position", "window", "opening", "slots"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return texts.select(F.col("id").cast("long"), F.col("text").cast("binary")).mapInArrow(convert, _SCHEMA)
 
@@ -121,11 +136,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
     bits = items.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("bit")).distinct()
     wanted[bits.toPandas()["bit"].to_numpy(np.int64)] = True
     found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), wanted)
-    of_items = items.select(F.col("id").alias("item_id"), F.col("position").alias("place"), "window", F.col("slots").alias("values"))
+    of_items = items.select(F.col("id").alias("item_id"), F.col("position").alias("place"), "window", F.col("opening").alias("opens"), F.col("slots").alias("values"))
     pairs = F.filter(F.arrays_zip("values", "slots"), lambda x: x["values"] != 0)
+    # Two readings of each match: words that open a sentence are plain words only, or may be names too.
+    readings = F.when(F.col("opening") | F.col("opens"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
     matches = (
         found.join(of_items, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("place")).alias("first_word"))
+        .withColumn("names", F.explode(readings))
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "names", (F.col("position") - F.col("place")).alias("first_word"))
         .agg(F.count_distinct("place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))

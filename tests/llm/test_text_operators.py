@@ -196,6 +196,17 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
         assert found[i].text == texts[i] and found[i].n_dropped == 0
 
 
+def matched(spark, item, *texts):
+    """Which of the texts hold the item."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in contaminated(table(spark, [(i, x, "s") for i, x in enumerate(texts)]), benchmark).collect())
+
+
+def test_names_that_open_sentences_may_change(spark):
+    item = "Tom has 12 apples. Tom eats 3 apples. Tom buys 7 more. How many apples does Tom have now"
+    assert matched(spark, item, item.replace("Tom", "Anna"), item.lower().replace("tom", "Tom"), prose(1)) == [0, 1]
+
+
 def test_a_line_of_two_different_texts_recurs(spark):
     shared = prose(1, 12)
     rows = [(1, f"{prose(2)}\n{shared}", "s"), (2, f"{shared}\n{prose(3)}", "s"), (3, f"{shared}\n{prose(3)}", "s")]
