@@ -3,7 +3,7 @@
 Numbers, quantities with a unit, and names become typed placeholders, so an item
 and its re-parameterised copy have the same template.  Documents and items are
 joined by hashes of template windows.  A copy changes each value in one way all
-through; a match whose placeholders don't fit each other one to one is refused.
+through; a match in which one value of the item became several is refused.
 """
 
 from __future__ import annotations
@@ -147,10 +147,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
         .agg(F.count_distinct("place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.values"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
+    # Two values of an item may become the same one by chance.
+    one_way = F.size("pairs") == F.size(F.array_distinct("pairs.values"))
     best = F.max(F.struct("share", (-F.col("first_word")).alias("before"), "changed"))
     return (
-        matches.where(one_to_one)
+        matches.where(one_way)
         .join(sizes, "item_id")
         .withColumn("share", F.col("matched") / F.col("windows"))
         .where(F.col("share") >= least_share)

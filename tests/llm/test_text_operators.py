@@ -207,6 +207,11 @@ def test_names_that_open_sentences_may_change(spark):
     assert matched(spark, item, item.replace("Tom", "Anna"), item.lower().replace("tom", "Tom"), prose(1)) == [0, 1]
 
 
+def test_two_values_of_an_item_may_become_equal(spark):
+    item = "a farmer sells 12 apples and 30 pears at the market and then goes home by bus"
+    assert matched(spark, item, item.replace("12", "20").replace("30", "20")) == [0]
+
+
 def test_a_line_of_two_different_texts_recurs(spark):
     shared = prose(1, 12)
     rows = [(1, f"{prose(2)}\n{shared}", "s"), (2, f"{shared}\n{prose(3)}", "s"), (3, f"{shared}\n{prose(3)}", "s")]
