@@ -2,7 +2,8 @@
 
 Numbers, quantities with a unit, and names become typed placeholders, so an item
 and its re-parameterised copy have the same template.  Documents and items are
-joined by hashes of template windows.  A copy changes each value in one way all
+joined by hashes of template windows; items that have none, as they are short or
+mostly numbers, by the hash of all their words.  A copy changes each value in one way all
 through; a match in which one value of the item became several is refused.
 """
 
@@ -28,10 +29,11 @@ _TOKEN = re.compile(rb"(?:[.!?:\n]\s*)?(?:\d+(?:[.,]\d+)*(?:\s?(?:%s)\b)?|[A-Za-
 _BREAK = re.compile(rb"(?<=[\w,])\s")
 _FILTER_BITS = 22
 _RUN = 1 << 20
-_POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = np.array([pow(_BASE, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
 #: The kind of a word that opens a sentence with a capital: a name or a plain word.
 _OPENING = 4
-_SCHEMA = "id long, position long, window long, opening boolean, slots array<long>"
+_SCHEMA = "id long, position long, window long, opening boolean, slots array<long>, length long"
 
 
 def _value(word: bytes) -> int:
@@ -87,6 +89,30 @@ def windows(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None)
         at += len(tokens) - len(tail)
 
 
+def sequences(text: bytes, templates: dict[bytes, int], lengths: list[int], wanted: np.ndarray | None) -> Iterator[tuple[int, int, int]]:
+    """Position, hash and length of a text's word sequences of the given lengths, each at its first place."""
+    text, start, at, tail, seen = b"\n" + text, 0, 0, [], set()
+    while lengths and start < len(text):
+        cut = _BREAK.search(text, start + _RUN)
+        end = cut.start() if cut else len(text)
+        codes = np.array(tail + [templates[x] for x in _TOKEN.findall(text, start, end)], np.uint64)
+        start = end
+        powers, inverse = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes >> np.uint64(3)) * powers)])
+        for length in lengths:
+            if length > len(codes):
+                continue
+            hashes = _spread((sums[length:] - sums[:-length]) * inverse[: len(codes) - length + 1] + np.uint64(length))
+            found = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - _FILTER_BITS)])
+            for i in found.tolist():
+                value = int(hashes[i].view(np.int64))
+                if value not in seen:
+                    seen.add(value)
+                    yield at + i, value, length
+        tail = codes[max(0, len(codes) - max(lengths) + 1) :].tolist()
+        at += len(codes) - len(tail)
+
+
 def _window_hashes(codes: np.ndarray) -> np.ndarray:
     count = len(codes) - WINDOW + 1
     mixed = np.zeros(count, np.uint64)
@@ -99,8 +125,23 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``position``, ``window``, ``opening`` and ``slots`` for the rows ``id``, ``text``."""
+def _of_text(text: bytes, templates: dict[bytes, int], wanted: np.ndarray | None, lengths: list[int]) -> Iterator[tuple]:
+    some = False
+    for found in windows(text, templates, wanted):
+        some = True
+        yield *found, 0
+    if wanted is None and not some:
+        lengths = [n] if (n := len(_TOKEN.findall(b"\n" + text))) else []
+    for position, value, length in sequences(text, templates, lengths, wanted):
+        yield position, value, False, [], length
+
+
+def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, lengths: tuple[int, ...] = ()) -> DataFrame:
+    """``id``, ``position``, ``window``, ``opening``, ``slots`` and ``length`` for the rows ``id``, ``text``.
+
+    Without ``wanted``, a text that has no window gives the sequence of all its
+    words, and its ``length``.  With it, texts also give their sequences of ``lengths``.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates()
@@ -108,11 +149,11 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
             rows = [
                 (key.as_py(), *found)
                 for key, text in zip(batch.column(0), batch.column(1), strict=True)
-                for found in windows(text.as_py() or b"", templates, wanted)
+                for found in _of_text(text.as_py() or b"", templates, wanted, list(lengths))
             ]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()))
-            names = ["id", "position", "window", "opening", "slots"]
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.int64())
+            names = ["id", "position", "window", "opening", "slots", "length"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return texts.select(F.col("id").cast("long"), F.col("text").cast("binary")).mapInArrow(convert, _SCHEMA)
@@ -124,8 +165,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows that the
     document has in place), ``first_word`` (where the item would start) and
     ``changed`` (whether a number, name or quantity differs).  A match needs the
-    share ``least_share``.  Items of fewer than eight words are too short to tell
-    from ordinary prose and match nothing, as do null and empty texts.  Rows that
+    share ``least_share``.  Items of fewer than eight words, or of mostly numbers
+    and names, match only as a whole and word for word.  Texts without words match nothing.  Rows that
     repeat a ``doc_id`` or an ``item_id`` count as one document or item.
 
     Workers drop windows that no item has by a bit table of fixed size, made from
@@ -133,9 +174,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
     """
     items = saved(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")).distinct(), "benchmark-windows")
     wanted = np.zeros(1 << _FILTER_BITS, bool)
-    bits = items.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("bit")).distinct()
-    wanted[bits.toPandas()["bit"].to_numpy(np.int64)] = True
-    found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), wanted)
+    bits = items.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("bit"), "length").distinct().toPandas()
+    wanted[bits["bit"].to_numpy(np.int64)] = True
+    lengths = tuple(sorted(set(bits["length"].tolist()) - {0}))
+    found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), wanted, lengths)
     of_items = items.select(F.col("id").alias("item_id"), F.col("position").alias("place"), "window", F.col("opening").alias("opens"), F.col("slots").alias("values"))
     pairs = F.filter(F.arrays_zip("values", "slots"), lambda x: x["values"] != 0)
     # Two readings of each match: words that open a sentence are plain words only, or may be names too.

@@ -212,6 +212,12 @@ def test_two_values_of_an_item_may_become_equal(spark):
     assert matched(spark, item, item.replace("12", "20").replace("30", "20")) == [0]
 
 
+def test_items_without_windows_match_word_for_word(spark):
+    for item in ("What is the capital of France?", "Sort 5, 3, 9, 1, 7, 2, 8, 4"):
+        changed = item.replace("France", "Spain").replace("9", "6")
+        assert matched(spark, item, f"{prose(1)}. {item} {prose(2)}", f"{prose(1)}. {changed} {prose(2)}", item.upper()) == [0, 2]
+
+
 def test_a_line_of_two_different_texts_recurs(spark):
     shared = prose(1, 12)
     rows = [(1, f"{prose(2)}\n{shared}", "s"), (2, f"{shared}\n{prose(3)}", "s"), (3, f"{shared}\n{prose(3)}", "s")]
