@@ -4,7 +4,7 @@ Each k-gram of a text that also stands in a template votes for a diagonal: its
 place in the text less its place in the template.  Votes that agree are one
 occurrence of the template; neighbouring diagonals belong to one occurrence in
 which words were added or left out.  An occurrence counts if enough of the
-template's k-grams voted for it.
+template's words are in k-grams that voted for it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ PHRASES = [
 NOTICES = [
     ("gpl", "licensed under the gnu general public license"),
     ("gpl", "under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl", "gnu lesser general public license"),
     ("lgpl", "under the terms of the gnu lesser general public license"),
+    ("agpl", "gnu affero general public license"),
     ("agpl", "under the terms of the gnu affero general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -37,6 +39,12 @@ NOTICES = [
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
 ]
+#: Words that make another license of a notice if they are added or left out after these.
+QUALIFIERS = {
+    "gnu": ["lesser", "library", "affero"],
+    "attribution": ["noncommercial", "sharealike", "noderivatives"],
+    "noncommercial": ["sharealike", "noderivatives"],
+}
 
 
 def words(text: Column) -> Column:
@@ -51,15 +59,30 @@ def gram_hashes(words: Column) -> Column:
 
 
 def template_grams(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """One row per k-gram of each template: ``template``, ``label``, ``exact``, ``length``, ``place``, ``gram``."""
+    """One row per k-gram of each template: ``template``, ``label``, ``exact``, ``length``, ``place``, ``other``, ``gram``.
+
+    ``other`` marks k-grams that a notice has at this place if it names another license.
+    """
     rows = [(i, label, i < len(phrases), text) for i, (label, text) in enumerate([*phrases, *notices])]
     short = [text for _, _, _, text in rows if len(re.findall("[0-9a-z]+", text)) < GRAM]
     if short:
         raise ValueError(f"templates of fewer than {GRAM} words: {short}")
+    others = []
+    for i, label, exact, text in rows:
+        known = re.findall("[0-9a-z]+", text)
+        for place, word in enumerate(known[:-2] if not exact else []):
+            qualifiers = QUALIFIERS.get(word, [])
+            grams = {f"{word} {x} {after}" for x in qualifiers if x != known[place + 1] for after in (*known[place + 1 : place + 3], *qualifiers)}
+            if known[place + 1] in qualifiers:
+                grams.add(" ".join([word, *known[place + 2 : place + 4]]))
+            others += [(i, label, exact, len(known) - GRAM + 1, place, True, gram) for gram in grams]
+    columns = "template int, label string, exact boolean, length int, place int, other boolean, text string"
     return (
         spark.createDataFrame(rows, "template int, label string, exact boolean, text string")
         .withColumn("words", words(F.col("text")))
         .select("template", "label", "exact", (F.size("words") - GRAM + 1).alias("length"), F.posexplode(gram_hashes(F.col("words"))).alias("place", "gram"))
+        .select("template", "label", "exact", "length", "place", F.lit(False).alias("other"), "gram")
+        .unionByName(spark.createDataFrame(others, columns).withColumn("gram", gram_hashes(words(F.col("text")))[0]).drop("text"))
     )
 
 
@@ -79,8 +102,10 @@ def scan_licenses(
     sorted, distinct and comma-joined; none is an empty text.  Every row is
     returned, and rows that repeat a document get equal results.
 
-    ``least_share`` is the share of a notice's k-grams that must vote for it, and
-    ``slack`` the shift between diagonals that still belong together.
+    ``least_share`` is the share of a notice's words that must be in k-grams that
+    vote for it, and ``slack`` the shift between diagonals that still belong
+    together.  Where a qualifier was added or left out, the share of the
+    notice's k-grams counts instead.
     """
     text_key = F.xxhash64("text")
     split = docs.select("doc_id", text_key.alias("text_key"), words(F.col("text")).alias("words"))
@@ -91,15 +116,17 @@ def scan_licenses(
     votes = (
         grams.join(templates, "gram")
         .groupBy(*place, "label", "exact", "length", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.when(~F.col("other"), F.col("place"))).alias("places"), F.bool_or("other").alias("other"))
     )
     order = Window.partitionBy(*place).orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(order) > slack)
+    in_grams = F.array_distinct(F.flatten(F.transform("found", lambda place: F.sequence(place, place + (GRAM - 1)))))
+    by_words = F.size(in_grams) / (F.col("length") + (GRAM - 1))
     spans = (
         votes.withColumn("span", F.sum(apart.cast("int")).over(order))
         .groupBy(*place, "label", "exact", "length", "span")
-        .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
-        .withColumn("share", F.col("found") / F.col("length"))
+        .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"), F.bool_or("other").alias("other"))
+        .withColumn("share", F.when(F.col("exact") | F.col("other"), F.size("found") / F.col("length")).otherwise(by_words))
         .where((F.col("share") == 1) | (~F.col("exact") & (F.col("share") >= least_share)))
     )
     exact = F.col("exact")

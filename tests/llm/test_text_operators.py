@@ -245,12 +245,27 @@ def test_license_phrases_and_notices(spark):
     found = {r.doc_id: tuple(r)[1:] for r in scan_licenses(table(spark, rows)).collect()}
     assert found[1][:6] == (11, 2, 1, 7, "mit", "mit")
     assert found[2][:6] == (11, 2, 0, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc")
+    assert found[3][5] == "gpl"
     assert found[4] == (6, 0, None, None, "", "", 0.0)
     assert found[5][:4] == (6, 2, 0, 3)
     gpl = scan_licenses(table(spark, [(3, "licensed under the gnu general public license", "s")])).first()
     assert (gpl.n_base, gpl.base_labels, gpl.labels, gpl.score) == (0, "", "gpl", 1.0)
 
 
+def test_short_notices_with_added_words(spark):
+    texts = {
+        "licensed under the new GNU General Public License": "gpl",
+        "licensed under the GNU Lesser General Public License": "lgpl",
+        "licensed under the GNU Affero General Public License": "agpl",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
+        "the GNU project and the general public": "",
+    }
+    found = scan_licenses(table(spark, [(i, x, "s") for i, x in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def test_held_out_accuracy_of_learned_scores(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
