@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from dayfeed.llm.decontaminate import contaminated
 from dayfeed.llm.licenses import scan_licenses
 from dayfeed.llm.lines import drop_recurring_lines
 from dayfeed.llm.mixing import mix_sources
+from dayfeed.llm.packing import packed, token_pieces
 from dayfeed.llm.search import top_matches
 from dayfeed.llm.sharding import even_tree, place_documents, with_new_region
 from dayfeed.llm.simhash import near_duplicates
@@ -95,3 +98,10 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's url is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, tables, "pages"), rules)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1024; the tokens themselves as a checksum."""
+    pieces = token_pieces(_table(spark, tables, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packed(summed).select(*summed.columns, "sequence_id", "offset")
