@@ -21,7 +21,7 @@ never deletes anything.
 
 Completion of a feed-day is recorded by its folder's ``_SUCCESS`` marker,
 which is written only when every file of the folder is in place and notes the
-input files and their sizes.  A resumed batch skips the feed-days complete
+input files, their sizes and times of change, and the feed's settings.  A resumed batch skips the feed-days complete
 from the files that are there now and redoes all others,
 replacing any partly written folder, so it ends with the same folders as one
 uninterrupted run.
@@ -53,9 +53,10 @@ from dayfeed.plans.ingest import (
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers
 from dayfeed.sources.files import (
+    FileState,
     completed_from,
     copy_file,
-    data_file_sizes,
+    data_file_states,
     exists,
     list_data_files,
     list_folders,
@@ -84,8 +85,8 @@ DEFAULT_WORKERS = 8
 LISTING_THREADS = 16
 
 
-def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: list[str]) -> dict[str, dict[str, int]]:
-    """Data files, with their sizes, of each of ``dates`` that has a folder, listing the feed root once."""
+def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: list[str]) -> dict[str, dict[str, FileState]]:
+    """Data files, with their states, of each of ``dates`` that has a folder, listing the feed root once."""
     probe = spec.input_dir(landing_root, "{action_date}")
     if probe.endswith("/{action_date}"):
         present = set(list_folders(spark, probe[: -len("/{action_date}")]))
@@ -94,7 +95,7 @@ def day_folders(spark: SparkSession, spec: FeedSpec, landing_root: str, dates: l
         wanted = dates
     # Folder listings are independent metadata calls; issue them concurrently.
     with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
-        listed = pool.map(lambda d: (d, data_file_sizes(spark, spec.input_dir(landing_root, d))), wanted)
+        listed = pool.map(lambda d: (d, data_file_states(spark, spec.input_dir(landing_root, d))), wanted)
         return {d: files for d, files in listed if files}
 
 
@@ -109,7 +110,7 @@ def plan_days(
     wanted: dict[str, list[str]] = {}
     for code, day in feed_days:
         wanted.setdefault(code, []).append(day)
-    files_of: dict[tuple[str, str], dict[str, int]] = {}
+    files_of: dict[tuple[str, str], dict[str, FileState]] = {}
     delimiter_of: dict[str, str] = {}
     charset_of: dict[str, str] = {}
     for code, days in wanted.items():

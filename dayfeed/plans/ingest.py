@@ -30,6 +30,7 @@ replaced by an empty table.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,7 +41,7 @@ from dayfeed.functions.cleanse import cleanse_expr, cleansed_text, q
 from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
-from dayfeed.sources.files import data_file_sizes, exists, mark_complete
+from dayfeed.sources.files import NO_MARKER, FileState, data_file_states, exists, mark_complete
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
@@ -63,7 +64,7 @@ class DayPlan:
     files: tuple[str, ...] = ()
     header: tuple[str, ...] | None = None
     error: str | None = None
-    sizes: tuple[int, ...] = ()
+    states: tuple[FileState, ...] = ()
 
     @property
     def ready(self) -> bool:
@@ -71,9 +72,10 @@ class DayPlan:
 
     @property
     def made_from(self) -> str:
-        """Status, files and their sizes: a finished folder is up to date while these stay the same."""
-        files = (f"{size} {file.rsplit('/', 1)[-1]}" for file, size in zip(self.files, self.sizes))
-        return "\n".join([self.status, *files])
+        """Status, the feed's settings, and files with their sizes and times: a finished folder is up to date while these stay the same."""
+        settings = hashlib.sha256(repr(self.spec).encode()).hexdigest()
+        files = (f"{state.size} {state.modified} {file.rsplit('/', 1)[-1]}" for file, state in zip(self.files, self.states))
+        return "\n".join([self.status, settings, *files])
 
 
 @dataclass(frozen=True)
@@ -93,21 +95,21 @@ def plan_day(
     spec: FeedSpec,
     landing_root: str,
     action_date: str,
-    files: dict[str, int] | None = None,
+    files: dict[str, FileState] | None = None,
     headers: dict[str, tuple[str, ...] | None] | None = None,
 ) -> DayPlan:
-    """Decide a feed-day's status from its layout, its files (with sizes) and their headers."""
+    """Decide a feed-day's status from its layout, its files (with their states) and their headers."""
     problems = spec.layout_problems()
     if problems:
         return DayPlan(spec, action_date, REJECTED, error=f"invalid layout: {problems}")
     if files is None:
-        files = data_file_sizes(spark, spec.input_dir(landing_root, action_date))
+        files = data_file_states(spark, spec.input_dir(landing_root, action_date))
     if not files:
         if spec.required:
             return DayPlan(spec, action_date, MISSING, error=f"required input is missing: {spec.input_rel(action_date)}")
         return DayPlan(spec, action_date, EMPTY)
     if spec.is_fixed or not spec.has_header:
-        return DayPlan(spec, action_date, WRITTEN, tuple(files), sizes=tuple(files.values()))
+        return DayPlan(spec, action_date, WRITTEN, tuple(files), states=tuple(files.values()))
     if headers is None:
         headers = file_headers(spark, list(files), spec.delimiter, spec.charset)
     distinct = {headers.get(f) for f in files} - {None}
@@ -118,7 +120,7 @@ def plan_day(
         repeated = [c for c in spec.columns if header.count(c) > 1]
         if repeated:
             return DayPlan(spec, action_date, REJECTED, tuple(files), header, error=f"header repeats {repeated}")
-    return DayPlan(spec, action_date, WRITTEN, tuple(files), header, sizes=tuple(files.values()))
+    return DayPlan(spec, action_date, WRITTEN, tuple(files), header, states=tuple(files.values()))
 
 
 def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None) -> DataFrame:
@@ -236,7 +238,7 @@ def ingest_day(
             _withdraw(spark, spec, day, out)
         return DayOutcome(spec.feed_code, day, plan.status, 0, None, plan.error)
     if plan.status == EMPTY:
-        write_parquet(empty_day(spark, spec, day), out, max_records_per_file=max_records_per_file)
+        write_parquet(empty_day(spark, spec, day), out, max_records_per_file=max_records_per_file, options=NO_MARKER)
         mark_complete(spark, out, plan.made_from)
         return DayOutcome(spec.feed_code, day, EMPTY, 0, out)
     if strict and spec.is_fixed and has_malformed_field(spark, spec, list(plan.files)):
@@ -244,7 +246,7 @@ def ingest_day(
         return DayOutcome(spec.feed_code, day, FAILED, 0, None, "malformed bytes in a field")
     obs = Observation()
     df = typed_day(spark, plan).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(df, out, max_records_per_file=max_records_per_file)
+    write_parquet(df, out, max_records_per_file=max_records_per_file, options=NO_MARKER)
     mark_complete(spark, out, plan.made_from)
     return DayOutcome(spec.feed_code, day, WRITTEN, int(obs.get["rows"]), out)
 

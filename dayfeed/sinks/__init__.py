@@ -52,10 +52,31 @@ def _same_form(uri: str) -> str:
     return "file:" + local if local is not None else uri.rstrip("/")
 
 
+def _scanned_paths(df: DataFrame) -> list[str] | None:
+    """The paths that the DataFrame's file scans were given; None if it reads anything else that may hold files."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    paths: list[str] = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths += [_same_form(x) for x in leaf.relation().location().rootPaths().mkString("\n").split("\n") if x]
+        elif kind not in ("LocalRelation", "LogicalRDD", "OneRowRelation", "Range"):
+            return None
+    return paths
+
+
 def check_not_source(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Refuse ``target`` when it equals or contains a file the DataFrame reads."""
+    """Refuse ``target`` when it equals or contains a file the DataFrame reads.
+
+    Comparing the folders or files that its scans were given settles most cases;
+    only a target inside such a folder needs the list of all files.
+    """
     dest = _same_form(qualify(spark, target)).rstrip("/")
-    for f in (_same_form(unquote(x)) for x in df.inputFiles()):
+    read = _scanned_paths(df)
+    if read is None or any(dest.startswith(x + "/") for x in read):
+        read = [_same_form(unquote(x)) for x in df.inputFiles()]
+    for f in read:
         if f == dest or f.startswith(dest + "/"):
             raise SinkError(f"refusing to overwrite {target}: it holds input {f} of the data being written")
 

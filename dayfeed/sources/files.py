@@ -14,12 +14,20 @@ from __future__ import annotations
 
 import os
 import shutil
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from dayfeed.session import local_path
 
 
+class FileState(NamedTuple):
+    """Size in bytes and time of the last change in milliseconds: a corrected file differs in one of them."""
+
+    size: int
+    modified: int
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -69,22 +77,23 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     Only the folder itself is listed, never a prefix of it, so a look-alike
     folder such as ``202401151`` is never mistaken for ``20240115``.
     """
-    return list(data_file_sizes(spark, folder))
+    return list(data_file_states(spark, folder))
 
 
-def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Data files directly inside ``folder`` in order of name, with their sizes in bytes."""
+def data_file_states(spark: SparkSession, folder: str) -> dict[str, FileState]:
+    """Data files directly inside ``folder`` in order of name, with their states."""
     local = _local(spark, folder)
     if local is not None:
         if not os.path.isdir(local):
             return {}
-        found = {_uri(e.path): e.stat().st_size for e in os.scandir(local) if e.is_file() and _is_data_name(e.name)}
+        listed = ((_uri(e.path), e.stat()) for e in os.scandir(local) if e.is_file() and _is_data_name(e.name))
+        found = {uri: FileState(s.st_size, s.st_mtime_ns // 1_000_000) for uri, s in listed}
         return dict(sorted(found.items()))
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
         return {}
     found = {
-        s.getPath().toString(): int(s.getLen())
+        s.getPath().toString(): FileState(int(s.getLen()), int(s.getModificationTime()))
         for s in fs.listStatus(jpath)
         if s.isFile() and _is_data_name(s.getPath().getName())
     }
@@ -113,6 +122,10 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+#: Writer option that leaves marking a folder complete to :func:`mark_complete`.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
 def completed_from(spark: SparkSession, folder: str) -> str | None:
     """What :func:`mark_complete` noted in ``folder``; None where no write finished."""
     marker = folder.rstrip("/") + "/_SUCCESS"
@@ -186,8 +199,18 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 
 def mark_complete(spark: SparkSession, folder: str, made_from: str = "") -> None:
-    """Write the ``_SUCCESS`` marker of a finished ``folder``, noting what it was made from."""
-    fs, jpath = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    """Write the ``_SUCCESS`` marker of a finished ``folder``, noting what it was made from.
+
+    The folder must come from a write that left no marker of its own
+    (:data:`NO_MARKER`).
+    """
+    marker = folder.rstrip("/") + "/_SUCCESS"
+    local = _local(spark, marker)
+    if local is not None:
+        with open(local, "w", encoding="utf-8") as file:
+            file.write(made_from)
+        return
+    fs, jpath = _fs(spark, marker)
     stream = fs.create(jpath, True)
     try:
         stream.write(bytearray(made_from.encode("utf-8")))

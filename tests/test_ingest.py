@@ -14,7 +14,7 @@ from dayfeed.plans.feeds import ingest_feed, written_rows
 from dayfeed.plans.ingest import ingest_feed_day, plan_day, typed_day
 from dayfeed.sources.dated import MissingInputError, read_dated_batch, read_optional
 from dayfeed.sources.delimited import read_delimited, split_header
-from dayfeed.specs import FeedSpec
+from dayfeed.specs import FeedSpec, Layout, LayoutField
 
 USER_COLUMNS = ("id", "name", "age", "birthday", "address_code")
 
@@ -271,6 +271,27 @@ def test_resume_reads_files_that_arrived_after_a_day_was_finished(spark, tmp):
     assert resumed() == ("written", 2)
 
 
+@pytest.mark.parametrize("fixed", [False, True])
+def test_resume_reads_a_corrected_file_of_equal_size(spark, tmp, fixed):
+    spec = replace(user_spec(), columns=("id", "age"), date_columns=(), keep_dot=())
+    before, after = b"id,age\na,10\n", b"id,age\na,99\n"
+    if fixed:
+        layout = Layout((LayoutField("id", 1), LayoutField("age", 2)))
+        spec, before, after = replace(spec, format="fixed", charset="shift-jis", layout=layout), b"a10\n", b"a99\n"
+
+    def ages(settings):
+        outcomes = run_feed_days(spark, [settings], f"{tmp}/in", f"{tmp}/out", [("user", "20230516")], resume=True)
+        return [str(r.age) for r in written_rows(spark, settings, outcomes).collect()]
+
+    path = write_file(f"{tmp}/in/inbound/user/20230516/a.csv", before)
+    assert ages(spec) == ["10.00"]
+    write_file(path, after)
+    changed = os.stat(path).st_mtime_ns + 5_000_000
+    os.utime(path, ns=(changed, changed))
+    assert ages(spec) == ["99.00"]
+    assert ages(replace(spec, decimal_columns=())) == ["99"]
+
+
 def test_recorded_reruns_are_no_longer_pending(spark, tmp):
     spec = replace(user_spec(), feed_id=7)
     write_file(f"{tmp}/in/inbound/user/20230516/a.csv", b"id,name\n1,a\n")
