@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayfeed.functions.cleanse import trim_columns
 from dayfeed.operators.tables import cached, preview_rows
-from dayfeed.plans.export import export_check_csv
+from dayfeed.plans.export import export_check_csv, export_partner_drop
 from dayfeed.plans.feeds import read_table
 from dayfeed.session import fresh_dir
 from dayfeed.sinks import read_csv_dir, write_csv_dir, write_csv_file, write_parquet
@@ -63,6 +63,12 @@ def export_snapshot_for_check(spark: SparkSession, tables_dir: str, target: str
     return export_check_csv(spark, scan_snapshot(spark, tables_dir), target or fresh_dir(spark, "snapshot-check"))
 
 
+def hand_snapshot_to_partner(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every day's snapshot rows as numbered, gzip, tab-separated Shift-JIS files; read them back."""
+    target = target or fresh_dir(spark, "partner")
+    return export_partner_drop(spark, scan_snapshot(spark, tables_dir), f"{target}/outbound", "member")
+
+
 def write_deliveries_file(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The deliveries table as exactly one quoted CSV file ``deliveries.csv``; read it back."""
     folder = folder or fresh_dir(spark, "deliveries-file")

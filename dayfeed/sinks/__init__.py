@@ -88,13 +88,19 @@ def write_parquet(
     compression: str = "gzip",
     max_records_per_file: int | None = None,
     mode: str = "overwrite",
+    partition_by: str | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Replace ``path`` with Parquet files (gzip unless told otherwise); ``options`` go to Spark's writer."""
+    """Replace ``path`` with Parquet files (gzip unless told otherwise); ``options`` go to Spark's writer.
+
+    With ``partition_by`` the rows go to one sub-folder per value of that column.
+    """
     check_not_source(df.sparkSession, df, path)
     writer = df.write.mode(mode).option("compression", compression).options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 

@@ -114,6 +114,19 @@ def read_delimited(
     return _decoded(spark, rows, df.schema, charset) if as_bytes else rows
 
 
+def read_lines(spark: SparkSession, files: list[str], delimiter: str, charset: str = "utf-8") -> DataFrame:
+    """The data lines of delimited files as they are, ``line``, without each file's header and blank lines; adds ``_file``.
+
+    The CSV reader skips the headers; told of a delimiter that no text holds and of
+    no quotes, it leaves lines whole.
+    """
+    whole = {"quote": "", "escape": ""}
+    lines = read_delimited(spark, files, "\ufdd1", schema="line string", charset=charset, check_header=False, with_file=True, options=whole)
+    if delimiter.strip():
+        return lines
+    return lines.unionAll(_lines_of_empty_fields(spark, files, delimiter).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file")))
+
+
 def _decoded(spark: SparkSession, rows: DataFrame, schema: StructType, charset: str) -> DataFrame:
     """``rows`` with the names and text of the columns of ``schema`` decoded from single bytes."""
     columns = []
@@ -125,14 +138,18 @@ def _decoded(spark: SparkSession, rows: DataFrame, schema: StructType, charset:
         return rows.select(*columns, *[c for c in rows.columns if c not in schema.names])
 
 
-def _rows_of_empty_fields(spark: SparkSession, paths: list[str], schema: StructType, opts: dict[str, str]) -> DataFrame:
-    """Records that consist of delimiters and spaces only, as ``fields``.
+def _lines_of_empty_fields(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
+    """Lines, as ``value``, that consist of delimiters and spaces only.
 
     The CSV reader takes such lines of a tab-separated file for blank ones and
     skips them.  They are few, but finding them reads the files a second time.
     """
-    blank_but_delimited = F.col("value").rlike(r"^[\x00-\x20]+$") & F.col("value").contains(opts["sep"])
-    lines = spark.read.text(paths).where(blank_but_delimited)
+    return spark.read.text(paths).where(F.col("value").rlike(r"^[\x00-\x20]+$") & F.col("value").contains(delimiter))
+
+
+def _rows_of_empty_fields(spark: SparkSession, paths: list[str], schema: StructType, opts: dict[str, str]) -> DataFrame:
+    """Records that consist of delimiters and spaces only, as ``fields``."""
+    lines = _lines_of_empty_fields(spark, paths, opts["sep"])
     parsed = {name: value for name, value in opts.items() if name not in ("header", "enforceSchema", "encoding")}
     return lines.withColumn("fields", F.from_csv("value", schema.toDDL(), parsed))
 
