@@ -234,6 +234,30 @@ def test_common_values_stay_variable_in_large_leaves(spark):
     assert found == {i: prose(i, 12) if i else text for i, text, _ in rows}
 
 
+def left_of(spark, *lines):
+    """What stays of lines that each stand in a document of their own."""
+    rows = [(i, f"{prose(i, 12)}\n{x}", "s") for i, x in enumerate(lines)]
+    found = sorted(drop_recurring_lines(table(spark, rows)).collect())
+    return [r.text.partition("\n")[2] for r in found]
+
+
+def test_statements_of_one_form_stay(spark):
+    capitals = [f"The capital city of {a} is {b}" for a, b in (("France", "Lyon"), ("France", "Paris"), ("Spain", "Madrid"))]
+    assert left_of(spark, *capitals) == capitals
+
+
+def test_short_footers_go(spark):
+    for footer in ("Page {} of 2{}", "Posted on {} March 201{} at 2:1{} by admin", "posted on the {}th of 1{}/2011\t"):
+        footers = [footer.format(i, i, i) for i in range(6)]
+        assert left_of(spark, *footers) == [footers[0], "", "", "", "", ""]
+
+
+def test_common_forms_with_variable_words_go(spark):
+    forms = [f"This article was written by our editor {x} for the weekly news" for x in ("Ann", "Bob", "Cid", "Dee", "Eve", "Flo")]
+    assert left_of(spark, *forms) == [forms[0], "", "", "", "", ""]
+    assert left_of(spark, *forms[:4]) == forms[:4]
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "Released UNDER the MIT-License. mit license; under the mit license", "s"),
