@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfeed.llm.shared import saved
@@ -159,11 +159,24 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, lengths
     return texts.select(F.col("id").cast("long"), F.col("text").cast("binary")).mapInArrow(convert, _SCHEMA)
 
 
+def _telling(items: DataFrame) -> DataFrame:
+    """Of each item, the windows at the places that it shares with the fewest other items.
+
+    A prompt that many items have in common tells none of them.  Both readings of a place
+    stay or go together.
+    """
+    shared = items.groupBy("window").agg(F.count_distinct("id").alias("items"))
+    place, item = Window.partitionBy("id", "position"), Window.partitionBy("id")
+    common = items.join(shared, "window").withColumn("items", F.max("items").over(place)).withColumn("fewest", F.min("items").over(item))
+    return common.where(F.col("items") == F.col("fewest")).select(items.columns)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3) -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item.
 
-    Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows that the
-    document has in place), ``first_word`` (where the item would start) and
+    An item is told by its windows that fewest items share, so a document with only
+    their common prompt holds none of them.  Returns ``doc_id``, ``item_id``,
+    ``share`` (of these windows that the document has in place), ``first_word`` (where the item would start) and
     ``changed`` (whether a number, name or quantity differs).  A match needs the
     share ``least_share``.  Items of fewer than eight words, or of mostly numbers
     and names, match only as a whole and word for word.  Texts without words match nothing.  Rows that
@@ -172,7 +185,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
     Workers drop windows that no item has by a bit table of fixed size, made from
     the items' hashes; Spark joins the rest.
     """
-    items = saved(template_windows(benchmark.select(F.col("item_id").alias("id"), "text")).distinct(), "benchmark-windows")
+    items = template_windows(benchmark.select(F.col("item_id").alias("id"), "text")).distinct()
+    items = saved(_telling(saved(items, "benchmark-windows")), "telling-windows")
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     bits = items.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("bit"), "length").distinct().toPandas()
     wanted[bits["bit"].to_numpy(np.int64)] = True

@@ -207,6 +207,50 @@ def test_names_that_open_sentences_may_change(spark):
     assert matched(spark, item, item.replace("Tom", "Anna"), item.lower().replace("tom", "Tom"), prose(1)) == [0, 1]
 
 
+def test_a_common_prompt_is_no_item(spark):
+    prompt = "Read the following question with care and choose the one right answer from the list that stands below it. "
+    questions = ["Which river flows through the old town of the former capital", "Who wrote the song that sailors of the north sang at night"]
+    benchmark = spark.createDataFrame([(i, prompt + q) for i, q in enumerate(questions)], "item_id long, text string")
+    texts = [prompt + "What do farmers in the hills feed to their goats in winter", prompt + questions[1], f"{prose(1)}. {questions[0]} {prose(2)}"]
+    found = contaminated(table(spark, [(i, x, "s") for i, x in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 0)}
+
+
+def plain_templates(text, words=8):
+    """Windows of a text in lower case without names, numbers as one sign."""
+    tokens = [re.sub("[0-9]+", "#", x) for x in re.findall("[a-z]+|[0-9]+", text)]
+    return {i: tuple(tokens[i : i + words]) for i in range(len(tokens) - words + 1) if tokens[i : i + words].count("#") * 2 <= words}
+
+
+def test_matches_equal_a_plain_window_search(spark):
+    draw = random.Random(11)
+    prompt = prose(500, 20)
+    items = [(prompt + " " if i % 2 else "") + prose(600 + i, 12) + f" {i} " + prose(700 + i, 10) for i in range(12)]
+    texts = []
+    for i in range(150):
+        words = draw.choice([*items, prompt]).split()
+        start = draw.randrange(len(words))
+        part = " ".join(words[start : start + draw.randint(5, 50)])
+        texts.append(f"{prose(i, 15)} {part} {prose(i + 200, 15)}")
+    places = [plain_templates(x) for x in items]
+    held = {}
+    for own in places:
+        for window in set(own.values()):
+            held[window] = held.get(window, 0) + 1
+    expected = set()
+    for item, own in enumerate(places):
+        fewest = min(held[x] for x in own.values())
+        telling = {i: x for i, x in own.items() if held[x] == fewest}
+        for doc, text in enumerate(texts):
+            offsets = [at - i for at, x in plain_templates(text).items() for i, y in telling.items() if x == y]
+            if offsets and max(map(offsets.count, offsets)) >= 0.3 * len(telling):
+                expected.add((doc, item))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contaminated(table(spark, [(i, x, "s") for i, x in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert len(expected) > 40
+
+
 def test_two_values_of_an_item_may_become_equal(spark):
     item = "a farmer sells 12 apples and 30 pears at the market and then goes home by bus"
     assert matched(spark, item, item.replace("12", "20").replace("30", "20")) == [0]
