@@ -100,14 +100,15 @@ def mixed_documents(
     """
     rows = _passes(docs, weights, share, max_passes, seed)
     in_last = (F.col("size") > 0) & (F.col("last_pass") * 2 >= F.col("size"))
-    cuts = rows.groupBy("source").agg(F.max("passes").alias("_passes"), F.max(F.when(in_last, F.col("key"))).alias("_cut"))
-    cuts = saved(cuts.withColumnRenamed("source", "_source"), "mix-cuts")
-    times = F.col("_passes") + F.coalesce(_key(seed) <= F.col("_cut"), F.lit(False)).cast("long")
+    cuts = rows.groupBy("source").agg(F.max("passes").alias("passes"), F.max(F.when(in_last, F.col("key"))).alias("cut"))
+    cuts = saved(cuts.withColumnRenamed("source", "name"), "mix-cuts")
+    times = F.col("passes") + F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("long")
     return (
         docs.where(F.col("text").rlike(WORD))
-        .join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_times", times)
-        .where("_times > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(docs.columns)
+        .select(F.struct(*docs.columns).alias("row"), "source", _key(seed).alias("key"))
+        .join(cuts, F.col("source").eqNullSafe(F.col("name")))
+        .select("row", times.alias("times"))
+        .where("times > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row.*")
     )

@@ -26,6 +26,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A hash of a document's id and text: only repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose :func:`row_key` is in the only column of ``keys``."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("key"))
+    return rows.join(keys.toDF("key"), "key", "left_anti").select("row.*")
+
+
 def word_count(text: Column) -> Column:
     """Number of words (runs without ASCII whitespace); 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
