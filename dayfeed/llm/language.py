@@ -37,7 +37,8 @@ def subwords(text: str | None) -> np.ndarray:
         inner = codes[1:-1] != 32
         three = codes[:-2] * np.uint32(961) + codes[1:-1] * np.uint32(31) + codes[2:]
         four = three[:-1] * np.uint32(31) + codes[3:] + np.uint32(7)
-        for grams in (three[inner], four[inner[:-1] & inner[1:]]):
+        # The last bytes of a run only complete its longest subwords; the next run has their shorter ones.
+        for grams in (three[:RUN][inner[:RUN]], four[inner[:-1] & inner[1:]]):
             counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
     return (counts / max(1.0, counts.sum())).astype(np.float32)
 
@@ -59,14 +60,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train(docs: DataFrame, per_language: int = 800, size: int = 16, epochs: int = 60) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 800, most: int = 16_000, size: int = 16, epochs: int = 60) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of labelled documents (null labels are left out).
 
-    ``per_language`` bounds the sample: so many documents of each language, in
-    order of a hash of their id.  One in five of them calibrates: a temperature
+    ``per_language`` and ``most`` bound the sample: so many documents of each language, in
+    order of a hash of their id, and so many of all languages.  One in five of them calibrates: a temperature
     lowers the scores until they match how often predictions are right.
     """
-    chosen = sample_of_each(docs.where("lang is not null").select("doc_id", "lang"), "lang", per_language).distinct()
+    labels = docs.where("lang is not null").select("doc_id", "lang")
+    count = min(per_language, most // max(1, labels.select("lang").distinct().count()) or 1)
+    chosen = sample_of_each(labels, "lang", count).distinct()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,12 +29,16 @@ def features(text: str | None) -> np.ndarray:
     """What a text looks like, whatever its language: symbols, capitals, repetition, word and line shape."""
     data = (text or "").encode(errors="replace")
     size = max(1, len(data))
-    words = distinct = repeated = long_words = word_bytes = 0
+    words = repeated = word_bytes = 0
+    seen: set[bytes] = set()
+    last: list[bytes] = []
     for run in word_runs(data):
         words += len(run)
-        distinct += len(set(run))
-        repeated += sum(map(eq, run, run[1:]))
+        seen.update(run)
+        repeated += sum(map(eq, last + run, run if last else run[1:]))
         word_bytes += sum(map(len, run))
+        last = run[-1:] or last
+    distinct = len(seen)
     lines = data.count(b"\n") + 1
     count = max(1, words)
     symbols = len(data.translate(None, _LETTER_OR_SPACE))

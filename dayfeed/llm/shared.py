@@ -73,17 +73,17 @@ def running_total(rows: DataFrame, group: str, key: str, value: str, name: str,
 
 
 def sample_of_each(rows: DataFrame, group: str, count: int) -> DataFrame:
-    """At most ``count`` rows of each group, in order of a hash of ``doc_id``.
+    """At most ``count`` rows of each group: those with the least hash of ``doc_id``.
 
-    Each of 32 parts of a group is cut to ``count`` rows first, so that a group of
-    any size sends a bounded number of rows to one task.
+    The size of a group tells how small these hashes are, so a group of any size sends
+    little more than ``count`` rows to one task.
     """
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(32))
-    for keys in ([F.col(group), part], [F.col(group)]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        rows = rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-    return rows
+    sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
+    # Six standard deviations more than wanted, so that enough rows are left.
+    share = (count + 6 * math.sqrt(count) + 40) / F.col("_rows")
+    few = rows.join(sizes, F.col(group) == F.col("_group")).where(unit_interval(F.xxhash64("doc_id")) <= share)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return few.withColumn("_place", place).where(F.col("_place") <= count).select(rows.columns)
 
 
 def word_runs(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:

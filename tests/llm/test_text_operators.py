@@ -334,6 +334,24 @@ def test_short_notices_with_added_words(spark):
     assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
 
 
+def test_long_texts_have_the_features_of_a_plain_count():
+    draw = random.Random(12)
+    words = draw.choices(prose(1, 3000).split(), k=250_000)
+    words[180_000:180_010] = ["again"] * 10
+    text = " ".join(words)
+    assert len(text) > language.RUN
+    found = quality.features(text)
+    assert found[4] == len(set(words)) / len(words)
+    assert found[5] == (sum(a == b for a, b in zip(words, words[1:])) / len(words)) ** 0.5
+    text = text[: language.RUN] + "abc" + text[language.RUN :]
+    whole = language.subwords(text)
+    before, language.RUN = language.RUN, 1 << 30
+    try:
+        assert (language.subwords(text) == whole).all()
+    finally:
+        language.RUN = before
+
+
 def test_held_out_accuracy_of_learned_scores(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
