@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from dayfeed.plans.batch import day_folders
 from dayfeed.sources.dated import MissingInputError, read_files, read_optional
+from dayfeed.sources.delimited import by_file, has_data_row
 from dayfeed.specs import FeedSpec
 
 
@@ -54,30 +54,24 @@ def input_presence(spark: SparkSession, specs: list[FeedSpec], landing_root: str
     return out
 
 
-def feed_day_emptiness(
-    spark: SparkSession, specs: list[FeedSpec], landing_root: str, dates: list[str], max_workers: int = 8
-) -> DataFrame:
+def feed_day_emptiness(spark: SparkSession, specs: list[FeedSpec], landing_root: str, dates: list[str]) -> DataFrame:
     """Per feed and date: whether the day's input has no data row.
 
-    A day without files is empty.  A day with files asks Spark for one row
-    (``isEmpty``), which stops at the first data row instead of counting; the
-    days are asked concurrently.
+    A day without files is empty.  One job opens all files and reads each
+    only up to its first data row.
     """
-    checks = []
-    answers = {}
-    for spec in specs:
-        found = day_folders(spark, spec, landing_root, dates)
-        for d in dates:
-            if d in found:
-                checks.append((spec, d, list(found[d])))
-            else:
-                answers[(spec.feed_code, d)] = True
-
-    def ask(item):
-        spec, d, files = item
-        return (spec.feed_code, d), read_files(spark, spec, files, check_header=False).isEmpty()
-
-    with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
-        answers.update(dict(pool.map(ask, checks)))
-    data = [(s.feed_code, d, answers[(s.feed_code, d)]) for s in specs for d in dates]
-    return spark.createDataFrame(data, "feed_code string, action_date string, is_empty boolean")
+    days = [(s.feed_code, d) for s in specs for d in dates]
+    files = [
+        (s.feed_code, d, f, s.delimiter, s.has_header)
+        for s in specs
+        for d, found in day_folders(spark, s, landing_root, dates).items()
+        for f in found
+    ]
+    listed = spark.createDataFrame(files, "feed_code string, action_date string, path string, delimiter string, header boolean")
+    filled = by_file(listed, "filled", BooleanType(), has_data_row, "delimiter", "header").where("filled")
+    filled = filled.select("feed_code", "action_date", "filled").distinct()
+    return (
+        spark.createDataFrame(days, "feed_code string, action_date string")
+        .join(filled, ["feed_code", "action_date"], "left")
+        .select("feed_code", "action_date", F.col("filled").isNull().alias("is_empty"))
+    )

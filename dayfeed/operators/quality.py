@@ -16,7 +16,7 @@ from dayfeed.functions.cleanse import cleansed_text, parse_date, parse_decimal,
 from dayfeed.operators.runs import valid_business_date
 from dayfeed.plans.ingest import DayPlan, raw_rows, text_and_typed, with_action_date
 from dayfeed.session import legacy_charsets
-from dayfeed.sources.delimited import file_headers
+from dayfeed.sources.delimited import with_headers
 from dayfeed.sources.files import list_data_files, list_folders
 from dayfeed.specs import FeedSpec, Layout
 
@@ -61,11 +61,8 @@ def delivery_headers(spark: SparkSession, specs: list[FeedSpec], landing_root: s
 
     Columns ``feed_code``, ``folder`` (the dated folder name, look-alikes
     included), ``file_name`` and ``header``.  Headers are read by one parallel
-    job that opens only each file's first line.
+    job that opens only each file's first line, and stay distributed.
     """
-    rows = []
-    delimiter_of = {}
-    charset_of = {}
     folders = []
     for spec in specs:
         if spec.is_fixed or not spec.has_header:
@@ -75,14 +72,11 @@ def delivery_headers(spark: SparkSession, specs: list[FeedSpec], landing_root: s
     # Folder listings are independent metadata calls; issue them concurrently.
     with ThreadPoolExecutor(max_workers=16) as pool:
         listed = list(pool.map(lambda item: (item, list_data_files(spark, item[2])), folders))
-    for (spec, folder, _), files in listed:
-        for f in files:
-            rows.append((spec.feed_code, folder, f.rsplit("/", 1)[-1], f))
-            delimiter_of[f] = spec.delimiter
-            charset_of[f] = spec.charset
-    headers = file_headers(spark, [r[3] for r in rows], delimiter_of, charset_of)
-    data = [(code, folder, name, list(headers[f]) if headers.get(f) is not None else None) for code, folder, name, f in rows]
-    return spark.createDataFrame(data, "feed_code string, folder string, file_name string, header array<string>")
+    rows = [
+        (spec.feed_code, folder, f.rsplit("/", 1)[-1], f, spec.delimiter, spec.charset) for (spec, folder, _), files in listed for f in files
+    ]
+    schema = "feed_code string, folder string, file_name string, path string, delimiter string, charset string"
+    return with_headers(spark.createDataFrame(rows, schema)).drop("path", "delimiter", "charset")
 
 
 def header_mismatches(spark: SparkSession, specs: list[FeedSpec], landing_root: str, deliveries: DataFrame) -> DataFrame:

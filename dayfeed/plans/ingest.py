@@ -36,12 +36,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dayfeed.functions.charset import field_slices, is_malformed
+from dayfeed.functions.charset import field_slices
 from dayfeed.functions.cleanse import cleanse_expr, cleansed_text, q
 from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
-from dayfeed.sources.files import NO_MARKER, FileState, data_file_states, exists, mark_complete
+from dayfeed.sources.files import NO_MARKER, FileState, data_file_states, exists, mark_complete, remove_own
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
@@ -157,10 +157,15 @@ def raw_fixed(spark: SparkSession, spec: FeedSpec, files: list[str], lenient: bo
         )
 
 
-def raw_rows(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None = None) -> DataFrame:
-    """Uncleansed text columns of a feed's files, plus ``_file``."""
+def raw_rows(
+    spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None = None, lenient: bool = True
+) -> DataFrame:
+    """Uncleansed text columns of a feed's files, plus ``_file``.
+
+    Unless ``lenient``, a malformed byte in a fixed-width field fails the job that reads it.
+    """
     if spec.is_fixed:
-        return raw_fixed(spark, spec, files)
+        return raw_fixed(spark, spec, files, lenient)
     return raw_delimited(spark, spec, files, header)
 
 
@@ -181,9 +186,9 @@ def cleansed(df: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> Da
     return df.select(*[cleanse_expr(c, rules) for c in spec.columns], *[q(k) for k in extra + list(keep or [])])
 
 
-def typed_day(spark: SparkSession, plan: DayPlan) -> DataFrame:
+def typed_day(spark: SparkSession, plan: DayPlan, lenient: bool = True) -> DataFrame:
     """The cleansed, typed rows of a ready feed-day, with ``action_date``."""
-    raw = raw_rows(spark, plan.spec, list(plan.files), plan.header)
+    raw = raw_rows(spark, plan.spec, list(plan.files), plan.header, lenient)
     return cleansed(raw, plan.spec).withColumn("action_date", F.lit(plan.action_date))
 
 
@@ -199,19 +204,6 @@ def empty_day(spark: SparkSession, spec: FeedSpec, action_date: str) -> DataFram
     return empty.withColumn("action_date", F.lit(action_date))
 
 
-def has_malformed_field(spark: SparkSession, spec: FeedSpec, files: list[str]) -> bool:
-    """True as soon as one field of one record decodes to a malformed sequence.
-
-    Stops at the first such field rather than scanning the whole day.
-    """
-    raw = raw_fixed(spark, spec, files)
-    bad = None
-    for name in spec.layout.names:
-        cond = is_malformed(q(name))
-        bad = cond if bad is None else (bad | cond)
-    return not raw.where(bad).isEmpty()
-
-
 def _withdraw(spark: SparkSession, spec: FeedSpec, action_date: str, out: str) -> None:
     """Replace what an earlier run wrote for a day that is now refused by an empty table."""
     if exists(spark, out):
@@ -228,8 +220,8 @@ def ingest_day(
 ) -> DayOutcome:
     """Carry out a day plan: write its folder (or nothing) and report the outcome.
 
-    With ``strict``, a fixed-width day with any malformed field fails whole
-    and nothing is written.
+    With ``strict``, a malformed field of a fixed-width day fails the write job,
+    which then leaves nothing: the day is read once either way.
     """
     spec, day = plan.spec, plan.action_date
     out = spec.output_dir(curated_root, day)
@@ -241,12 +233,19 @@ def ingest_day(
         write_parquet(empty_day(spark, spec, day), out, max_records_per_file=max_records_per_file, options=NO_MARKER)
         mark_complete(spark, out, plan.made_from)
         return DayOutcome(spec.feed_code, day, EMPTY, 0, out)
-    if strict and spec.is_fixed and has_malformed_field(spark, spec, list(plan.files)):
-        _withdraw(spark, spec, day, out)
-        return DayOutcome(spec.feed_code, day, FAILED, 0, None, "malformed bytes in a field")
     obs = Observation()
-    df = typed_day(spark, plan).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(df, out, max_records_per_file=max_records_per_file, options=NO_MARKER)
+    df = typed_day(spark, plan, lenient=not strict).observe(obs, F.count(F.lit(1)).alias("rows"))
+    replaced = exists(spark, out)
+    try:
+        write_parquet(df, out, max_records_per_file=max_records_per_file, options=NO_MARKER)
+    except Exception as error:
+        if "MALFORMED_CHARACTER_CODING" not in str(error):
+            raise
+        if replaced:
+            write_parquet(empty_day(spark, spec, day), out)
+        else:
+            remove_own(spark, out)
+        return DayOutcome(spec.feed_code, day, FAILED, 0, None, "malformed bytes in a field")
     mark_complete(spark, out, plan.made_from)
     return DayOutcome(spec.feed_code, day, WRITTEN, int(obs.get["rows"]), out)
 

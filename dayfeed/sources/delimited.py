@@ -24,11 +24,12 @@ from __future__ import annotations
 
 import gzip
 import io
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from dayfeed.functions.charset import check_line_safe
 from dayfeed.functions.cleanse import q
@@ -209,24 +210,59 @@ def _open_raw(path: str):
     return fs.open_input_stream(inner)
 
 
-def first_line(path: str, charset: str = "utf-8") -> str | None:
-    """The first non-blank line of a file, without terminator; None if it has none.
-
-    Only the bytes up to the end of that line are read (decompressed on the
-    fly for ``.gz``), never the rest of the file.
-    """
+def _lines_of(path: str, charset: str = "utf-8") -> Iterator[str]:
+    """The lines of a file without terminators or byte-order mark, read (and decompressed) only as far as they are asked for."""
     with _open_raw(path) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
         reader = stream if hasattr(stream, "readline") else io.BufferedReader(stream)
-        while True:
-            line = reader.readline()
-            if not line:
-                return None
-            text = line.decode(charset, errors="replace").rstrip("\n").rstrip("\r")
-            if text.startswith(BOM):
-                text = text[1:]
-            if text.strip(BLANKS):
-                return text
+        while line := reader.readline():
+            yield line.decode(charset, errors="replace").rstrip("\n").removesuffix("\r").removeprefix(BOM)
+
+
+def first_line(path: str, charset: str = "utf-8") -> str | None:
+    """The first non-blank line of a file, without terminator; None if it has none."""
+    return next((x for x in _lines_of(path, charset) if x.strip(BLANKS)), None)
+
+
+def has_data_row(path: str, delimiter: str | None, header: bool) -> bool:
+    """Whether a file has a row besides its header; reads no further than that row.
+
+    Without ``delimiter`` the file has fixed-width records, of which only empty ones
+    are no rows.  A line of delimiters is a row of empty fields.
+    """
+    lines = _lines_of(path, BYTES)
+    if delimiter is None:
+        return any(lines)
+    if header and next((x for x in lines if x.strip(BLANKS)), None) is None:
+        return False
+    return any(x.strip(BLANKS) or not delimiter.strip() and delimiter in x for x in lines)
+
+
+def by_file(files: DataFrame, name: str, kind: DataType, read: Callable[..., object], *arguments: str) -> DataFrame:
+    """Add column ``name``: what ``read`` finds at the start of each file.
+
+    ``read`` gets the row's ``path`` and the columns ``arguments``.  Tasks open many files each,
+    so one job covers all, and the result stays distributed.
+    """
+    schema = StructType(files.schema.fields).add(name, kind)
+    slices = files.sparkSession.sparkContext.defaultParallelism * 4
+
+    def read_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            values = [read(*x) for x in zip(rows["path"], *(rows[a] for a in arguments), strict=True)]
+            yield rows.assign(**{name: pd.Series(values, index=rows.index, dtype=object)})
+
+    return files.repartition(slices).mapInPandas(read_all, schema)
+
+
+def _header_of(path: str, delimiter: str, charset: str) -> list[str] | None:
+    line = first_line(path, charset)
+    return None if line is None else split_header(line, delimiter)
+
+
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add ``header`` to the columns ``path``, ``delimiter`` and ``charset``: the names in each file's first line, null if it has none."""
+    return by_file(files, "header", ArrayType(StringType()), _header_of, "delimiter", "charset")
 
 
 def file_headers(
@@ -235,11 +271,10 @@ def file_headers(
     delimiter_by_file: dict[str, str] | str,
     charset_by_file: dict[str, str] | str = "utf-8",
 ) -> dict[str, tuple[str, ...] | None]:
-    """Header names of every file, read by one parallel Spark job.
+    """Header names of every file of some feed-days about to be read, by one parallel job.
 
-    Each task opens its files and reads only their first non-empty line, so
-    the cost grows with the number of files, not their size.  A file with no
-    line at all maps to None.  The result is one small tuple per file.
+    A file with no line at all maps to None.  For reports on all files of a landing zone
+    use :func:`with_headers`, which keeps them distributed.
     """
     if not files:
         return {}
@@ -248,16 +283,5 @@ def file_headers(
     if isinstance(charset_by_file, str):
         charset_by_file = {f: charset_by_file for f in files}
     rows = [(f, delimiter_by_file[f], charset_by_file[f]) for f in files]
-    slices = max(1, min(len(rows), spark.sparkContext.defaultParallelism * 2))
-    paths = spark.createDataFrame(rows, "path string, delimiter string, charset string").repartition(slices)
-
-    def read_headers(batches):
-        for pdf in batches:
-            out = []
-            for p, d, charset in zip(pdf["path"], pdf["delimiter"], pdf["charset"]):
-                line = first_line(p, charset)
-                out.append(None if line is None else split_header(line, d))
-            yield pd.DataFrame({"path": pdf["path"], "header": out})
-
-    found = paths.mapInPandas(read_headers, "path string, header array<string>").collect()
-    return {r.path: (tuple(r.header) if r.header is not None else None) for r in found}
+    found = with_headers(spark.createDataFrame(rows, "path string, delimiter string, charset string"))
+    return {r.path: (tuple(r.header) if r.header is not None else None) for r in found.collect()}

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -13,12 +14,12 @@ from dayfeed.session import legacy_charsets
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec, Layout, LayoutField, SpecError
 
-USER_LAYOUT = Layout(tuple(LayoutField(n, w, i + 1) for i, (n, w) in enumerate([("parcel", 5), ("holder", 8), ("weight", 6), ("sent_on", 10), ("zone", 2)])))
+VISIT_LAYOUT = Layout(tuple(LayoutField(n, w, i + 1) for i, (n, w) in enumerate([("parcel", 5), ("holder", 8), ("weight", 6), ("sent_on", 10), ("zone", 2)])))
 
 
-def user_spec(strict_layout=USER_LAYOUT, charset="shift-jis"):
+def visit_spec(strict_layout=VISIT_LAYOUT, charset="shift-jis"):
     return FeedSpec(
-        feed_code="user_fixed",
+        feed_code="visit_fixed",
         format="fixed",
         columns=("parcel", "holder", "weight", "sent_on", "zone"),
         delimiter=None,
@@ -50,8 +51,8 @@ EXPECTED = [
 
 def test_fixed_width_feed_day(spark, tmp):
     data = b"\r\n".join(r.encode("shift_jis") for r in RECORDS) + b"\r\n\r\n"
-    write_file(f"{tmp}/inbound/user_fixed/20240101/u.dat.gz", data, compressed=True)
-    out = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/out", "20240101")
+    write_file(f"{tmp}/inbound/visit_fixed/20240101/u.dat.gz", data, compressed=True)
+    out = ingest_feed_day(spark, visit_spec(), tmp, f"{tmp}/out", "20240101")
     assert (out.status, out.rows) == ("written", 4)
     got = spark.read.parquet(out.path)
     assert got.columns == ["parcel", "holder", "weight", "sent_on", "zone", "action_date"]
@@ -72,13 +73,17 @@ def test_carriage_return_inside_a_record_stays(spark, tmp):
 
 def test_cut_character_becomes_replacement_and_strict_mode_fails(spark, tmp):
     layout = Layout((LayoutField("a", 3, 1), LayoutField("b", 3, 2)))
-    spec = FeedSpec(**{**user_spec().__dict__, "columns": ("a", "b"), "decimal_columns": (), "date_columns": (), "layout": layout, "empty_schema": "a string, b string"})
-    write_file(f"{tmp}/inbound/user_fixed/20240102/a.dat", "山田太".encode("shift_jis") + b"\n")
+    spec = FeedSpec(**{**visit_spec().__dict__, "columns": ("a", "b"), "decimal_columns": (), "date_columns": (), "layout": layout, "empty_schema": "a string, b string"})
+    write_file(f"{tmp}/inbound/visit_fixed/20240102/a.dat", "山田太".encode("shift_jis") + b"\n")
     lenient = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102")
     row = spark.read.parquet(lenient.path).first()
     assert row.a == "山�" and row.b == "c太"
     strict = ingest_feed_day(spark, spec, tmp, f"{tmp}/strict", "20240102", strict=True)
     assert (strict.status, strict.rows, strict.path) == ("failed", 0, None)
+    assert not os.path.exists(f"{tmp}/strict/curated/visit_fixed/20240102")
+    usual = ingest_feed_day(spark, spec, tmp, f"{tmp}/both", "20240102")
+    assert usual.rows and ingest_feed_day(spark, spec, tmp, f"{tmp}/both", "20240102", strict=True).status == "failed"
+    assert spark.read.parquet(usual.path).count() == 0
 
 
 def test_windows_31j_only_characters(spark):
@@ -92,7 +97,7 @@ def test_layout_problems_and_rejection(spark, tmp):
     assert bad.problems(("qty", "qty2")) == [(1, "qty", "bad_width"), (1, "qty", "duplicate_name"), (2, "qty", "duplicate_name"), (None, None, "columns_mismatch")]
     with pytest.raises(SpecError):
         bad.validate()
-    spec = FeedSpec(**{**user_spec().__dict__, "layout": bad})
+    spec = FeedSpec(**{**visit_spec().__dict__, "layout": bad})
     assert ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240101").status == "rejected"
 
 
@@ -113,13 +118,13 @@ def test_encode_then_split_round_trip(spark, values):
 
 def test_raw_record_on_request(spark, tmp):
     data = b"\n".join(r.encode("shift_jis") for r in RECORDS)
-    write_file(f"{tmp}/inbound/user_fixed/20240101/u.dat", data)
-    spec = FeedSpec(**{**user_spec().__dict__, "keep_record": True})
+    write_file(f"{tmp}/inbound/visit_fixed/20240101/u.dat", data)
+    spec = FeedSpec(**{**visit_spec().__dict__, "keep_record": True})
     out = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240101")
     got = spark.read.parquet(out.path)
     assert got.columns == ["parcel", "holder", "weight", "sent_on", "zone", "record", "action_date"]
     assert sorted(bytes(r.record) for r in got.collect()) == sorted(r.encode("shift_jis") for r in RECORDS)
-    plain = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/plain", "20240101")
+    plain = ingest_feed_day(spark, visit_spec(), tmp, f"{tmp}/plain", "20240101")
     assert "record" not in spark.read.parquet(plain.path).columns
 
 

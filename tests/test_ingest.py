@@ -16,19 +16,19 @@ from dayfeed.sources.dated import MissingInputError, read_dated_batch, read_opti
 from dayfeed.sources.delimited import read_delimited, split_header
 from dayfeed.specs import FeedSpec, Layout, LayoutField
 
-USER_COLUMNS = ("id", "name", "age", "birthday", "address_code")
+VISIT_COLUMNS = ("id", "name", "fee", "visited_on", "desk")
 
 
-def user_spec(fmt="csv", delimiter=",", required=True):
+def visit_spec(fmt="csv", delimiter=",", required=True):
     return FeedSpec(
-        feed_code="user",
+        feed_code="visit",
         format=fmt,
-        columns=USER_COLUMNS,
+        columns=VISIT_COLUMNS,
         delimiter=delimiter,
-        decimal_columns=("age",),
-        date_columns=("birthday",),
+        decimal_columns=("fee",),
+        date_columns=("visited_on",),
         required=required,
-        empty_schema="id string, name string, age decimal(15,2), birthday date, address_code string",
+        empty_schema="id string, name string, fee decimal(15,2), visited_on date, desk string",
     )
 
 
@@ -58,7 +58,7 @@ def test_split_header_quote_rules():
 def test_ticket_feed_day(spark, tmp, fmt, delimiter, name, compressed):
     columns = ("ticket", "venue", "price", "shown_on")
     spec = replace(
-        user_spec(fmt, delimiter),
+        visit_spec(fmt, delimiter),
         feed_code="tickets",
         columns=columns,
         decimal_columns=("price",),
@@ -76,56 +76,56 @@ def test_ticket_feed_day(spark, tmp, fmt, delimiter, name, compressed):
 
 
 def test_refused_day_keeps_no_rows_of_an_earlier_run(spark, tmp):
-    spec = user_spec()
-    write_file(f"{tmp}/inbound/user/20240102/a.csv", b"id,name,age,birthday,address_code\n8,Bo,2,2000-01-02,y\n")
+    spec = visit_spec()
+    write_file(f"{tmp}/inbound/visit/20240102/a.csv", b"id,name,fee,visited_on,desk\n8,Bo,2,2000-01-02,y\n")
     written = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102")
     assert written.rows == 1
-    write_file(f"{tmp}/inbound/user/20240102/late.csv", b"name,id,age,birthday,address_code\nAi,7,1,2000-01-01,x\n")
+    write_file(f"{tmp}/inbound/visit/20240102/late.csv", b"name,id,fee,visited_on,desk\nAi,7,1,2000-01-01,x\n")
     assert ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102").status == "rejected"
     assert spark.read.parquet(written.path).count() == 0
 
 
 def test_columns_match_by_header_name_and_mismatched_days_are_rejected(spark, tmp):
-    spec = user_spec()
-    swapped = 'name,id,age,birthday,address_code\nAi,7,1,2000-01-01,x\n'
-    normal = 'id,name,age,birthday,address_code\n8,Bo,2,2000-01-02,y\n'
-    write_file(f"{tmp}/inbound/user/20240101/a.csv", swapped.encode())
-    write_file(f"{tmp}/inbound/user/20240102/a.csv", swapped.encode())
-    write_file(f"{tmp}/inbound/user/20240102/b.csv", normal.encode())
+    spec = visit_spec()
+    swapped = 'name,id,fee,visited_on,desk\nAi,7,1,2000-01-01,x\n'
+    normal = 'id,name,fee,visited_on,desk\n8,Bo,2,2000-01-02,y\n'
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", swapped.encode())
+    write_file(f"{tmp}/inbound/visit/20240102/a.csv", swapped.encode())
+    write_file(f"{tmp}/inbound/visit/20240102/b.csv", normal.encode())
     alone = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240101")
     assert alone.status == "written"
     assert spark.read.parquet(alone.path).select("id", "name").collect() == [("7", "Ai")]
     mixed = ingest_feed_day(spark, spec, tmp, f"{tmp}/out", "20240102")
     assert (mixed.status, mixed.path) == ("rejected", None)
-    assert not os.path.exists(f"{tmp}/out/curated/user/20240102")
+    assert not os.path.exists(f"{tmp}/out/curated/visit/20240102")
 
 
 def test_look_alike_folder_is_not_read(spark, tmp):
-    spec = user_spec()
-    write_file(f"{tmp}/inbound/user/20231020/a.csv", b"id,name,age,birthday,address_code\n1,a,1,2000-01-01,x\n")
-    write_file(f"{tmp}/inbound/user/202310201/a.csv", b"id,name,age,birthday,address_code\n2,b,1,2000-01-01,x\n")
+    spec = visit_spec()
+    write_file(f"{tmp}/inbound/visit/20231020/a.csv", b"id,name,fee,visited_on,desk\n1,a,1,2000-01-01,x\n")
+    write_file(f"{tmp}/inbound/visit/202310201/a.csv", b"id,name,fee,visited_on,desk\n2,b,1,2000-01-01,x\n")
     assert [r.id for r in read_dated_batch(spark, spec, tmp, "20231020").collect()] == ["1"]
     assert [r.id for r in written_rows(spark, spec, ingest_feed(spark, spec, tmp, f"{tmp}/out")).collect()] == ["1"]
 
 
 def test_missing_inputs(spark, tmp):
-    os.makedirs(f"{tmp}/inbound/user/20240105")
-    write_file(f"{tmp}/inbound/user/20240105/_SUCCESS", b"")
-    required, optional = user_spec(required=True), user_spec(required=False)
-    with pytest.raises(MissingInputError, match="inbound/user/20240105"):
+    os.makedirs(f"{tmp}/inbound/visit/20240105")
+    write_file(f"{tmp}/inbound/visit/20240105/_SUCCESS", b"")
+    required, optional = visit_spec(required=True), visit_spec(required=False)
+    with pytest.raises(MissingInputError, match="inbound/visit/20240105"):
         read_optional(spark, required, tmp, "20240105")
     status, empty = read_optional(spark, optional, tmp, "20240105")
     assert status == "empty" and empty.count() == 0
-    assert empty.schema.simpleString() == "struct<id:string,name:string,age:decimal(15,2),birthday:date,address_code:string>"
+    assert empty.schema.simpleString() == "struct<id:string,name:string,fee:decimal(15,2),visited_on:date,desk:string>"
     assert ingest_feed_day(spark, required, tmp, f"{tmp}/out", "20240105").status == "missing"
     empty_day = ingest_feed_day(spark, optional, tmp, f"{tmp}/out", "20240105")
     assert empty_day.status == "empty" and spark.read.parquet(empty_day.path).count() == 0
 
 
 def test_odd_lines_blank_short_long_and_bom(spark, tmp):
-    body = "﻿id,name,age,birthday,address_code\n\n1,a\n2,b,3,2000-01-01,x,extra\n\n"
-    write_file(f"{tmp}/inbound/user/20240101/a.csv", body.encode())
-    plan = plan_day(spark, user_spec(), tmp, "20240101")
+    body = "﻿id,name,fee,visited_on,desk\n\n1,a\n2,b,3,2000-01-01,x,extra\n\n"
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", body.encode())
+    plan = plan_day(spark, visit_spec(), tmp, "20240101")
     rows = sorted(typed_day(spark, plan).collect())
     assert rows == [("1", "a", None, None, None, "20240101"), ("2", "b", Decimal("3.00"), dt.date(2000, 1, 1), "x", "20240101")]
 
@@ -145,46 +145,46 @@ def test_header_check_refuses_reordered_files(spark, tmp):
 
 
 def test_daily_run_isolates_failures_and_backfill_resume(spark, tmp):
-    spec = user_spec(required=True)
-    optional = FeedSpec(**{**user_spec(required=False).__dict__, "feed_code": "extra"})
-    write_file(f"{tmp}/inbound/user/20240101/a.csv", b"id,name,age,birthday,address_code\n1,a,1,2000-01-01,x\n2,b,1,2000-01-01,x\n")
+    spec = visit_spec(required=True)
+    optional = FeedSpec(**{**visit_spec(required=False).__dict__, "feed_code": "extra"})
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", b"id,name,fee,visited_on,desk\n1,a,1,2000-01-01,x\n2,b,1,2000-01-01,x\n")
     day = {o.feed_code: (o.status, o.rows) for o in daily_run(spark, [spec, optional], tmp, f"{tmp}/out", "20240102")}
-    assert day == {"user": ("missing", 0), "extra": ("empty", 0)}
+    assert day == {"visit": ("missing", 0), "extra": ("empty", 0)}
     dates = ["20240101", "20240102"]
     first = backfill(spark, [spec, optional], tmp, f"{tmp}/out", dates)
     # Simulate a stop: one folder loses its commit marker, as if its write was cut short.
-    os.remove(f"{tmp}/out/curated/user/20240101/_SUCCESS")
+    os.remove(f"{tmp}/out/curated/visit/20240101/_SUCCESS")
     again = run_feed_days(spark, [spec, optional], tmp, f"{tmp}/out", [(s.feed_code, d) for s in (spec, optional) for d in dates], resume=True)
     assert [(o.status, o.rows) for o in again] == [(o.status, o.rows) for o in first]
-    assert os.path.exists(f"{tmp}/out/curated/user/20240101/_SUCCESS")
-    assert spark.read.parquet(f"{tmp}/out/curated/user/20240101").count() == 2
+    assert os.path.exists(f"{tmp}/out/curated/visit/20240101/_SUCCESS")
+    assert spark.read.parquet(f"{tmp}/out/curated/visit/20240101").count() == 2
     assert sorted(os.listdir(f"{tmp}/out")) == ["curated"]
-    assert spark.read.parquet(f"{tmp}/out/curated/extra/20240101").columns == list(USER_COLUMNS) + ["action_date"]
+    assert spark.read.parquet(f"{tmp}/out/curated/extra/20240101").columns == list(VISIT_COLUMNS) + ["action_date"]
 
 
 def test_ingest_plan_has_no_shuffle_and_no_python(spark, tmp):
-    write_file(f"{tmp}/inbound/user/20240101/a.csv", b"id,name,age,birthday,address_code\n1,a,1,2000-01-01,x\n")
-    plan = plan_day(spark, user_spec(), tmp, "20240101")
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", b"id,name,fee,visited_on,desk\n1,a,1,2000-01-01,x\n")
+    plan = plan_day(spark, visit_spec(), tmp, "20240101")
     physical = typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in physical and "Python" not in physical
 
 
 def test_gzip_days_are_written_without_a_shuffle(spark, tmp):
     body = HEADER_LINE + b"".join(b"%d,n,1,2000-01-01,x\n" % i for i in range(200))
-    write_file(f"{tmp}/inbound/user/20240101/a.csv.gz", body, compressed=True)
-    plan = plan_day(spark, user_spec(), tmp, "20240101")
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv.gz", body, compressed=True)
+    plan = plan_day(spark, visit_spec(), tmp, "20240101")
     assert "Exchange" not in typed_day(spark, plan)._jdf.queryExecution().executedPlan().toString()
     assert typed_day(spark, plan).count() == 200
 
 
 def test_column_that_all_headers_lack_is_null(spark, tmp):
-    write_file(f"{tmp}/inbound/user/20240101/a file+1.csv", b"id,name,age,birthday\n1,a,1,2000-01-01\n")
-    out = ingest_feed_day(spark, user_spec(), tmp, f"{tmp}/out", "20240101")
+    write_file(f"{tmp}/inbound/visit/20240101/a file+1.csv", b"id,name,fee,visited_on\n1,a,1,2000-01-01\n")
+    out = ingest_feed_day(spark, visit_spec(), tmp, f"{tmp}/out", "20240101")
     assert out.status == "written"
-    assert spark.read.parquet(out.path).select("id", "address_code").collect() == [("1", None)]
+    assert spark.read.parquet(out.path).select("id", "desk").collect() == [("1", None)]
 
 
-HEADER_LINE = b"id,name,age,birthday,address_code\n"
+HEADER_LINE = b"id,name,fee,visited_on,desk\n"
 
 
 
@@ -199,11 +199,11 @@ def test_split_header_reads_back_quoted_names(names, pads, delimiter):
 
 
 def test_multi_line_values_on_request(spark, tmp):
-    body = b'id,name,age,birthday,address_code\n1,"two\nlines",1,2000-01-01,x\n'
-    write_file(f"{tmp}/inbound/user/20240101/a.csv", body)
-    plain = plan_day(spark, user_spec(), tmp, "20240101")
+    body = b'id,name,fee,visited_on,desk\n1,"two\nlines",1,2000-01-01,x\n'
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", body)
+    plain = plan_day(spark, visit_spec(), tmp, "20240101")
     assert typed_day(spark, plain).count() == 2
-    multi = plan_day(spark, FeedSpec(**{**user_spec().__dict__, "multi_line": True}), tmp, "20240101")
+    multi = plan_day(spark, FeedSpec(**{**visit_spec().__dict__, "multi_line": True}), tmp, "20240101")
     assert [r.name for r in typed_day(spark, multi).collect()] == ["two\nlines"]
 
 
@@ -241,30 +241,30 @@ def test_files_with_reordered_columns_are_refused(spark, tmp):
 
 def test_shift_jis_feed_with_japanese_header(spark, tmp):
     spec = replace(
-        user_spec(),
+        visit_spec(),
         columns=("商品", "価格"),
         decimal_columns=("価格",),
         date_columns=(),
         empty_schema="`商品` string, `価格` decimal(15,2)",
         charset="shift-jis",
     )
-    write_file(f"{tmp}/in/inbound/user/20230516/a.csv", "価格,商品\n12.5,表ソ茶\n".encode("shift-jis"))
+    write_file(f"{tmp}/in/inbound/visit/20230516/a.csv", "価格,商品\n12.5,表ソ茶\n".encode("shift-jis"))
     outcomes = ingest_feed(spark, spec, f"{tmp}/in", f"{tmp}/out", dates=["20230516"])
     assert [tuple(r) for r in written_rows(spark, spec, outcomes).collect()] == [("表ソ茶", Decimal("12.50"), "20230516")]
 
 
 def test_resume_reads_files_that_arrived_after_a_day_was_finished(spark, tmp):
-    spec = user_spec(required=False)
-    day = [("user", "20230516")]
+    spec = visit_spec(required=False)
+    day = [("visit", "20230516")]
 
     def resumed():
         [outcome] = run_feed_days(spark, [spec], f"{tmp}/in", f"{tmp}/out", day, resume=True)
         return outcome.status, outcome.rows
 
     assert resumed() == ("empty", 0)
-    first = write_file(f"{tmp}/in/inbound/user/20230516/a.csv", b"id,name\n1,a\n")
+    first = write_file(f"{tmp}/in/inbound/visit/20230516/a.csv", b"id,name\n1,a\n")
     assert resumed() == ("written", 1)
-    marker = f"{tmp}/out/curated/user/20230516/_SUCCESS"
+    marker = f"{tmp}/out/curated/visit/20230516/_SUCCESS"
     finished = os.stat(marker).st_mtime_ns
     assert resumed() == ("written", 1) and os.stat(marker).st_mtime_ns == finished
     write_file(first, b"id,name\n1,a\n2,b\n")
@@ -273,33 +273,33 @@ def test_resume_reads_files_that_arrived_after_a_day_was_finished(spark, tmp):
 
 @pytest.mark.parametrize("fixed", [False, True])
 def test_resume_reads_a_corrected_file_of_equal_size(spark, tmp, fixed):
-    spec = replace(user_spec(), columns=("id", "age"), date_columns=(), keep_dot=())
-    before, after = b"id,age\na,10\n", b"id,age\na,99\n"
+    spec = replace(visit_spec(), columns=("id", "fee"), date_columns=(), keep_dot=())
+    before, after = b"id,fee\na,10\n", b"id,fee\na,99\n"
     if fixed:
-        layout = Layout((LayoutField("id", 1), LayoutField("age", 2)))
+        layout = Layout((LayoutField("id", 1), LayoutField("fee", 2)))
         spec, before, after = replace(spec, format="fixed", charset="shift-jis", layout=layout), b"a10\n", b"a99\n"
 
-    def ages(settings):
-        outcomes = run_feed_days(spark, [settings], f"{tmp}/in", f"{tmp}/out", [("user", "20230516")], resume=True)
-        return [str(r.age) for r in written_rows(spark, settings, outcomes).collect()]
+    def fees(settings):
+        outcomes = run_feed_days(spark, [settings], f"{tmp}/in", f"{tmp}/out", [("visit", "20230516")], resume=True)
+        return [str(r.fee) for r in written_rows(spark, settings, outcomes).collect()]
 
-    path = write_file(f"{tmp}/in/inbound/user/20230516/a.csv", before)
-    assert ages(spec) == ["10.00"]
+    path = write_file(f"{tmp}/in/inbound/visit/20230516/a.csv", before)
+    assert fees(spec) == ["10.00"]
     write_file(path, after)
     changed = os.stat(path).st_mtime_ns + 5_000_000
     os.utime(path, ns=(changed, changed))
-    assert ages(spec) == ["99.00"]
-    assert ages(replace(spec, decimal_columns=())) == ["99"]
+    assert fees(spec) == ["99.00"]
+    assert fees(replace(spec, decimal_columns=())) == ["99"]
 
 
 def test_recorded_reruns_are_no_longer_pending(spark, tmp):
-    spec = replace(user_spec(), feed_id=7)
-    write_file(f"{tmp}/in/inbound/user/20230516/a.csv", b"id,name\n1,a\n")
+    spec = replace(visit_spec(), feed_id=7)
+    write_file(f"{tmp}/in/inbound/visit/20230516/a.csv", b"id,name\n1,a\n")
     arrived = dt.datetime(2023, 5, 17, tzinfo=dt.timezone.utc)
     deliveries = spark.createDataFrame(
         [(7, "20230516", arrived), (7, "20230517", arrived)], "feed_id bigint, action_date string, delivered_at timestamp"
     )
-    pairs = [("user", "20230516"), ("user", "20230517")]
+    pairs = [("visit", "20230516"), ("visit", "20230517")]
     outcomes = run_feed_days(spark, [spec], f"{tmp}/in", f"{tmp}/out", pairs)
     record_runs(spark, outcomes, [spec], dt.datetime.now(dt.timezone.utc), f"{tmp}/runs")
     pending = pending_feed_runs(deliveries, spark.read.parquet(f"{tmp}/runs"))

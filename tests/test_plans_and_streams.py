@@ -1,6 +1,6 @@
 import os
 import time
-
+from dataclasses import replace
 
 from input_files import write_file
 from dayfeed.operators import runs
@@ -11,26 +11,26 @@ from dayfeed.plans.pipeline import Job, load_source, run_job
 from dayfeed.specs import FeedSpec, Sink, Source
 from dayfeed.streaming import feeds as streams
 
-HEADER = b"id,name,age,birthday,address_code\n"
+HEADER = b"id,name,fee,visited_on,desk\n"
 
 
 def spec():
     return FeedSpec(
-        feed_code="user",
+        feed_code="visit",
         format="csv",
-        columns=("id", "name", "age", "birthday", "address_code"),
-        decimal_columns=("age",),
-        date_columns=("birthday",),
-        empty_schema="id string, name string, age decimal(15,2), birthday date, address_code string",
+        columns=("id", "name", "fee", "visited_on", "desk"),
+        decimal_columns=("fee",),
+        date_columns=("visited_on",),
+        empty_schema="id string, name string, fee decimal(15,2), visited_on date, desk string",
     )
 
 
 def test_configured_job_with_sql_views_and_sinks(spark, tmp):
     write_file(f"{tmp}/in/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n2,b,2,2000-01-01,x\n")
     job = Job(
-        sources=(Source("users", tmp + "/in/{action_date}", "csv"), Source("opt", tmp + "/none/{action_date}", "csv", schema="id string", required=False)),
+        sources=(Source("visits", tmp + "/in/{action_date}", "csv"), Source("opt", tmp + "/none/{action_date}", "csv", schema="id string", required=False)),
         sinks=(Sink("out", tmp + "/out/{action_date}", "parquet"), Sink("out", tmp + "/file", "csv_file", file_name="u_{action_date}.csv")),
-        sql="SELECT address_code, count(*) AS n FROM users LEFT JOIN opt USING (id) GROUP BY address_code",
+        sql="SELECT desk, count(*) AS n FROM visits LEFT JOIN opt USING (id) GROUP BY desk",
         params={"action_date": "20240101"},
     )
     run_job(spark, job)
@@ -77,37 +77,44 @@ def test_pending_runs_rules(spark):
 def test_row_stream_restarts_without_loss_or_repeat(spark, tmp):
     s = spec()
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
-    write_file(f"{tmp}/w/inbound/user/20240101/a.csv", HEADER + b"1,a,1.005,2000-01-01,x.\n")
-    write_file(f"{tmp}/w/inbound/user/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
+    write_file(f"{tmp}/w/inbound/visit/20240101/a.csv", HEADER + b"1,a,1.005,2000-01-01,x.\n")
+    write_file(f"{tmp}/w/inbound/visit/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
-    write_file(f"{tmp}/w/inbound/user/20240101/b.csv", HEADER + b"2,b,2,2000-01-01,y\n")
-    write_file(f"{tmp}/w/inbound/user/20231231/late.csv", HEADER + b"3,c,3,bad,y\n")
+    write_file(f"{tmp}/w/inbound/visit/20240101/b.csv", HEADER + b"2,b,2,2000-01-01,y\n")
+    write_file(f"{tmp}/w/inbound/visit/20231231/late.csv", HEADER + b"3,c,3,bad,y\n")
     ten_days_ago = time.time() - 10 * 86400
-    os.utime(f"{tmp}/w/inbound/user/20231231/late.csv", (ten_days_ago, ten_days_ago))
+    os.utime(f"{tmp}/w/inbound/visit/20231231/late.csv", (ten_days_ago, ten_days_ago))
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     got = streams.read_row_stream_output(spark, out, s.empty_schema + ", action_date string")
-    assert sorted((r.id, r.action_date, r.address_code) for r in got.collect()) == [("1", "20240101", "x"), ("2", "20240101", "y"), ("3", "20231231", "y")]
+    assert sorted((r.id, r.action_date, r.desk) for r in got.collect()) == [("1", "20240101", "x"), ("2", "20240101", "y"), ("3", "20231231", "y")]
 
 
 def test_row_counts_stream(spark, tmp):
     s = spec()
-    write_file(f"{tmp}/w/inbound/user/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n\n2,b,2,2000-01-01,y\n")
+    write_file(f"{tmp}/w/inbound/visit/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n\n2,b,2,2000-01-01,y\n")
     streams.start_row_counts(spark, [s], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
-    write_file(f"{tmp}/w/inbound/user/20240101/b.csv", HEADER)
-    write_file(f"{tmp}/w/inbound/user/20240102/c.csv", HEADER)
+    write_file(f"{tmp}/w/inbound/visit/20240101/b.csv", HEADER)
+    write_file(f"{tmp}/w/inbound/visit/20240102/c.csv", HEADER)
     streams.start_row_counts(spark, [s], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
     got = {(r.action_date, r.rows) for r in streams.current_row_counts(spark, f"{tmp}/snap").collect()}
     assert got == {("20240101", 2), ("20240102", 0)}
 
 
+def test_row_counts_stream_counts_lines_of_tabs(spark, tmp):
+    s = replace(spec(), format="tsv", delimiter="\t")
+    write_file(f"{tmp}/w/inbound/visit/20240101/a.tsv", HEADER.replace(b",", b"\t") + b"1\ta\n\t\t\t\t\n\n  \n")
+    streams.start_row_counts(spark, [s], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
+    assert [r.rows for r in streams.current_row_counts(spark, f"{tmp}/snap").collect()] == [2]
+
+
 def test_drop_ingest_matches_columns_by_header_and_restarts(spark, tmp):
     s = spec()
     out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
-    write_file(f"{tmp}/w/inbound/user/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    write_file(f"{tmp}/w/inbound/visit/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
-    write_file(f"{tmp}/w/inbound/user/20240101/b.csv", b"name,id,age,birthday,address_code\nb,2,2,2000-01-01,y\n")
-    write_file(f"{tmp}/w/inbound/user/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
+    write_file(f"{tmp}/w/inbound/visit/20240101/b.csv", b"name,id,fee,visited_on,desk\nb,2,2,2000-01-01,y\n")
+    write_file(f"{tmp}/w/inbound/visit/202401011/z.csv", HEADER + b"9,z,1,2000-01-01,x\n")
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     streams.start_drop_ingest(spark, s, f"{tmp}/w", out, ckpt).awaitTermination()
     got = streams.read_row_stream_output(spark, out, s.empty_schema + ", action_date string")
@@ -124,9 +131,9 @@ def test_hot_key_aggregations_combine_before_the_shuffle(spark):
 def test_job_sql_keeps_other_braces(spark, tmp):
     write_file(f"{tmp}/in/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
     job = Job(
-        sources=(Source("users", tmp + "/in/{action_date}", "csv"),),
+        sources=(Source("visits", tmp + "/in/{action_date}", "csv"),),
         sinks=(Sink("out", tmp + "/out/{action_date}", "parquet"),),
-        sql="SELECT named_struct('d', '{action_date}') AS s, map('k', '{x}') AS m FROM users",
+        sql="SELECT named_struct('d', '{action_date}') AS s, map('k', '{x}') AS m FROM visits",
         params={"action_date": "20240101"},
     )
     row = run_job(spark, job)["out"].first()
