@@ -68,7 +68,10 @@ def train(docs: DataFrame, per_language: int = 800, most: int = 16_000, size: in
     lowers the scores until they match how often predictions are right.
     """
     labels = docs.where("lang is not null").select("doc_id", "lang")
-    count = min(per_language, most // max(1, labels.select("lang").distinct().count()) or 1)
+    languages = labels.select("lang").distinct().count()
+    if languages > most:
+        raise ValueError(f"{languages} languages need a sample of more than {most} documents")
+    count = min(per_language, most // max(1, languages))
     chosen = sample_of_each(labels, "lang", count).distinct()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

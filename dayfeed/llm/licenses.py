@@ -23,7 +23,7 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-#: Opening words of common license notices; a few words may differ.
+#: Opening words of common license texts and notices, their short names, and identifier lines of source files; a few words may differ.
 NOTICES = [
     ("gpl", "licensed under the gnu general public license"),
     ("gpl", "under the terms of the gnu general public license as published by the free software foundation"),
@@ -34,6 +34,20 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("bsd", "bsd 2 clause license"),
+    ("bsd", "bsd 3 clause license"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("mit", "spdx license identifier mit"),
+    ("apache-2", "spdx license identifier apache"),
+    ("bsd", "spdx license identifier bsd"),
+    ("isc", "spdx license identifier isc"),
+    ("gpl", "spdx license identifier gpl"),
+    ("lgpl", "spdx license identifier lgpl"),
+    ("agpl", "spdx license identifier agpl"),
+    ("mpl-2", "spdx license identifier mpl"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),

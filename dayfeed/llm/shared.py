@@ -76,12 +76,13 @@ def sample_of_each(rows: DataFrame, group: str, count: int) -> DataFrame:
     """At most ``count`` rows of each group: those with the least hash of ``doc_id``.
 
     The size of a group tells how small these hashes are, so a group of any size sends
-    little more than ``count`` rows to one task.
+    little more than ``count`` rows to one task.  The sizes go to every task: callers
+    make sure that the groups are few.
     """
     sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
     # Six standard deviations more than wanted, so that enough rows are left.
     share = (count + 6 * math.sqrt(count) + 40) / F.col("_rows")
-    few = rows.join(sizes, F.col(group) == F.col("_group")).where(unit_interval(F.xxhash64("doc_id")) <= share)
+    few = rows.join(F.broadcast(sizes), F.col(group) == F.col("_group")).where(unit_interval(F.xxhash64("doc_id")) <= share)
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
     return few.withColumn("_place", place).where(F.col("_place") <= count).select(rows.columns)
 

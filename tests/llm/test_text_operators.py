@@ -320,6 +320,33 @@ def test_license_phrases_and_notices(spark):
     assert (gpl.n_base, gpl.base_labels, gpl.labels, gpl.score) == (0, "", "gpl", 1.0)
 
 
+def test_identifier_lines_and_short_names(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": "mit",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "Copyright 2020. BSD 3-Clause License. All rights reserved": "bsd",
+        "SPDX License Identifier lines name a license": "",
+        "the third clause of the license": "",
+    }
+    found = scan_licenses(table(spark, [(i, x, "s") for i, x in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
+def test_phrase_places_equal_a_plain_search(spark):
+    draw = random.Random(13)
+    parts = ["under", "the", "MIT", "license", "Apache", "version", "2", "CC", "by", "nc", "under the mit license", "CC-BY-NC", "Apache License, Version 2.0", "é"]
+    rows = [(i, "".join(x + draw.choice([" ", "-", ", ", "\n"]) for x in draw.choices(parts, k=draw.randint(0, 40))), "s") for i in range(200)]
+    phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+    for r in scan_licenses(table(spark, rows)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", rows[r.doc_id][1].lower())
+        places = [(i, k) for k, p in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in places]
+        expected = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({k for _, k in places})))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == expected
+
+
 def test_short_notices_with_added_words(spark):
     texts = {
         "licensed under the new GNU General Public License": "gpl",
