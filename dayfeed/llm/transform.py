@@ -7,14 +7,14 @@ one matrix product; longer ones are made of these.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 #: 7 * 2**20 + 1, with primitive root 3: transforms of up to 2**20 numbers.
 PRIME = 7340033
 LONGEST = 1 << 20
 _BASE = 64
+#: Matrices made so far, by length and direction.
+_PLANS: dict[tuple[int, bool], tuple[np.ndarray, ...]] = {}
 
 
 def reduced(x: np.ndarray) -> np.ndarray:
@@ -33,13 +33,13 @@ def _powers(size: int, rows: int, columns: int, inverse: bool) -> np.ndarray:
     return one[np.outer(np.arange(rows), np.arange(columns)) % size]
 
 
-@cache
 def _plan(size: int, inverse: bool) -> tuple[np.ndarray, ...]:
     """Matrices of a transform: one for short ones, else that of the first step, and its twiddle factors."""
-    if size <= 2 * _BASE:
-        return (_powers(size, size, size, inverse),)
-    parts = min(_BASE, size // _BASE)
-    return _powers(parts, parts, parts, inverse), _powers(size, parts, size // parts, inverse)
+    if (size, inverse) not in _PLANS:
+        parts = size if size <= 2 * _BASE else min(_BASE, size // _BASE)
+        steps = (_powers(parts, parts, parts, inverse), _powers(size, parts, size // parts, inverse))
+        _PLANS[size, inverse] = steps[:1] if parts == size else steps
+    return _PLANS[size, inverse]
 
 
 def forward(x: np.ndarray) -> np.ndarray:
