@@ -3,50 +3,57 @@
 Vectors are treated as sparse rows of terms (component numbers) and weights.
 Queries and candidates are dealt into blocks by a hash, and each pair of blocks
 is scored on its own: term by term, the postings of the candidates scatter their
-weights into a dense array of scores for all queries of the block.  The best of
-each block are merged at the end.
+weights into a dense array of scores for a slice of the block's queries.  The best
+of each block are merged at the end.  Every row is sent once for each block of the
+other side, so blocks are large, and weights travel in the narrowest whole numbers that hold them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a block of queries and of a block of candidates.
-QUERIES, CANDIDATES = 512, 8192
+QUERIES, CANDIDATES = 16384, 8192
+
+#: Queries of a block whose scores are held at once.
+SLICE = 256
 
 
 def _terms(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, term and weight of every non-zero component."""
     lists = column.combine_chunks()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    weights = lists.flatten().to_numpy(zero_copy_only=False)
+    weights = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(lists)))])[:-1]
     terms = np.arange(len(weights)) - starts[rows]
     used = weights != 0
     return rows[used], terms[used], weights[used]
 
 
-def block_scores(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> np.ndarray:
-    """Inner products of all queries with all candidates of a block, accumulated term at a time."""
-    scores = np.zeros((len(queries), len(candidates)), np.int64)
-    q_row, q_term, q_weight = _terms(queries)
+def block_scores(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each query in turn its inner products with all candidates, accumulated term at a time."""
     c_row, c_term, c_weight = _terms(candidates)
-    by_query, by_candidate = np.argsort(q_term, kind="stable"), np.argsort(c_term, kind="stable")
-    q_terms, c_terms = q_term[by_query], c_term[by_candidate]
-    for term in np.intersect1d(q_terms, c_terms):
-        ask = by_query[np.searchsorted(q_terms, term) : np.searchsorted(q_terms, term, "right")]
-        posting = by_candidate[np.searchsorted(c_terms, term) : np.searchsorted(c_terms, term, "right")]
-        weights, places = c_weight[posting], c_row[posting]
-        everywhere = len(places) == len(candidates)
-        for row, weight in zip(q_row[ask].tolist(), q_weight[ask].tolist(), strict=True):
-            if everywhere:
-                scores[row] += weight * weights
-            else:
-                scores[row, places] += weight * weights
-    return scores
+    by_term = np.argsort(c_term, kind="stable")
+    c_row, c_term, c_weight = c_row[by_term], c_term[by_term], c_weight[by_term]
+    terms, starts = np.unique(c_term, return_index=True)
+    ends = np.append(starts[1:], len(c_term))
+    postings = {t: (c_row[a:b], c_weight[a:b]) for t, a, b in zip(terms.tolist(), starts.tolist(), ends.tolist(), strict=True)}
+    for first in range(0, len(queries), SLICE):
+        asked = queries.slice(first, SLICE)
+        scores = np.zeros((len(asked), len(candidates)), np.int64)
+        for row, term, weight in zip(*(x.tolist() for x in _terms(asked)), strict=True):
+            if term in postings:
+                places, weights = postings[term]
+                if len(places) == len(candidates):
+                    scores[row] += weight * weights
+                else:
+                    scores[row, places] += weight * weights
+        yield from scores
 
 
 def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -74,7 +81,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
     rows = rows.select(F.col("vec_id").cast("long"), whole.alias("vector"), is_query.alias("asked"))
-    counts = rows.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked")).first()
+    largest = F.max(F.array_max(F.transform("vector", F.abs)))
+    counts = rows.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked"), largest.alias("largest")).first()
+    width = next(name for name, bits in (("short", 15), ("int", 31), ("long", 64)) if (counts["largest"] or 0) < 2**bits)
+    rows = rows.withColumn("vector", F.col("vector").cast(f"array<{width}>"))
     ask_blocks, blocks = -(-counts["asked"] // QUERIES) or 1, -(-counts["rows"] // CANDIDATES) or 1
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

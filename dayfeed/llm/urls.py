@@ -77,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     parts = _reversed(F.col("host"))
     depths = F.explode(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(max(1, deepest)))))
     keys = (
-        judged.select("host", "path")
+        judged.where("host <> '' or path <> ''")
+        .select("host", "path")
         .distinct()
         .select("host", "path", parts.alias("parts"), depths.alias("depth"))
         .select(F.concat(F.array_join(F.slice("parts", 1, F.col("depth")), "."), "path").cast("binary").alias("key"), "host", "path")
@@ -106,7 +107,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         .agg(F.max(F.struct(F.length("rule").alias("length"), "rule")).alias("best"))
         .select("host", "path", "best.rule")
     )
-    verdicts = fits.join(distinct.select("rule", "verdict"), "rule")
-    return judged.join(verdicts, ["host", "path"], "left").select(
+    # Urls without a host and path fit no rule and need no join.  The verdicts are written first, so that Spark knows
+    # their size and can split the pages of a url that very many share.
+    verdicts = saved(fits.join(distinct.select("rule", "verdict"), "rule"), "verdicts")
+    named_urls = (F.col("host") != "") | (F.col("path") != "")
+    found = judged.where(named_urls).join(verdicts, ["host", "path"], "left")
+    unnamed = judged.where(~named_urls).withColumns({"rule": none.cast("string"), "verdict": none.cast("string")})
+    return found.select(unnamed.columns).unionAll(unnamed).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(otherwise)).alias("verdict")
     )
