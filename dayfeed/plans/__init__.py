@@ -2,6 +2,7 @@
 
 ``ingest``    plan and write one feed-day
 ``batch``     daily runs, backfills, resumed and targeted reruns
+``recovery``  days rejected for differing headers, read file by file
 ``feeds``     feed configuration from tables; every date of a feed
 ``export``    quoted CSV copies for checking by eye
 ``pipeline``  configured jobs: sources, a transform or SQL, sinks

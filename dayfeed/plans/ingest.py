@@ -25,7 +25,8 @@ shuffle and no Python in the row path; rows are counted by an observed metric
 of the same pass.  A gzip file cannot be split: one task reads and writes it.
 
 A day that is refused gives no rows: what an earlier run wrote for it is
-replaced by an empty table.
+replaced by an empty table, unless its rows were recovered from the very files that
+are there now (:mod:`dayfeed.plans.recovery`).
 """
 
 from __future__ import annotations
@@ -35,18 +36,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dayfeed.functions.charset import field_slices
 from dayfeed.functions.cleanse import cleanse_expr, cleansed_text, q
 from dayfeed.session import legacy_charsets
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import file_headers, read_delimited, text_schema
-from dayfeed.sources.files import NO_MARKER, FileState, data_file_states, exists, mark_complete, remove_own
+from dayfeed.sources.files import NO_MARKER, FileState, completed_from, data_file_states, exists, mark_complete, remove_own
 from dayfeed.sources.fixed import read_fixed_records
 from dayfeed.specs import FeedSpec
 
 WRITTEN, EMPTY, MISSING, REJECTED, FAILED = "written", "empty", "missing", "rejected", "failed"
 
+#: Why a day is rejected whose files disagree on their header.
+DIFFERENT_HEADERS = "files of the day have different headers"
+
 #: Column holding a fixed-width record's raw bytes, when kept.
 RECORD = "record"
 
@@ -114,7 +119,7 @@ def plan_day(
         headers = file_headers(spark, list(files), spec.delimiter, spec.charset)
     distinct = {headers.get(f) for f in files} - {None}
     if len(distinct) > 1:
-        return DayPlan(spec, action_date, REJECTED, tuple(files), error="files of the day have different headers")
+        return DayPlan(spec, action_date, REJECTED, tuple(files), error=DIFFERENT_HEADERS, states=tuple(files.values()))
     header = distinct.pop() if distinct else None
     if header is not None:
         repeated = [c for c in spec.columns if header.count(c) > 1]
@@ -123,6 +128,15 @@ def plan_day(
     return DayPlan(spec, action_date, WRITTEN, tuple(files), header, states=tuple(files.values()))
 
 
+def _header_schema(header: tuple[str, ...], columns: tuple[str, ...]) -> StructType:
+    """A text column for each name of a header; all but the first of each configured column are only numbered.
+
+    So names that a table cannot have side by side, such as repeated ones, do no harm.
+    """
+    used = [c if c in columns and c not in header[:i] else f"unused column {i}" for i, c in enumerate(header)]
+    return text_schema(used)
+
+
 def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...] | None) -> DataFrame:
     """The configured columns of delimited files, as text, matched by header name.
 
@@ -135,7 +149,7 @@ def raw_delimited(spark: SparkSession, spec: FeedSpec, files: list[str], header:
         spark,
         files,
         spec.delimiter,
-        schema=text_schema(header),
+        schema=_header_schema(header, spec.columns),
         multi_line=spec.multi_line,
         charset=spec.charset,
         check_header=False,  # the files were grouped by their header
@@ -226,7 +240,7 @@ def ingest_day(
     spec, day = plan.spec, plan.action_date
     out = spec.output_dir(curated_root, day)
     if plan.status in (MISSING, REJECTED):
-        if plan.status == REJECTED:
+        if plan.status == REJECTED and not (plan.states and completed_from(spark, out) == plan.made_from):
             _withdraw(spark, spec, day, out)
         return DayOutcome(spec.feed_code, day, plan.status, 0, None, plan.error)
     if plan.status == EMPTY:
