@@ -22,8 +22,9 @@ never deletes anything.
 Completion of a feed-day is recorded by its folder's ``_SUCCESS`` marker,
 which is written only when every file of the folder is in place and notes the
 input files, their sizes and times of change, and the feed's settings.  A resumed batch skips the feed-days complete
-from the files that are there now and redoes all others,
-replacing any partly written folder, so it ends with the same folders as one
+from the files that are there now, adds files that came later to the days that are
+complete but for them, and redoes all others,
+replacing any partly written folder, so it ends with the same rows as one
 uninterrupted run.
 """
 
@@ -43,8 +44,10 @@ from dayfeed.plans.ingest import (
     WRITTEN,
     DayOutcome,
     DayPlan,
+    arrived_since,
     cleansed,
     empty_day,
+    extend_day,
     ingest_day,
     plan_day,
     raw_rows,
@@ -263,7 +266,7 @@ def run_plans(
     max_workers: int = DEFAULT_WORKERS,
     together: bool = True,
 ) -> list[DayOutcome]:
-    """Carry out day plans; with ``resume`` skip completed feed-days.
+    """Carry out day plans; with ``resume`` skip completed feed-days and read only the late files of others.
 
     New feed-days are written together per feed (``together``); the others
     each run their own job, concurrently.  Strict decoding always runs per day,
@@ -289,6 +292,9 @@ def run_plans(
 
     def run(plan: DayPlan) -> DayOutcome:
         try:
+            arrived = arrived_since(spark, plan, curated_root) if resume and not strict else None
+            if arrived is not None:
+                return extend_day(spark, plan, arrived, curated_root, max_records_per_file)
             return ingest_day(spark, plan, curated_root, strict=strict, max_records_per_file=max_records_per_file)
         except Exception as exc:  # one failing feed-day must not stop the others
             log.exception("feed-day %s %s failed", plan.spec.feed_code, plan.action_date)

@@ -32,7 +32,7 @@ are there now (:mod:`dayfeed.plans.recovery`).
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,16 @@ class DayPlan:
     def ready(self) -> bool:
         return self.status == WRITTEN
 
+    @property
+    def file_notes(self) -> list[str]:
+        """Size, time of change and name of each file."""
+        return [f"{state.size} {state.modified} {file.rsplit('/', 1)[-1]}" for file, state in zip(self.files, self.states)]
+
     @property
     def made_from(self) -> str:
         """Status, the feed's settings, and files with their sizes and times: a finished folder is up to date while these stay the same."""
         settings = hashlib.sha256(repr(self.spec).encode()).hexdigest()
-        files = (f"{state.size} {state.modified} {file.rsplit('/', 1)[-1]}" for file, state in zip(self.files, self.states))
-        return "\n".join([self.status, settings, *files])
+        return "\n".join([self.status, settings, *self.file_notes])
 
 
 @dataclass(frozen=True)
@@ -264,6 +268,36 @@ def ingest_day(
     return DayOutcome(spec.feed_code, day, WRITTEN, int(obs.get["rows"]), out)
 
 
+def arrived_since(spark: SparkSession, plan: DayPlan, curated_root: str) -> DayPlan | None:
+    """The plan of only those files that came after a day's folder was finished.
+
+    None if there are none, or if a file the folder was made from has changed or gone,
+    or the feed's settings have: then the day must be read whole.
+    """
+    noted = (completed_from(spark, plan.spec.output_dir(curated_root, plan.action_date)) or "").split("\n")
+    before = set(noted[2:])
+    same = plan.status == WRITTEN and noted[:2] == plan.made_from.split("\n")[:2]
+    if not (same and before and before < set(plan.file_notes)):
+        return None
+    new = [i for i, note in enumerate(plan.file_notes) if note not in before]
+    return replace(plan, files=tuple(plan.files[i] for i in new), states=tuple(plan.states[i] for i in new))
+
+
+def extend_day(
+    spark: SparkSession, plan: DayPlan, arrived: DayPlan, curated_root: str, max_records_per_file: int | None = None
+) -> DayOutcome:
+    """Add the rows of files that ``arrived`` late to the finished folder of a day.
+
+    While rows are added the folder counts as unfinished, so after a stop the next run
+    reads the whole day again and neither loses nor doubles a row.
+    """
+    out = plan.spec.output_dir(curated_root, plan.action_date)
+    mark_complete(spark, out, "unfinished: adding files")
+    write_parquet(typed_day(spark, arrived), out, mode="append", max_records_per_file=max_records_per_file, options=NO_MARKER)
+    mark_complete(spark, out, plan.made_from)
+    return DayOutcome(plan.spec.feed_code, plan.action_date, WRITTEN, spark.read.parquet(out).count(), out)
+
+
 def ingest_feed_day(
     spark: SparkSession,
     spec: FeedSpec,

@@ -90,6 +90,36 @@ def test_row_stream_restarts_without_loss_or_repeat(spark, tmp):
     assert sorted((r.id, r.action_date, r.desk) for r in got.collect()) == [("1", "20240101", "x"), ("2", "20240101", "y"), ("3", "20231231", "y")]
 
 
+def test_late_files_are_added_to_their_day(spark, tmp):
+    day = f"{tmp}/out/curated/visit/20240101"
+    drop = lambda name, rows, header=HEADER: write_file(f"{tmp}/w/inbound/visit/20240101/{name}", header + rows)
+
+    def refresh():
+        streams.start_feed_day_refresh(spark, [spec()], f"{tmp}/w", f"{tmp}/out", f"{tmp}/status", f"{tmp}/ck").awaitTermination()
+        [status] = streams.latest_feed_day_status(spark, f"{tmp}/status").collect()
+        parts = {x for x in os.listdir(day) if x.endswith(".parquet")}
+        return (status.status, status.rows), sorted(r.id for r in spark.read.parquet(day).collect()), parts
+
+    drop("a.csv", b"1,a,1,2000-01-01,x\n")
+    outcome, ids, first = refresh()
+    assert (outcome, ids) == (("written", 1), ["1"])
+    drop("b.csv", b"2,b,2,2000-01-01,y\n2,b,2,2000-01-01,y\n")
+    outcome, ids, second = refresh()
+    assert (outcome, ids) == (("written", 3), ["1", "2", "2"]) and first < second  # a.csv was not read again
+    # A stop while rows were added: the day is read whole.
+    with open(f"{day}/_SUCCESS", "w") as marker:
+        marker.write("unfinished: adding files")
+    drop("c.csv", b"3,c,3,2000-01-01,y\n")
+    outcome, ids, third = refresh()
+    assert (outcome, ids) == (("written", 4), ["1", "2", "2", "3"]) and not third & second
+    # An earlier file changes together with a new one.
+    drop("a.csv", b"7,a,1,2000-01-01,xx\n")
+    drop("d.csv", b"")
+    assert refresh()[:2] == (("written", 4), ["2", "2", "3", "7"])
+    drop("e.csv", b"n,5,5,2000-01-01,y\n", b"name,id,fee,visited_on,desk\n")
+    assert refresh()[:2] == (("rejected", 0), [])
+
+
 def test_row_counts_stream(spark, tmp):
     s = spec()
     write_file(f"{tmp}/w/inbound/visit/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n\n2,b,2,2000-01-01,y\n")
