@@ -397,3 +397,14 @@ def test_models_without_labels_and_odd_texts(spark):
     blank = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     scores = docs.select(quality.quality_score(F.col("text"), blank).alias("s")).collect()
     assert len(scores) == len(ODD) and all(0 <= r.s <= 1 for r in scores)
+
+
+def test_every_labelled_text_counts_for_the_quality_threshold(spark):
+    # Texts made up for this test; as many as are labelled poor lie below the threshold.
+    draw = random.Random(5)
+    texts = [" ".join("w" * draw.randint(1, 9) for _ in range(draw.randint(5, 60))) for _ in range(11_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 9 > 3).cast("int").alias("quality"))
+    model = quality.train(docs, labels)
+    below = docs.where(quality.quality_score(F.col("text"), model) < quality.ACCEPTED).count()
+    assert abs(below - labels.where("quality = 0").count()) <= 2
