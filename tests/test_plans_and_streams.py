@@ -4,10 +4,13 @@ from dataclasses import replace
 
 from input_files import write_file
 from dayfeed.operators import runs
-from dayfeed.operators.quality import duplicate_keys
+from dayfeed.operators.quality import duplicate_keys, feed_day_lineage
 from dayfeed.operators.sketches import approx_distinct
 from dayfeed.operators.tables import cached, is_empty, preview_rows, register_view, run_sql
+from dayfeed.plans.batch import plan_days
 from dayfeed.plans.pipeline import Job, load_source, run_job
+from dayfeed.session import session_conf
+from dayfeed.sources.delimited import file_headers
 from dayfeed.specs import FeedSpec, Sink, Source
 from dayfeed.streaming import feeds as streams
 
@@ -174,3 +177,21 @@ def test_partitioned_source_is_read_in_full(spark, tmp):
     spark.range(6).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{tmp}/p")
     source = Source("p", f"{tmp}/p", format="parquet", required=False, schema="id bigint, part int")
     assert load_source(spark, source, {}).count() == 6
+
+
+def most_tasks(spark, group):
+    """Tasks of the largest stage that ran in a job group."""
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    return max(info.numTasks for s in stages if (info := status.getStageInfo(s)) is not None)
+
+
+def test_headers_of_few_files_start_few_tasks(spark, tmp):
+    for name in ("a", "b"):
+        write_file(f"{tmp}/{name}.csv", HEADER)
+    spark.sparkContext.setJobGroup("few headers", "")
+    try:
+        assert len(file_headers(spark, [f"{tmp}/a.csv", f"{tmp}/b.csv"], ",")) == 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "few headers") <= spark.sparkContext.defaultParallelism
