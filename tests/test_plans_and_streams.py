@@ -195,3 +195,12 @@ def test_headers_of_few_files_start_few_tasks(spark, tmp):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_tasks(spark, "few headers") <= spark.sparkContext.defaultParallelism
+
+
+def test_streams_list_folders_rather_than_single_files(spark, tmp):
+    for i in range(70):
+        write_file(f"{tmp}/w/inbound/visit/20240101/{i}.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    query = streams.start_feed_day_refresh(spark, [spec()], f"{tmp}/w", f"{tmp}/out", f"{tmp}/status", f"{tmp}/ck", max_files_per_trigger=30)
+    query.awaitTermination()
+    assert [r.rows for r in streams.latest_feed_day_status(spark, f"{tmp}/status").collect()] == [70]
+    assert most_tasks(spark, str(query.runId)) < 70
