@@ -204,3 +204,10 @@ def test_streams_list_folders_rather_than_single_files(spark, tmp):
     query.awaitTermination()
     assert [r.rows for r in streams.latest_feed_day_status(spark, f"{tmp}/status").collect()] == [70]
     assert most_tasks(spark, str(query.runId)) < 70
+
+
+def test_running_totals_keep_their_state_in_few_partitions(spark, tmp):
+    write_file(f"{tmp}/w/inbound/visit/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "40"}):
+        streams.start_row_counts(spark, [spec()], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
+    assert len([name for name in os.listdir(f"{tmp}/ck/state/0") if name.isdigit()]) <= streams.STATE_PARTITIONS
