@@ -15,7 +15,7 @@ from dayfeed.functions.charset import field_slices, is_malformed
 from dayfeed.functions.cleanse import cleansed_text, parse_date, parse_decimal, q
 from dayfeed.operators.runs import valid_business_date
 from dayfeed.plans.ingest import DayPlan, raw_rows, text_and_typed, with_action_date
-from dayfeed.session import legacy_charsets
+from dayfeed.session import legacy_charsets, listing_many
 from dayfeed.sources.delimited import with_headers
 from dayfeed.sources.files import list_data_files, list_folders
 from dayfeed.specs import FeedSpec, Layout
@@ -189,9 +189,10 @@ def row_reconciliation(spark: SparkSession, plans: list[DayPlan], deliveries: Da
         if spec.is_fixed:
             return None
         files = [f for p in group for f in p.files]
+        with listing_many(spark):
+            texts = spark.read.text(files)
         lines = (
-            spark.read.text(files)
-            .select(_read_from(F.col("_metadata.file_path")).alias("_file"), (F.col("value") != "").alias("filled"))
+            texts.select(_read_from(F.col("_metadata.file_path")).alias("_file"), (F.col("value") != "").alias("filled"))
             .groupBy("_file")
             .agg(F.greatest(F.sum(F.col("filled").cast("long")) - F.lit(1), F.lit(0)).alias("data_lines"))
         )
@@ -283,18 +284,17 @@ def header_drift(spark: SparkSession, specs: list[FeedSpec], landing_root: str)
 def feed_day_lineage(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
     """Per input file of every ingestible feed-day: its size and the rows it gives.
 
-    Sizes come from Spark's binary-file listing without reading any content;
-    rows from the ingestion reader grouped by source file, so a curated
-    feed-day can be traced back to exactly the files and bytes behind it.
+    Sizes are those that the plans noted when they listed the files; rows come
+    from the ingestion reader grouped by source file, so a curated feed-day can
+    be traced back to exactly the files and bytes behind it.
     """
 
     def lineage_of(item):
         (code, header), group = item
         spec = group[0].spec
         files = [f for p in group for f in p.files]
-        sizes = spark.read.format("binaryFile").load(files).select(
-            _same_form(F.col("path")).alias("_file"), F.col("length").alias("file_bytes")
-        )
+        listed = [(file, state.size) for p in group for file, state in zip(p.files, p.states, strict=True)]
+        sizes = spark.createDataFrame(listed, "_file string, file_bytes bigint").withColumn("_file", _same_form(F.col("_file")))
         rows = raw_rows(spark, spec, files, header).groupBy(_read_from(F.col("_file")).alias("_file")).agg(
             F.count(F.lit(1)).alias("rows")
         )

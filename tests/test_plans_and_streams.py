@@ -211,3 +211,10 @@ def test_running_totals_keep_their_state_in_few_partitions(spark, tmp):
     with session_conf(spark, {"spark.sql.shuffle.partitions": "40"}):
         streams.start_row_counts(spark, [spec()], f"{tmp}/w", f"{tmp}/snap", f"{tmp}/ck").awaitTermination()
     assert len([name for name in os.listdir(f"{tmp}/ck/state/0") if name.isdigit()]) <= streams.STATE_PARTITIONS
+
+
+def test_lineage_takes_sizes_from_the_plans(spark, tmp):
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv", HEADER + b"1,a,1,2000-01-01,x\n")
+    found = feed_day_lineage(spark, plan_days(spark, [spec()], tmp, [("visit", "20240101")]))
+    assert "binaryFile" not in found._jdf.queryExecution().toString()
+    assert [(r.file_bytes, r.rows) for r in found.collect()] == [(os.path.getsize(f"{tmp}/inbound/visit/20240101/a.csv"), 1)]
