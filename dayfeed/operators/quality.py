@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dayfeed.functions.charset import field_slices, is_malformed
 from dayfeed.functions.cleanse import cleansed_text, parse_date, parse_decimal, q
 from dayfeed.operators.runs import valid_business_date
-from dayfeed.plans.ingest import DayPlan, raw_rows, text_and_typed, with_action_date
+from dayfeed.plans.ingest import DayPlan, gathered_by_day, raw_rows, text_and_typed, with_action_date
 from dayfeed.session import legacy_charsets, listing_many
 from dayfeed.sources.delimited import with_headers
 from dayfeed.sources.files import list_data_files, list_folders
@@ -159,7 +159,7 @@ def value_types(spark: SparkSession, plans: list[DayPlan]) -> DataFrame:
     def profile_of(item):
         (code, header), group = item
         spec = group[0].spec
-        raw = raw_rows(spark, spec, [f for p in group for f in p.files], header)
+        raw = gathered_by_day(raw_rows(spark, spec, [f for p in group for f in p.files], header), group)
         texts = raw.select(*[cleansed_text(q(c)).alias(c) for c in spec.columns])
         counts = []
         for c in spec.columns:

@@ -171,3 +171,10 @@ def test_parsing_is_the_same_with_ansi_off(spark):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_text_unlike_a_date_is_not_parsed(spark):
+    texts = spark.createDataFrame([("2024-01-05",), ("n/a",), ("",), ("20240105",)], "v string")
+    dates = texts.select(parse_date(F.col("v"), "yyyy-MM-dd").cast("string"))
+    assert [r[0] for r in dates.collect()] == ["2024-01-05", None, None, None]
+    assert "RLIKE" in dates._jdf.queryExecution().optimizedPlan().toString()

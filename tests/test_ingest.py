@@ -11,7 +11,7 @@ from input_files import write_file
 from dayfeed.operators.runs import pending_feed_runs
 from dayfeed.plans.batch import backfill, daily_run, record_runs, run_feed_days
 from dayfeed.plans.feeds import ingest_feed, written_rows
-from dayfeed.plans.ingest import ingest_feed_day, plan_day, typed_day
+from dayfeed.plans.ingest import gathered_by_day, ingest_feed_day, plan_day, raw_rows, typed_day
 from dayfeed.sources.dated import MissingInputError, read_dated_batch, read_optional
 from dayfeed.sources.delimited import read_delimited, split_header
 from dayfeed.specs import FeedSpec, Layout, LayoutField
@@ -304,3 +304,12 @@ def test_recorded_reruns_are_no_longer_pending(spark, tmp):
     record_runs(spark, outcomes, [spec], dt.datetime.now(dt.timezone.utc), f"{tmp}/runs")
     pending = pending_feed_runs(deliveries, spark.read.parquet(f"{tmp}/runs"))
     assert [r.action_date for r in pending.collect()] == ["20230517"]
+
+
+def test_rows_of_a_large_compressed_file_are_shared_by_tasks(spark, tmp):
+    body = HEADER_LINE + b"".join(b"%d,n,1,2000-01-01,x\n" % i for i in range(200))
+    write_file(f"{tmp}/inbound/visit/20240101/a.csv.gz", body, compressed=True)
+    plan = plan_day(spark, visit_spec(), tmp, "20240101")
+    rows = gathered_by_day(raw_rows(spark, plan.spec, list(plan.files), plan.header), [plan], bytes_per_task=50)
+    shares = [n for n in rows.rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect() if n]
+    assert sum(shares) == 200 and len(shares) > 1
