@@ -306,6 +306,15 @@ def test_recorded_reruns_are_no_longer_pending(spark, tmp):
     assert [r.action_date for r in pending.collect()] == ["20230517"]
 
 
+def test_a_new_day_of_many_files_is_written_as_one(spark, tmp):
+    days = ["20240101", "20240102"]
+    for i in range(80):
+        write_file(f"{tmp}/inbound/visit/{days[i % 2]}/{i:02}.csv", HEADER_LINE + b"%d,n,1,2000-01-01,x\n" % i)
+    outcomes = run_feed_days(spark, [visit_spec()], tmp, f"{tmp}/out", [("visit", d) for d in days])
+    assert [o.rows for o in outcomes] == [40, 40]
+    assert [len([f for f in os.listdir(o.path) if f.endswith(".parquet")]) for o in outcomes] == [1, 1]
+
+
 def test_rows_of_a_large_compressed_file_are_shared_by_tasks(spark, tmp):
     body = HEADER_LINE + b"".join(b"%d,n,1,2000-01-01,x\n" % i for i in range(200))
     write_file(f"{tmp}/inbound/visit/20240101/a.csv.gz", body, compressed=True)
