@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dayfeed.functions.cleanse import cleanse_expr, cleansed_text, failed_parse, q
 from dayfeed.plans.batch import DEFAULT_WORKERS, plan_days
 from dayfeed.plans.days import replace_days
-from dayfeed.plans.ingest import WRITTEN, DayPlan, ingest_day, with_action_date
+from dayfeed.plans.ingest import WRITTEN, DayPlan, gathered_by_day, ingest_day
 from dayfeed.session import fresh_dir
 from dayfeed.sinks import write_parquet
 from dayfeed.sources.delimited import csv_options, read_lines
@@ -43,13 +43,14 @@ class QuarantineOutcome:
     error: str | None = None
 
 
-def checked_lines(spark: SparkSession, spec: FeedSpec, files: list[str], header: tuple[str, ...]) -> DataFrame:
-    """Every data line of files that share a header: its typed columns, ``_file``, and the ascending ``problems`` of the line.
+def checked_lines(spark: SparkSession, group: list[DayPlan]) -> DataFrame:
+    """Every data line of days that share a feed and header: its typed columns, ``_file``, ``action_date``, and its ascending ``problems``.
 
     ``short_row`` and ``long_row`` tell that the line has fewer or more fields than
     the header, ``bad_<column>`` that a value is neither empty nor of its column's type.
     ``line`` is the text of a line with problems, else null.
     """
+    spec, header = group[0].spec, group[0].header
     names = [f"c{i}" for i in range(len(header))]
     options = {k: v for k, v in csv_options(spec.delimiter).items() if k != "header"}
     ddl = ", ".join(f"{n} string" for n in names)
@@ -57,7 +58,8 @@ def checked_lines(spark: SparkSession, spec: FeedSpec, files: list[str], header:
     # If the header's columns still hold what stands after the line's end, the line is short.
     longer = F.from_csv(F.concat("line", F.lit(spec.delimiter + _END)), ddl, options)
     short = F.exists(F.array(*[longer[n] for n in names]), lambda x: x.endswith(_END))
-    lines = read_lines(spark, files, spec.delimiter, charset=spec.charset).select("line", "_file", fields.alias("fields"))
+    lines = gathered_by_day(read_lines(spark, [f for p in group for f in p.files], spec.delimiter, charset=spec.charset), group)
+    lines = lines.select("line", "_file", "action_date", fields.alias("fields"))
 
     found = {c: F.col(f"fields.c{header.index(c)}") if c in header else F.lit(None).cast("string") for c in spec.columns}
     typed = {c: cleanse_expr(c, spec.rules, value) for c, value in found.items()}
@@ -65,7 +67,7 @@ def checked_lines(spark: SparkSession, spec: FeedSpec, files: list[str], header:
     for c in (*spec.decimal_columns, *spec.date_columns):
         text = cleansed_text(found[c], keep_dot=c in spec.keep_dot)
         checks.append(F.when(failed_parse(text, typed[c]), f"bad_{c}"))
-    checked = lines.select(*typed.values(), "_file", "line", F.array_sort(F.array_compact(F.array(*checks))).alias("problems"))
+    checked = lines.select(*typed.values(), "_file", "action_date", "line", F.array_sort(F.array_compact(F.array(*checks))).alias("problems"))
     return checked.withColumn("line", F.when(F.size("problems") > 0, F.col("line")))
 
 
@@ -73,12 +75,11 @@ def _split_days(
     spark: SparkSession, group: list[DayPlan], curated_root: str, quarantine_root: str, max_workers: int
 ) -> list[QuarantineOutcome]:
     """Ingest days of one feed and header: split their lines once into a private table, then write both outputs from it."""
-    spec, header = group[0].spec, group[0].header
+    spec = group[0].spec
     staging = fresh_dir(spark, f"checked-{spec.feed_code}")
     days = {p.action_date: p for p in group}
     try:
-        lines = checked_lines(spark, spec, [f for p in group for f in p.files], header)
-        whole = with_action_date(lines).select(F.struct(*[q(c) for c in spec.columns]).alias("row"), "_file", "line", "problems", "action_date")
+        whole = checked_lines(spark, group).select(F.struct(*[q(c) for c in spec.columns]).alias("row"), "_file", "line", "problems", "action_date")
         whole.withColumn("kept", F.size("problems") == 0).write.partitionBy("kept", "action_date").parquet(staging)
         schema = whole.schema.add("kept", "boolean")
         split = spark.read.schema(schema).parquet(staging)
