@@ -322,3 +322,13 @@ def test_rows_of_a_large_compressed_file_are_shared_by_tasks(spark, tmp):
     rows = gathered_by_day(raw_rows(spark, plan.spec, list(plan.files), plan.header), [plan], bytes_per_task=50)
     shares = [n for n in rows.rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect() if n]
     assert sum(shares) == 200 and len(shares) > 1
+
+
+def test_days_are_shared_by_several_tasks_for_each_core(spark, tmp):
+    days = [f"202401{d:02}" for d in range(1, 32)]
+    for day in days:
+        write_file(f"{tmp}/inbound/visit/{day}/a.csv", HEADER_LINE + b"1,n,1,2000-01-01,x\n")
+    plans = [plan_day(spark, visit_spec(), tmp, day) for day in days]
+    rows = gathered_by_day(raw_rows(spark, visit_spec(), [f for p in plans for f in p.files], plans[0].header), plans)
+    assert sorted(r.action_date for r in rows.collect()) == days
+    assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism * 2
