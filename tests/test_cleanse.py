@@ -25,6 +25,14 @@ def test_dot_rule_is_applied_once(spark):
     assert got == "a"
 
 
+def test_only_values_with_a_dot_near_their_end_are_searched(spark):
+    values = one_col(spark, ["a.", "a.\r\n", "a.\u2028", ".", "..", "é.", "1.25", "a.b.", "a.\n\n", "ab", "", None])
+    found = values.select("v", strip_trailing_dot(F.col("v")).alias("kept"), F.regexp_replace("v", r"\.$", "").alias("searched"))
+    assert all(r.kept == r.searched for r in found.collect())
+    plan = values.select(strip_trailing_dot(F.col("v")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN Contains(") < plan.index("regexp_replace(")
+
+
 def test_keep_dot_only_trims(spark):
     assert one_col(spark, [" North Branch Inc. "]).select(cleansed_text(F.col("v"), keep_dot=True)).first()[0] == "North Branch Inc."
 
